@@ -96,7 +96,7 @@ LATE_INVOICE_ARRIVALS_SQL = """
 SELECT InvoiceNumber, StoreID, landing_file, make_timestamp(CreatedTime * 1000) AS created_at, landed_at,
        (epoch_us(landed_at) - CreatedTime * 1000) // 1000000 AS delay_seconds
 FROM invoice_feed
-WHERE CreatedTime IS NOT NULL AND epoch_us(landed_at) - CreatedTime * 1000 > 3600 * 1000000
+WHERE CreatedTime IS NOT NULL AND epoch_us(landed_at) - CreatedTime * 1000 > 3600000000
 """
 
 
@@ -108,7 +108,7 @@ def invoice_total_check(spark: SparkSession, folder: str) -> DataFrame:
 INVOICE_TOTAL_CHECK_SQL = """
 WITH t AS (
   SELECT InvoiceNumber, landing_file, TotalAmount,
-         coalesce(list_sum(list_transform(InvoiceLineItems, x -> coalesce(x.TotalValue, 0.0))), 0.0) AS line_total,
+         coalesce(list_sum(list_transform(InvoiceLineItems, lambda x: coalesce(x.TotalValue, 0.0))), 0.0) AS line_total,
          NumberOfItems, coalesce(len(InvoiceLineItems), 0)::INTEGER AS line_count
   FROM invoice_feed)
 SELECT *, coalesce(TotalAmount IS NOT NULL AND abs(TotalAmount - line_total) <= 0.005, false) AS amount_ok,

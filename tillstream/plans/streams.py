@@ -240,3 +240,11 @@ def topic_latest_subscribe(spark: SparkSession, folder: str) -> DataFrame:
     records = latest_subscription(_archive_stream(spark, folder, "topic_log"), ends)
     _run(streaming.start(records, f"{work}/checkpoint", fmt="parquet", path=f"{work}/out", trigger=streaming.AVAILABLE_NOW))
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{work}/out")
+
+
+def received_line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The received lines as a line stream (``value`` only), copied through a file sink."""
+    work = new_work_dir(spark, "line-stream")
+    lines = stream_lines(spark, folder, fmt="parquet", file_pattern="socket_lines.parquet").select("value")
+    _run(streaming.start(lines, f"{work}/checkpoint", fmt="parquet", path=f"{work}/out", trigger=streaming.AVAILABLE_NOW))
+    return spark.read.schema("value string").parquet(f"{work}/out")

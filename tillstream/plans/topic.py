@@ -131,3 +131,14 @@ def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'topic-archive')}/archive"
     archive_topics(spark, _log(spark, folder), path)
     return read_log_archive(spark, path).select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+
+
+def invoice_payload_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice record's value parsed against the declared invoice schema.
+
+    One row per record (retries and malformed values included): partition,
+    offset and the 16 invoice fields; a malformed, null or empty value gives
+    null fields.
+    """
+    records = log.with_invoice(_topic(spark, folder, log.INVOICE_TOPIC))
+    return records.select("partition", "offset", "invoice.*")

@@ -56,8 +56,9 @@ def stream_json_files(
     path: str,
     schema: T.StructType | None = None,
     max_files_per_trigger: int | None = None,
+    recursive: bool = True,
 ) -> DataFrame:
-    """Stream JSON-lines files as they land in ``path``.
+    """Stream JSON-lines files as they land in ``path`` (and, by default, its subfolders).
 
     Each file is taken exactly once: the source records the files it has
     processed in the query's checkpoint.  Without a schema, one is inferred
@@ -65,19 +66,22 @@ def stream_json_files(
     starts.
     """
     if schema is None:
-        schema = spark.read.json(path).schema
-    reader = spark.readStream.schema(schema)
+        schema = spark.read.option("recursiveFileLookup", str(recursive).lower()).json(path).schema
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", str(recursive).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.json(path)
 
 
-def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_json_documents(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, recursive: bool = False
+) -> DataFrame:
     """Read files that each hold one whole, possibly pretty-printed, JSON document.
 
-    A document whose top level is an array gives one row per element.
+    A document whose top level is an array gives one row per element.  Each
+    file is parsed by one task, so many moderate files parallelise well.
     """
-    reader = spark.read.option("multiLine", "true")
+    reader = spark.read.option("multiLine", "true").option("recursiveFileLookup", str(recursive).lower())
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
