@@ -62,11 +62,13 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
 
     A single ``max_by`` aggregate: each task keeps one candidate row per key
     before the shuffle, so a key holding a large share of the rows costs one
-    row per task, not a task full of rows.  Rows still tied are identical in
-    practice; any one of them is kept.
+    row per task, not a task full of rows.  Rows still tied on ``order`` are
+    ranked by their whole content, so the same input always keeps the same
+    row, however it is split into batches or tasks.
     """
     rest = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*rest), F.struct(*order)).alias("_best")
+    row = F.struct(*rest)
+    best = F.max_by(row, F.struct(*[F.col(c) for c in order], row)).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col("_best").getField(c).alias(c) for c in rest])
 
 

@@ -193,11 +193,20 @@ def store_item_count(spark: SparkSession, folder: str) -> DataFrame:
 STORE_ITEM_COUNT_SQL = f"SELECT StoreID, ItemCode, count(*) AS lines FROM ({FLAT_LINE_ITEMS_SQL}) GROUP BY StoreID, ItemCode"
 
 
-def approx_distinct_cards(spark: SparkSession, folder: str, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct customer cards per store (HyperLogLog++, fixed memory per store)."""
+# log2 of the HLL sketch's register count: relative standard error about 0.8%,
+# at most 16 KiB per store; small stores are counted exactly (coupon lists).
+CARD_SKETCH_LG_K = 14
+
+
+def approx_distinct_cards(spark: SparkSession, folder: str, lg_k: int = CARD_SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct customer cards per store, from a fixed-size HLL sketch per store.
+
+    Sketches are built per task and merged, so a hot store costs one sketch
+    per task, never its rows; null cards are ignored (an all-null store is 0).
+    """
     df = _feed(spark, folder)
     return df.groupBy("StoreID").agg(
-        F.approx_count_distinct("CustomerCardNo", rsd=relative_error).cast("bigint").alias("est_cards")
+        F.hll_sketch_estimate(F.hll_sketch_agg("CustomerCardNo", lg_k)).cast("bigint").alias("est_cards")
     )
 
 
