@@ -17,9 +17,10 @@ def parse_pairs(lines: DataFrame, column: str = "value", sep: str = " ", strict:
     p = pair_parts(column, sep)
     parsed = lines.withColumns({"name": p["name"], "number": p["number"], "_reason": p["reason"]})
     if strict:
+        # A filter is never pruned away, so the check runs on every line.
         failure = F.concat(F.lit("unparsable pair line ("), F.col("_reason"), F.lit("): "), F.col(column))
-        parsed = parsed.withColumn("_reason", F.when(F.col("_reason").isNotNull(), F.raise_error(failure)))
-        return parsed.drop("_reason").withColumn("text", format_pair("name", "number"))
+        check = F.when(F.col("_reason").isNotNull(), F.raise_error(failure).cast("boolean")).otherwise(F.lit(True))
+        return parsed.where(check).drop("_reason").withColumn("text", format_pair("name", "number"))
     ok = parsed.where(F.col("_reason").isNull()).drop("_reason")
     return ok.withColumn("text", format_pair("name", "number"))
 
