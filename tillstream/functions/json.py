@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,3 +45,15 @@ def encode_json_bytes(struct: Column, keep_nulls: bool = True) -> Column:
 def build_struct(**fields: Column) -> Column:
     """A struct of named expressions, in argument order."""
     return F.struct(*[_col(v).alias(k) for k, v in fields.items()])
+
+
+def with_computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns whose expressions are evaluated exactly once per row.
+
+    Spark pushes a filter that mentions a computed column below the
+    projection that computes it, inlining the expression, so an expensive
+    parse would run in the filter and again in the projection.  Computing the
+    columns in a one-row generator keeps filters above it and the parse single.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))

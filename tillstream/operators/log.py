@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstream.functions.json import encode_json, parse_payload
+from tillstream.functions.json import encode_json, parse_payload, with_computed_once
 from tillstream.functions.records import format_keyed_line
 from tillstream.functions.text import is_blank, utf8_is_valid, utf8_text
 from tillstream.operators.invoices import latest_per_key
@@ -82,7 +82,7 @@ def with_invoice(records: DataFrame, schema: T.StructType = INVOICE_SCHEMA) -> D
     narrower schema when only a few fields are needed; Spark then skips the
     rest of each document.
     """
-    return records.withColumn("invoice", parse_payload("value", schema))
+    return with_computed_once(records, invoice=parse_payload("value", schema))
 
 
 def loyalty_value(invoice: Column, rate: float = LOYALTY_RATE) -> Column:
@@ -145,10 +145,12 @@ def validate_invoice_records(records: DataFrame, schema: T.StructType = INVOICE_
     also fails when any declared field, at any depth, holds the wrong kind
     of value.  The corrupt-record column of each tells which one failed.
     """
-    text = utf8_text("value")
-    typed = parse_payload("value", with_corrupt_column(schema))
-    syntax = parse_payload("value", with_corrupt_column(as_text_schema(schema)))
-    out = records.withColumns({"_text": text, "_typed": typed, "_syntax": syntax})
+    out = with_computed_once(
+        records,
+        _text=utf8_text("value"),
+        _typed=parse_payload("value", with_corrupt_column(schema)),
+        _syntax=parse_payload("value", with_corrupt_column(as_text_schema(schema))),
+    )
     number = F.col("_typed").getField("InvoiceNumber")
     reason = (
         F.when(F.col("value").isNull() | is_blank(F.col("_text")), F.lit("null_value"))

@@ -104,8 +104,7 @@ def flatten_invoice_topic_job(
     records: DataFrame, output_dir: str, checkpoint: str, trigger: str | None = streaming.EVERY_MINUTE
 ) -> StreamingQuery:
     """Parse invoice records from the topic stream and append one JSON line per line item (no store)."""
-    parsed = log.of_topic(records, log.INVOICE_TOPIC).select(parse_payload("value", INVOICE_SCHEMA).alias("i"))
-    invoices = parsed.select("i.*")
+    invoices = log.with_invoice(log.of_topic(records, log.INVOICE_TOPIC)).select("invoice.*")
     flat = inv.flatten_invoices(invoices, inv.TOPIC_HEADER)
     return write_json_lines(flat, output_dir, checkpoint, trigger, "invoice-topic-flatten")
 

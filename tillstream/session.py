@@ -51,12 +51,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it really is small.
 
-    The row count is measured (one cheap job over the side in question);
-    above ``max_rows`` the frame is returned unmarked and the planner falls
-    back to a shuffled join.
+    The frame is first written to the shared checkpoint folder (cutting its
+    lineage, so it is computed once), then counted; above ``max_rows`` it is
+    returned unmarked and the planner falls back to a shuffled join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    shared_root(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    n = saved.limit(max_rows + 1).count()
+    return F.broadcast(saved) if n <= max_rows else saved
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
