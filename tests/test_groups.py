@@ -81,3 +81,12 @@ def test_reset_commits_record_new_positions(spark):
     delivered, positions = offsets.resume_consume(commits, log_df)
     assert sorted(r.offset for r in delivered.collect()) == list(range(104, 110))
     assert [(r.partition, r.committed_offset) for r in positions.collect()] == [(0, 110)]
+
+
+def test_apply_reset_appends_commits(spark, scratch):
+    log_df = log_rows(spark, {0: range(100, 110)})
+    commits = commit_rows(spark, [("g", 0, 104, 1)])
+    out = groups.apply_reset(spark, offsets.reset_by_shift(commits, log_df, -2), log_df, f"{scratch}/commits")
+    assert [(r.new_offset, r.records) for r in out.collect()] == [(102, 8)]
+    written = spark.read.parquet(f"{scratch}/commits").collect()
+    assert [(r.group_id, r.partition, r.committed_offset, r.metadata) for r in written] == [("g", 0, 102, "reset")]

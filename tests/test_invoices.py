@@ -154,3 +154,23 @@ def test_publish_round_trips_and_writes_nulls(spark, sf001):
     assert rows_of(back) == rows_of(original)
     sample = json.loads(out.where(F.col("key").isNotNull()).first().value.decode("utf-8"))
     assert set(sample) == set(INVOICE_FIELDS)
+
+
+def test_upsert_table_versions_and_reruns(spark, sf001, scratch):
+    feed_df = read_table(spark, sf001, "invoice_feed")
+    files = sorted(r.landing_file for r in feed_df.select("landing_file").distinct().collect())
+    table = f"{scratch}/invoices"
+    feed.upsert_invoices(spark, table, feed_df.where(F.col("landing_file").isin(files[:3])))
+    feed.upsert_invoices(spark, table, feed_df)
+    again = feed.upsert_invoices(spark, table, feed_df)
+    assert rows_of(again) == rows_of(inv.current_invoices(feed_df))
+    work = f"{scratch}/lines"
+    feed.upsert_line_items(spark, f"{work}/inv", f"{work}/lines", feed_df.where(F.col("landing_file").isin(files[:3])))
+    lines = feed.upsert_line_items(spark, f"{work}/inv", f"{work}/lines", feed_df)
+    assert rows_of(lines) == rows_of(inv.current_line_items(inv.current_invoices(feed_df)))
+
+
+def test_published_invoices_are_records_of_the_invoice_topic(spark, sf001):
+    published = feed.invoice_publish(spark, sf001)
+    assert published.count() == read_table(spark, sf001, "invoice_feed").count()
+    assert dict(published.dtypes) == {"key": "string", "value": "binary"}

@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
+from tillstream.operators import log
 from tillstream.plans import feed, groups, lines, topic
+from tillstream.session import read_table
 
 
 def plan_of(df) -> str:
@@ -50,7 +52,8 @@ def test_flattening_needs_no_shuffle_and_no_python(spark, sf001):
 
 
 def test_payloads_are_parsed_once(spark, sf001):
-    for df in (topic.invoice_quarantine(spark, sf001), topic.loyalty_notifications_once(spark, sf001)):
+    records = log.of_topic(read_table(spark, sf001, "topic_log"), log.INVOICE_TOPIC)
+    for df in (log.quarantine_split(records)[1], log.loyalty_notifications_once(records)):
         parsing = [head for head, block in details_of(plan_of(df)).items() if "from_json(" in block]
         assert len(parsing) == 1 and "Generate" in parsing[0], parsing
 

@@ -202,3 +202,12 @@ def test_archive_appends_only_new_offsets(spark, sf001, scratch):
     )
     topic.archive_topics(spark, source.unionByName(new), path)
     assert rows_of(read_log_archive(spark, path).select(*source.columns)) == rows_of(source.unionByName(new))
+
+
+def test_quarantine_tables_cover_every_record(spark, sf001, scratch):
+    records = log.of_topic(read_table(spark, sf001, "topic_log"), log.INVOICE_TOPIC)
+    clean, rejected = topic.quarantine_invoices(records, f"{scratch}/q")
+    keys = sorted((r.partition, r.offset) for r in clean.select("partition", "offset").collect())
+    keys += sorted((r.partition, r.offset) for r in rejected.select("partition", "offset").collect())
+    assert sorted(keys) == sorted((r.partition, r.offset) for r in records.collect())
+    assert clean.where(F.col("InvoiceNumber").isNull()).count() == 0

@@ -171,3 +171,9 @@ def quarantine_split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = checked.where(F.col("reason").isNull()).select("topic", "partition", "offset", "timestamp", "invoice.*")
     rejected = checked.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "payload")
     return clean, rejected
+
+
+def checked_records(records: DataFrame) -> DataFrame:
+    """Every record with ``reason`` (null when clean), ``payload`` text and the parsed invoice fields."""
+    checked = validate_invoice_records(records)
+    return checked.select("topic", "partition", "offset", "timestamp", "reason", "payload", "invoice.*")

@@ -108,20 +108,23 @@ def reset_by_shift(commits: DataFrame, records: DataFrame, shift: int = -2) -> D
     return rows.select(*POSITION_KEY, new.alias("new_offset"))
 
 
-def replay(positions: DataFrame, records: DataFrame, start: str = "new_offset") -> DataFrame:
+def replay(positions: DataFrame, records: DataFrame, start: str = "new_offset", measured: bool = False) -> DataFrame:
     """Records each group reads from its position on: offset >= ``start``, per partition.
 
-    The positions are broadcast after a size check, so the log is filtered
-    where it lies.
+    The positions are broadcast after a size check (pass ``measured`` when
+    they already went through :func:`broadcast_if_small`), so the log is
+    filtered where it lies.
     """
-    pos = broadcast_if_small(positions.where(F.col(start).isNotNull()))
+    pos = positions.where(F.col(start).isNotNull())
+    if not measured:
+        pos = broadcast_if_small(pos)
     joined = records.join(pos, ["topic", "partition"])
     return joined.where(F.col("offset") >= F.col(start))
 
 
-def replay_counts(positions: DataFrame, records: DataFrame, start: str = "new_offset") -> DataFrame:
+def replay_counts(positions: DataFrame, records: DataFrame, start: str = "new_offset", measured: bool = False) -> DataFrame:
     """Positions with the number of records replayed from each (0 when none)."""
-    counts = replay(positions, records, start).groupBy(*POSITION_KEY).agg(F.count(F.lit(1)).alias("records"))
+    counts = replay(positions, records, start, measured).groupBy(*POSITION_KEY).agg(F.count(F.lit(1)).alias("records"))
     return positions.join(counts, POSITION_KEY, "left").select(
         *POSITION_KEY, start, F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")
     )
@@ -149,7 +152,7 @@ def resume_positions(commits: DataFrame, records: DataFrame) -> DataFrame:
 def resume_consume(commits: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(delivered, new_commits)``: records each group reads when it resumes, and the
     positions it commits after reading (the log end of each partition it consumed)."""
-    pos = resume_positions(commits, records)
-    delivered = replay(pos, records, "start").select(*POSITION_KEY, "offset", utf8_text("value").alias("value"))
+    pos = broadcast_if_small(resume_positions(commits, records))
+    delivered = replay(pos, records, "start", measured=True).select(*POSITION_KEY, "offset", utf8_text("value").alias("value"))
     new_commits = as_commits(pos.select(*POSITION_KEY, "hi"), "hi", "")
     return delivered, new_commits

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tillstream.functions.json import encode_json_bytes
 from tillstream.operators import invoices as inv
 from tillstream.schemas import INVOICE_FIELDS
-from tillstream.session import read_table
+from tillstream.session import new_work_dir, read_table
+from tillstream.sinks import publish_to_archive, read_current_version, write_next_version
+
+# Topic that landed invoices are published to.
+INVOICE_TOPIC = "pos-invoices"
 
 FEED = "invoice_feed"
 
@@ -213,9 +217,32 @@ def approx_distinct_cards(spark: SparkSession, folder: str, lg_k: int = CARD_SKE
 EXACT_DISTINCT_CARDS_SQL = "SELECT StoreID, count(DISTINCT CustomerCardNo) AS est_cards FROM invoice_feed GROUP BY StoreID"
 
 
+def upsert_invoices(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
+    """Merge landed rows into the keyed current-invoice table at ``table_path``.
+
+    Writes the merged table as the table's next version and returns it;
+    applying the same rows again leaves the content unchanged.
+    """
+    return write_next_version(inv.merge_invoices(read_current_version(spark, table_path), updates), table_path)
+
+
+def upsert_line_items(spark: SparkSession, invoices_path: str, lines_path: str, updates: DataFrame) -> DataFrame:
+    """Merge landed rows into the current-invoice table and its flat line-item table.
+
+    Lines of invoices whose current version changed are replaced (positions
+    that vanished are deleted); other lines are kept.  Returns the new line table.
+    """
+    before = read_current_version(spark, invoices_path)
+    lines = read_current_version(spark, lines_path)
+    merged, new_lines = inv.merge_line_items(lines, before, updates)
+    write_next_version(merged, invoices_path)
+    return write_next_version(new_lines, lines_path)
+
+
 def invoice_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The current version of every landed invoice (resends and corrections merged)."""
-    return inv.current_invoices(_feed(spark, folder))
+    """The current version of every landed invoice, merged into a keyed invoice table."""
+    table = f"{new_work_dir(spark, 'current-invoices')}/invoices"
+    return upsert_invoices(spark, table, _feed(spark, folder))
 
 
 INVOICE_CURRENT_SQL = """
@@ -226,13 +253,19 @@ SELECT * EXCLUDE (rn) FROM (
 
 
 def line_item_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat line items of the current version of each invoice."""
-    return inv.current_line_items(inv.current_invoices(_feed(spark, folder)))
+    """Flat line items of the current version of each invoice, merged into a keyed line table."""
+    work = new_work_dir(spark, "current-line-items")
+    return upsert_line_items(spark, f"{work}/invoices", f"{work}/lines", _feed(spark, folder))
 
 
 def invoice_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed invoices as keyed UTF-8 JSON messages (null fields written as null)."""
+    """Landed invoices as keyed UTF-8 JSON messages (null fields written as null), published
+    to the invoice topic; returns the messages as published."""
     df = _feed(spark, folder)
-    return df.select(
+    messages = df.select(
         F.col("InvoiceNumber").alias("key"), encode_json_bytes(F.struct(*INVOICE_FIELDS), keep_nulls=True).alias("value")
     )
+    path = f"{new_work_dir(spark, 'invoice-publish')}/published"
+    publish_to_archive(messages, path, INVOICE_TOPIC)
+    published = spark.read.parquet(path)
+    return published.select(F.col("key").cast("string").alias("key"), "value")

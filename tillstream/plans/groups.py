@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import offsets
-from tillstream.session import read_table
+from tillstream.session import broadcast_if_small, new_work_dir, read_table
 
 COMMITS = "offset_commits"
 TOPIC_LOG = "topic_log"
@@ -80,10 +80,20 @@ FROM cur JOIN bounds USING (topic, "partition") WHERE cur.committed < bounds.lo
 """
 
 
+def apply_reset(spark: SparkSession, positions: DataFrame, records: DataFrame, commits_path: str) -> DataFrame:
+    """Record new group positions as commits (appended to the commit table at
+    ``commits_path``) and replay the records from them; returns each position
+    with the number of records replayed."""
+    small = broadcast_if_small(positions)
+    offsets.as_commits(small).write.mode("append").parquet(commits_path)
+    return offsets.replay_counts(small, records, measured=True)
+
+
 def group_reset_earliest(spark: SparkSession, folder: str) -> DataFrame:
-    """Reset every group to the earliest offsets and count the records it replays."""
+    """Reset every group to the earliest offsets, commit that, and count the records it replays."""
     commits, records = _tables(spark, folder)
-    return offsets.replay_counts(offsets.reset_to_earliest(commits, records), records)
+    work = new_work_dir(spark, "reset-earliest")
+    return apply_reset(spark, offsets.reset_to_earliest(commits, records), records, f"{work}/commits")
 
 
 GROUP_RESET_EARLIEST_SQL = f"""
@@ -96,9 +106,10 @@ FROM gp
 
 
 def group_reset_shift(spark: SparkSession, folder: str, shift: int = -2) -> DataFrame:
-    """Move every group back by two offsets per partition and count what it replays."""
+    """Move every group back by two offsets per partition, commit that, and count what it replays."""
     commits, records = _tables(spark, folder)
-    return offsets.replay_counts(offsets.reset_by_shift(commits, records, shift), records)
+    work = new_work_dir(spark, "reset-shift")
+    return apply_reset(spark, offsets.reset_by_shift(commits, records, shift), records, f"{work}/commits")
 
 
 GROUP_RESET_SHIFT_SQL = f"""
@@ -114,5 +125,8 @@ FROM np
 
 
 def group_resume_consume(spark: SparkSession, folder: str) -> DataFrame:
-    """Records each group reads when it resumes from its committed positions."""
-    return offsets.resume_consume(*_tables(spark, folder))[0]
+    """Records each group reads when it resumes from its committed positions; the
+    positions after reading are committed (appended to a commit table)."""
+    delivered, new_commits = offsets.resume_consume(*_tables(spark, folder))
+    new_commits.write.mode("append").parquet(f"{new_work_dir(spark, 'resume-consume')}/commits")
+    return delivered

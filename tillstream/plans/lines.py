@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tillstream.operators import lines as ln
 from tillstream.operators import words as wd
 from tillstream.session import new_work_dir, read_table
-from tillstream.sinks import write_text
+from tillstream.sinks import publish_to_archive, write_table, write_text
+
+# Topic that keyed console lines are published to.
+TELLER_TOPIC = "teller-events"
 
 SOCKET_LINES = "socket_lines"
 PAIR_LINES = "pair_lines"
@@ -76,8 +79,12 @@ def pair_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_console_produce(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed ``key:value`` lines as keyed messages for the teller topic."""
-    return ln.keyed_messages(read_table(spark, folder, CONSOLE_LINES), "line", ":").select("line_id", "key", "value")
+    """Typed ``key:value`` lines as keyed messages, published (UTF-8 bytes) to the teller topic."""
+    messages = ln.keyed_messages(read_table(spark, folder, CONSOLE_LINES), "line", ":").select("line_id", "key", "value")
+    work = new_work_dir(spark, "keyed-console-produce")
+    stored = write_table(messages, f"{work}/messages")
+    publish_to_archive(stored, f"{work}/published", TELLER_TOPIC)
+    return stored
 
 
 KEYED_CONSOLE_PRODUCE_SQL = """
@@ -89,8 +96,9 @@ FROM console_lines
 
 
 def keyed_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Console lines that cannot become a clean keyed message."""
-    return ln.keyed_rejects(read_table(spark, folder, CONSOLE_LINES), "line", ":").select("line_id", "reason", "line")
+    """Console lines that cannot become a clean keyed message, written to a quarantine table."""
+    rejects = ln.keyed_rejects(read_table(spark, folder, CONSOLE_LINES), "line", ":").select("line_id", "reason", "line")
+    return write_table(rejects, f"{new_work_dir(spark, 'keyed-line-rejects')}/quarantine")
 
 
 KEYED_LINE_REJECTS_SQL = """

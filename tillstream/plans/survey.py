@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillstream.operators import survey as sv
 from tillstream.schemas import SURVEY_COLUMNS, SURVEY_TEXT_SCHEMA
-from tillstream.session import read_table
+from tillstream.session import new_work_dir, read_table
+from tillstream.sinks import write_table
 from tillstream.sources import read_csv
 
 SURVEY = "survey_responses"
@@ -55,8 +56,9 @@ SURVEY_CORE_COLUMNS_SQL = "SELECT Age, Gender, Country, state FROM survey_respon
 
 
 def survey_bad_age_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Survey rows whose Age is not a plausible whole number of years."""
-    return sv.bad_age_rows(_survey(spark, folder))
+    """Survey rows whose Age is not a plausible whole number of years, written to a quarantine table."""
+    bad = sv.bad_age_rows(_survey(spark, folder))
+    return write_table(bad, f"{new_work_dir(spark, 'survey-bad-age')}/quarantine")
 
 
 SURVEY_BAD_AGE_ROWS_SQL = """

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from tillstream.operators import log
 from tillstream.operators.invoices import count_rows_by
 from tillstream.session import new_work_dir, path_exists, read_table
+from tillstream.sinks import publish_to_archive, write_table
 from tillstream.sources import read_log_archive
 
+# Topic the loyalty-points messages are published to.
+NOTIFICATION_TOPIC = "notifications"
+
 TOPIC_LOG = "topic_log"
 
 
@@ -74,14 +78,25 @@ def teller_branch_count(spark: SparkSession, folder: str) -> DataFrame:
     return count_rows_by(keys, ["branch"], "records")
 
 
+def publish_keyed(spark: SparkSession, messages: DataFrame, label: str, topic_name: str) -> DataFrame:
+    """Store a job's keyed messages as its output table, publish them to ``topic_name``
+    (as records in a topic archive), and return the stored table."""
+    work = new_work_dir(spark, label)
+    stored = write_table(messages, f"{work}/messages")
+    publish_to_archive(stored, f"{work}/published", topic_name)
+    return stored
+
+
 def loyalty_notifications(spark: SparkSession, folder: str) -> DataFrame:
-    """Every invoice record, read from the earliest offset, as one keyed loyalty message."""
-    return log.loyalty_notifications(_topic(spark, folder, log.INVOICE_TOPIC))
+    """Every invoice record, read from the earliest offset, as one keyed loyalty message, published."""
+    messages = log.loyalty_notifications(_topic(spark, folder, log.INVOICE_TOPIC))
+    return publish_keyed(spark, messages, "loyalty-notifications", NOTIFICATION_TOPIC)
 
 
 def loyalty_notifications_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Exactly one loyalty message per invoice number despite producer retries."""
-    return log.loyalty_notifications_once(_topic(spark, folder, log.INVOICE_TOPIC))
+    """Exactly one loyalty message per invoice number despite producer retries, published."""
+    messages = log.loyalty_notifications_once(_topic(spark, folder, log.INVOICE_TOPIC))
+    return publish_keyed(spark, messages, "loyalty-once", NOTIFICATION_TOPIC)
 
 
 def customer_loyalty_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,23 +104,33 @@ def customer_loyalty_balance(spark: SparkSession, folder: str) -> DataFrame:
     return log.loyalty_balance(_topic(spark, folder, log.INVOICE_TOPIC))
 
 
+def quarantine_invoices(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Validate invoice records and write them, in one pass, as a clean table
+    (``outcome=clean``: parsed invoices) and a quarantine table
+    (``outcome=quarantine``: records with their reason).  Returns both tables."""
+    checked = log.checked_records(records).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    checked.write.partitionBy("outcome").parquet(path)
+    spark = records.sparkSession
+    schema = checked.drop("outcome").schema
+
+    def part(outcome: str) -> DataFrame:
+        where = f"{path}/outcome={outcome}"
+        return spark.read.schema(schema).parquet(where) if path_exists(spark, where) else spark.createDataFrame([], schema)
+
+    clean = part("clean").drop("reason", "payload")
+    rejected = part("quarantine").select("partition", "offset", "reason", "payload")
+    return clean, rejected
+
+
 def invoice_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Invoice records that fail validation, with the first failing check as reason."""
-    return log.quarantine_split(_topic(spark, folder, log.INVOICE_TOPIC))[1]
-
-
-def write_quarantine(records: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write parsed clean invoices and rejected records to their own tables."""
-    checked = log.validate_invoice_records(records).persist()
-    try:
-        checked.where(F.col("reason").isNull()).select(
-            "topic", "partition", "offset", "timestamp", "invoice.*"
-        ).write.mode("append").parquet(clean_path)
-        checked.where(F.col("reason").isNotNull()).select(
-            "partition", "offset", "reason", "payload"
-        ).write.mode("append").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+    """Invoice records that fail validation, with the first failing check as reason.
+
+    Clean records go, parsed, to the clean table next to the quarantine table.
+    """
+    path = f"{new_work_dir(spark, 'invoice-quarantine')}/invoices"
+    return quarantine_invoices(_topic(spark, folder, log.INVOICE_TOPIC), path)[1]
 
 
 def archive_topics(spark: SparkSession, records: DataFrame, archive_path: str) -> None:

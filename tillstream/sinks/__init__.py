@@ -130,3 +130,47 @@ def write_text(df: DataFrame, path: str, num_files: int | None = None) -> None:
         df = df.repartition(num_files)
     df.write.mode("errorifexists").text(path)
 
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as a Parquet table and return the table as written.
+
+    Reading the written table back cuts the lineage: later steps (publishing,
+    committing, returning the result) reuse the stored rows instead of
+    recomputing the job.
+    """
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _versions(spark, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and fs.exists(
+        jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{n}/_SUCCESS")))
+
+
+def read_current_version(spark, path: str, schema=None) -> DataFrame | None:
+    """The latest complete version of a versioned table, or None when it has none."""
+    versions = _versions(spark, path)
+    if not versions:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path.rstrip('/')}/version={versions[-1]}")
+
+
+def write_next_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of a versioned table and return it as written.
+
+    A version becomes current only once complete (its success marker is
+    written last), so a failed run leaves the previous version current, and
+    a rerun simply writes another version.
+    """
+    spark = df.sparkSession
+    versions = _versions(spark, path)
+    nxt = (versions[-1] + 1) if versions else 1
+    return write_table(df, f"{path.rstrip('/')}/version={nxt}")
