@@ -6,6 +6,10 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+import functools
+import sys
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,14 +92,48 @@ def _make_folder():
 _fold_series = _make_folder()
 
 
+@functools.lru_cache(maxsize=1)
+def nfc_sensitive_class() -> str:
+    """Java regex class of the characters that NFC normalisation may change in context.
+
+    Derived from the Unicode database: characters with a non-zero combining
+    class (they may be reordered or composed), characters that are the
+    second half of a canonical pair decomposition, the Hangul vowel and
+    trailing jamo (composed algorithmically), and characters that NFC maps
+    to something else on their own.  A word with none of them is already in
+    NFC form.
+    """
+    points = set(range(0x1161, 0x1176)) | set(range(0x11A8, 0x11C3))
+    for cp in range(0x80, sys.maxunicode + 1):
+        ch = chr(cp)
+        if unicodedata.combining(ch) or unicodedata.normalize("NFC", ch) != ch:
+            points.add(cp)
+        parts = unicodedata.decomposition(ch).split()
+        if len(parts) == 2 and not parts[0].startswith("<"):
+            points.add(int(parts[1], 16))
+    ranges, start, prev = [], None, None
+    for cp in sorted(points):
+        if start is None:
+            start = prev = cp
+        elif cp == prev + 1:
+            prev = cp
+        else:
+            ranges.append((start, prev))
+            start = prev = cp
+    ranges.append((start, prev))
+    body = "".join(f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges)
+    return "[" + body + "]"
+
+
 def fold_words(c) -> Column:
-    """NFC-normalise and lower-case (locale-independent).
+    """NFC-normalise, then lower-case (locale-independent).
 
-    ASCII words are folded by the JVM's ``lower``.  Spark has no built-in
-    Unicode normaliser, so words holding other characters go through an
-    Arrow-batched Python helper; ASCII words are passed to it as nulls, so
-    their text never leaves the JVM.
+    Spark has no built-in Unicode normaliser.  Words that NFC leaves
+    unchanged (no character of :func:`nfc_sensitive_class`) are folded by
+    the JVM's ``lower``; only the others go through an Arrow-batched Python
+    helper, and the rest are passed to it as nulls, so their text never
+    leaves the JVM.
     """
     c = _col(c)
-    ascii_only = c.rlike(r"^[\x00-\x7F]*$")
-    return F.coalesce(_fold_series(F.when(~ascii_only, c)), F.lower(c))
+    needs_nfc = c.rlike(nfc_sensitive_class())
+    return F.coalesce(_fold_series(F.when(needs_nfc, c)), F.lower(c))

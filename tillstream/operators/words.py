@@ -51,6 +51,8 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
 # Relative error of the frequent-items sketch is about 3.5 / (tracked items),
 # so this many tracked items keeps it near 1e-4 of the word total.
 FREQUENT_ITEMS_TRACKED = 32768
+# Word-hash buckets sketched separately (and merged in parallel).
+FREQUENT_ITEMS_BUCKETS = 16
 
 
 def frequent_words(
@@ -59,22 +61,27 @@ def frequent_words(
     report_share: float = 0.00075,
     max_words: int = 2000,
     tracked: int = FREQUENT_ITEMS_TRACKED,
+    buckets: int = FREQUENT_ITEMS_BUCKETS,
 ) -> DataFrame:
     """Estimated frequent folded words and their counts, in bounded memory.
 
-    A mergeable frequent-items sketch (``approx_top_k``) of fixed size is
-    built per task and merged; its estimates are within about 3.5/tracked of
-    the word total.  Words whose estimate reaches ``report_share`` of the
-    total are reported, which (with the default sizes) reports every word
-    of share 0.001 or more and none below 0.0005.  Folding is applied to the
-    raw word runs before sketching.
+    Words are spread over ``buckets`` by a hash of the word, and each bucket
+    gets a mergeable frequent-items sketch (``approx_top_k``) of fixed size:
+    every task keeps one sketch per bucket, and the buckets' sketches are
+    merged in parallel, each over its own words only.  A bucket's estimates
+    are within about 3.5/tracked of the bucket's word count, hence of the
+    total.  Words whose estimate reaches ``report_share`` of the total are
+    reported: with the defaults every word of share 0.001 or more, and none
+    below 0.0005.
     """
     words = lines.select(F.explode(word_runs(column)).alias("raw")).select(fold_words("raw").alias("word"))
-    sketch = words.agg(
+    sketches = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket")).agg(
         F.expr(f"approx_top_k(word, {max_words}, {tracked})").alias("top"),
-        F.count(F.lit(1)).alias("total"),
+        F.count(F.lit(1)).alias("n"),
     )
-    items = sketch.select(F.explode("top").alias("t"), "total")
+    # One row per bucket: the total over buckets is a window over a handful of rows.
+    sketches = sketches.withColumn("total", F.sum("n").over(Window.partitionBy()))
+    items = sketches.select(F.explode("top").alias("t"), "total")
     items = items.select(
         F.col("t").getField("item").alias("word"), F.col("t").getField("count").cast("bigint").alias("est_count"), "total"
     )
