@@ -90,3 +90,15 @@ def test_apply_reset_appends_commits(spark, scratch):
     assert [(r.new_offset, r.records) for r in out.collect()] == [(102, 8)]
     written = spark.read.parquet(f"{scratch}/commits").collect()
     assert [(r.group_id, r.partition, r.committed_offset, r.metadata) for r in written] == [("g", 0, 102, "reset")]
+
+
+def test_moves_back_across_range_chunks(spark):
+    # One hot partition with a long history split over several range chunks.
+    rows = [("hot", 0, o, m) for m, o in enumerate(range(0, 4000, 2))]
+    rows[2500 // 2] = ("hot", 0, 1, 1250)
+    rows += [("calm", 0, o, m) for m, o in enumerate(range(0, 400, 4))]
+    commits = commit_rows(spark, rows).repartition(8)
+    got = {r.group_id: r.moved_back for r in offsets.moves_back(commits).collect()}
+    assert got == {"hot": True, "calm": False}
+    ordered = commit_rows(spark, [r for r in rows if r[0] == "hot"][:1000])
+    assert offsets.moves_back(ordered).first().moved_back is False

@@ -24,23 +24,47 @@ from tillstream.session import broadcast_if_small
 POSITION_KEY = ["group_id", "topic", "partition"]
 
 
+def moves_back(commits: DataFrame) -> DataFrame:
+    """Per group and topic partition: whether any commit went below the one before it
+    (commits ordered by time, then offset).
+
+    Skew-safe and exact: the history is range-partitioned on (key, time,
+    offset), so one partition's long history is split across tasks into
+    ordered chunks.  Descents inside a chunk are found with a window over
+    that chunk only; descents across chunks are found by comparing each
+    chunk's first offset with the previous chunk's last offset.
+    """
+    order = ["commit_time", "committed_offset"]
+    ranged = commits.select(*POSITION_KEY, *order).repartitionByRange(*POSITION_KEY, *order)
+    chunked = ranged.withColumn("_chunk", F.spark_partition_id())
+    inside = Window.partitionBy(*POSITION_KEY, "_chunk").orderBy(*order)
+    steps = chunked.withColumn("_back", F.col("committed_offset") < F.lag("committed_offset").over(inside))
+    at = F.struct(*order)
+    chunks = steps.groupBy(*POSITION_KEY, "_chunk").agg(
+        F.coalesce(F.max("_back"), F.lit(False)).alias("_inner"),
+        F.min_by("committed_offset", at).alias("_first"),
+        F.max_by("committed_offset", at).alias("_last"),
+    )
+    across = Window.partitionBy(*POSITION_KEY).orderBy("_chunk")
+    chunks = chunks.withColumn("_cross", F.coalesce(F.col("_first") < F.lag("_last").over(across), F.lit(False)))
+    return chunks.groupBy(*POSITION_KEY).agg((F.max("_inner") | F.max("_cross")).alias("moved_back"))
+
+
 def current_positions(commits: DataFrame) -> DataFrame:
     """Each group's latest commit per topic partition, with history facts.
 
     ``committed_offset``/``commit_time`` of the latest commit (greatest time,
     then greatest offset), ``commits`` = rows in the history, and
-    ``moved_back`` = some commit went below the one before it.
+    ``moved_back`` = some commit went below the one before it.  The counts
+    and latest commit are partial aggregates; see :func:`moves_back`.
     """
-    order = Window.partitionBy(*POSITION_KEY).orderBy("commit_time", "committed_offset")
-    steps = commits.select(
-        *POSITION_KEY, "committed_offset", "commit_time",
-        (F.col("committed_offset") < F.lag("committed_offset").over(order)).alias("_back"),
-    )
-    return steps.groupBy(*POSITION_KEY).agg(
+    latest = commits.groupBy(*POSITION_KEY).agg(
         F.max_by("committed_offset", F.struct("commit_time", "committed_offset")).alias("committed_offset"),
         F.max("commit_time").alias("commit_time"),
         F.count(F.lit(1)).alias("commits"),
-        F.coalesce(F.max("_back"), F.lit(False)).alias("moved_back"),
+    )
+    return latest.join(moves_back(commits), POSITION_KEY).select(
+        *POSITION_KEY, "committed_offset", "commit_time", "commits", "moved_back"
     )
 
 

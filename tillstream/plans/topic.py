@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators import log
 from tillstream.operators.invoices import count_rows_by
-from tillstream.session import new_work_dir, path_exists, read_table
+from tillstream.session import broadcast_if_small, new_work_dir, path_exists, read_table
 from tillstream.sinks import publish_to_archive, write_table
 from tillstream.sources import read_log_archive
 
@@ -138,13 +138,13 @@ def archive_topics(spark: SparkSession, records: DataFrame, archive_path: str) -
 
     The archive is partitioned by topic.  On the first run every record is
     written; a rerun after more records arrived adds only the new offsets.
-    The archived ends are one row per partition, so the filter join is
-    broadcast by the adaptive planner; the records are never shuffled.
+    The archived ends are one row per partition and are broadcast after a
+    size check, so the records are filtered where they lie, never shuffled.
     """
     fresh = records
     if path_exists(spark, archive_path):
         ends = read_log_archive(spark, archive_path).groupBy("topic", "partition").agg(F.max("offset").alias("_archived"))
-        fresh = records.join(ends, ["topic", "partition"], "left").where(
+        fresh = records.join(broadcast_if_small(ends), ["topic", "partition"], "left").where(
             F.col("_archived").isNull() | (F.col("offset") > F.col("_archived"))
         )
     fresh = fresh.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
