@@ -102,3 +102,12 @@ def test_moves_back_across_range_chunks(spark):
     assert got == {"hot": True, "calm": False}
     ordered = commit_rows(spark, [r for r in rows if r[0] == "hot"][:1000])
     assert offsets.moves_back(ordered).first().moved_back is False
+
+
+def test_reset_commits_cover_every_group_partition(spark, sf001):
+    rows = groups.group_reset_commits(spark, sf001).collect()
+    earliest = groups.group_reset_earliest(spark, sf001).collect()
+    assert sorted((r.group_id, r.topic, r.partition, r.committed_offset) for r in rows) == sorted(
+        (r.group_id, r.topic, r.partition, r.new_offset) for r in earliest
+    )
+    assert {r.metadata for r in rows} == {"reset"}

@@ -130,3 +130,12 @@ def group_resume_consume(spark: SparkSession, folder: str) -> DataFrame:
     delivered, new_commits = offsets.resume_consume(*_tables(spark, folder))
     new_commits.write.mode("append").parquet(f"{new_work_dir(spark, 'resume-consume')}/commits")
     return delivered
+
+
+def group_reset_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """The commit rows a reset to the earliest offsets writes: one per group and
+    partition of its topics, with the new offset and metadata ``reset``."""
+    commits, records = _tables(spark, folder)
+    path = f"{new_work_dir(spark, 'reset-commits')}/commits"
+    apply_reset(spark, offsets.reset_to_earliest(commits, records), records, path)
+    return spark.read.parquet(path).select("group_id", "topic", "partition", "committed_offset", "metadata")

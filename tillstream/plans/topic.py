@@ -133,6 +133,13 @@ def invoice_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_invoices(_topic(spark, folder, log.INVOICE_TOPIC), path)[1]
 
 
+def invoice_clean_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean side of the invoice quarantine: records that passed every check,
+    parsed into the 16 invoice fields, with topic, partition, offset and timestamp."""
+    path = f"{new_work_dir(spark, 'invoice-clean')}/invoices"
+    return quarantine_invoices(_topic(spark, folder, log.INVOICE_TOPIC), path)[0]
+
+
 def archive_topics(spark: SparkSession, records: DataFrame, archive_path: str) -> None:
     """Append records past each partition's highest archived offset to a Parquet archive.
 
