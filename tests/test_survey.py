@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import functions as F
 
 from tillstream.operators import survey as sv
 from tillstream.plans import survey
