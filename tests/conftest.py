@@ -50,6 +50,15 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request) -> str:
+    """Table folders for plain-Python comparisons: a regular scale and the odd-rows copy."""
+    folder = os.path.join(data_root(), request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
+
+
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)

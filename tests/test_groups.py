@@ -49,9 +49,9 @@ def test_positions_detect_moves_back(spark):
     assert got == {0: (7, 3, False), 1: (9, 3, True)}
 
 
-def test_resume_consume_against_python(spark, sf001):
-    commits = read_table(spark, sf001, "offset_commits").collect()
-    records = read_table(spark, sf001, "topic_log").collect()
+def test_resume_consume_against_python(spark, tables):
+    commits = read_table(spark, tables, "offset_commits").collect()
+    records = read_table(spark, tables, "topic_log").collect()
     latest = {}
     for c in commits:
         k = (c.group_id, c.topic, c.partition)
@@ -70,7 +70,7 @@ def test_resume_consume_against_python(spark, sf001):
             if r.topic == t and r.partition == p and r.offset >= start:
                 expected.append((g, t, p, r.offset, None if r.value is None else bytes(r.value).decode("utf-8", "replace")))
     assert expected
-    assert_same_rows([tuple(r) for r in groups.group_resume_consume(spark, sf001).collect()], expected)
+    assert_same_rows([tuple(r) for r in groups.group_resume_consume(spark, tables).collect()], expected)
 
 
 def test_reset_commits_record_new_positions(spark):

@@ -92,8 +92,8 @@ def test_line_item_merge_replaces_and_deletes_lines(spark):
     assert rows_of(lines2) == expected
 
 
-def test_total_check_against_python(spark, sf001):
-    rows = read_table(spark, sf001, "invoice_feed").collect()
+def test_total_check_against_python(spark, tables):
+    rows = read_table(spark, tables, "invoice_feed").collect()
     expected = []
     for r in rows:
         items = r.InvoiceLineItems
@@ -107,12 +107,12 @@ def test_total_check_against_python(spark, sf001):
         if not (amount_ok and count_ok):
             expected.append((r.InvoiceNumber, r.landing_file, r.TotalAmount, total, r.NumberOfItems, count, amount_ok, count_ok))
     assert expected
-    assert_same_rows([tuple(r) for r in feed.invoice_total_check(spark, sf001).collect()], expected)
+    assert_same_rows([tuple(r) for r in feed.invoice_total_check(spark, tables).collect()], expected)
 
 
-def test_line_value_check_against_python(spark, sf001):
+def test_line_value_check_against_python(spark, tables):
     expected = []
-    for r in read_table(spark, sf001, "invoice_feed").collect():
+    for r in read_table(spark, tables, "invoice_feed").collect():
         for pos, x in enumerate(r.InvoiceLineItems or [], start=1):
             if x is None:
                 continue
@@ -122,7 +122,7 @@ def test_line_value_check_against_python(spark, sf001):
             if exp is None or x.TotalValue is None or abs(exp - x.TotalValue) > 0.005:
                 expected.append((r.InvoiceNumber, pos, x.ItemCode, x.ItemPrice, x.ItemQty, x.TotalValue, exp))
     assert expected
-    assert_same_rows([tuple(r) for r in feed.line_value_check(spark, sf001).collect()], expected)
+    assert_same_rows([tuple(r) for r in feed.line_value_check(spark, tables).collect()], expected)
 
 
 def test_late_arrivals_threshold_is_strict(spark):

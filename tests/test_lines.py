@@ -28,13 +28,13 @@ def folded_counts(values):
 
 
 @pytest.fixture(scope="module")
-def received(spark, sf001):
-    return [r.value for r in read_table(spark, sf001, "socket_lines").select("value").collect()]
+def received(spark, tables):
+    return [r.value for r in read_table(spark, tables, "socket_lines").select("value").collect()]
 
 
-def test_folded_word_counts_against_python(spark, sf001, received):
+def test_folded_word_counts_against_python(spark, tables, received):
     expected = folded_counts(received)
-    got = {r.word: r["count"] for r in lines.word_count_folded(spark, sf001).collect()}
+    got = {r.word: r["count"] for r in lines.word_count_folded(spark, tables).collect()}
     assert got == dict(expected)
 
 
@@ -46,9 +46,9 @@ def test_folding_laws(spark):
     assert got == {"caf\u00e9": 4, "na\u00efve": 3, "x2": 2}
 
 
-def test_top_words_order_and_ranks(spark, sf001, received):
+def test_top_words_order_and_ranks(spark, tables, received):
     expected = sorted(folded_counts(received).items(), key=lambda kv: (-kv[1], kv[0]))[:100]
-    got = [(r.rank, r.word, r["count"]) for r in lines.top_words(spark, sf001).orderBy("rank").collect()]
+    got = [(r.rank, r.word, r["count"]) for r in lines.top_words(spark, tables).orderBy("rank").collect()]
     assert got == [(i + 1, w, c) for i, (w, c) in enumerate(expected)]
 
 
@@ -64,12 +64,12 @@ def test_frequent_word_bounds(spark, sf001, received):
         assert abs(est - exact[w]) <= 0.0005 * n, (w, est, exact[w])
 
 
-def test_token_split_gives_lines_back(spark, sf001):
-    toks = lines.line_token_split(spark, sf001).collect()
+def test_token_split_gives_lines_back(spark, tables):
+    toks = lines.line_token_split(spark, tables).collect()
     by_line = {}
     for t in toks:
         by_line.setdefault(t.line_id, []).append((t.pos, t.token))
-    original = {r.line_id: r.value for r in read_table(spark, sf001, "socket_lines").collect()}
+    original = {r.line_id: r.value for r in read_table(spark, tables, "socket_lines").collect()}
     assert by_line.keys() == original.keys()
     for lid, parts in by_line.items():
         assert " ".join(t for _, t in sorted(parts)) == original[lid]
@@ -85,8 +85,8 @@ def pair_python(value):
     return (tokens[0], int(second)), None
 
 
-def test_pairs_and_rejects_against_python(spark, sf001):
-    src = read_table(spark, sf001, "pair_lines").collect()
+def test_pairs_and_rejects_against_python(spark, tables):
+    src = read_table(spark, tables, "pair_lines").collect()
     ok, bad = [], []
     for r in src:
         pair, reason = pair_python(r.value)
@@ -94,8 +94,8 @@ def test_pairs_and_rejects_against_python(spark, sf001):
             ok.append((r.line_id, pair[0], pair[1], f"('{pair[0]}', {pair[1]})"))
         else:
             bad.append((r.line_id, reason, r.value))
-    assert_same_rows([tuple(r) for r in lines.pair_lines(spark, sf001).collect()], ok)
-    assert_same_rows([tuple(r) for r in lines.pair_line_rejects(spark, sf001).collect()], bad)
+    assert_same_rows([tuple(r) for r in lines.pair_lines(spark, tables).collect()], ok)
+    assert_same_rows([tuple(r) for r in lines.pair_line_rejects(spark, tables).collect()], bad)
 
 
 def test_pair_export_writes_one_file_and_refuses_existing_path(spark, scratch):
@@ -113,9 +113,9 @@ def test_pair_export_writes_one_file_and_refuses_existing_path(spark, scratch):
         ln.parse_pairs(df, strict=True).collect()
 
 
-def test_keyed_lines_split_at_first_separator(spark, sf001):
-    src = read_table(spark, sf001, "console_lines").collect()
-    got = {r.line_id: (r.key, r.value) for r in lines.keyed_console_produce(spark, sf001).collect()}
+def test_keyed_lines_split_at_first_separator(spark, tables):
+    src = read_table(spark, tables, "console_lines").collect()
+    got = {r.line_id: (r.key, r.value) for r in lines.keyed_console_produce(spark, tables).collect()}
     for r in src:
         key, value = got[r.line_id]
         if ":" in r.line:

@@ -64,22 +64,22 @@ def reason_of(value):
 
 
 @pytest.fixture(scope="module")
-def records(spark, sf001):
-    return read_table(spark, sf001, "topic_log").collect()
+def records(spark, tables):
+    return read_table(spark, tables, "topic_log").collect()
 
 
 def invoices_of(records):
     return [r for r in records if r.topic == log.INVOICE_TOPIC]
 
 
-def test_quarantine_against_python(spark, sf001, records):
+def test_quarantine_against_python(spark, tables, records):
     expected = []
     for r in invoices_of(records):
         reason = reason_of(r.value)
         if reason:
             expected.append((r.partition, r.offset, reason, text_of(r.value)))
     assert {e[2] for e in expected} >= {"null_value", "malformed_json", "no_invoice_number"}
-    assert_same_rows([tuple(r) for r in topic.invoice_quarantine(spark, sf001).collect()], expected)
+    assert_same_rows([tuple(r) for r in topic.invoice_quarantine(spark, tables).collect()], expected)
 
 
 def test_quarantine_on_made_up_records(spark):
@@ -91,6 +91,8 @@ def test_quarantine_on_made_up_records(spark):
         10: b'{"InvoiceNumber":"1","InvoiceLineItems":[{"ItemQty":"two"}]}', 11: b'{"invoicenumber":"1"}',
         12: b'{"InvoiceNumber":""}', 13: b'{"InvoiceNumber":7,"LoyaltyTier":"gold"}', 14: b" {\"InvoiceNumber\":\"2\"}\r\n",
         15: b'{"InvoiceNumber":"3","InvoiceLineItems":[null]}', 16: b"",
+        17: b'{"InvoiceNumber":"4"} tail', 18: b'{"InvoiceNumber":"5"}{"InvoiceNumber":"6"}', 19: b"null",
+        20: b'"{not an object}"',
     }
     ts = dt.datetime(2026, 3, 1)
     rows = [(None, v, log.INVOICE_TOPIC, 0, o, ts, 0) for o, v in values.items()]
@@ -99,27 +101,28 @@ def test_quarantine_on_made_up_records(spark):
     expected = {o: reason_of(v) for o, v in values.items() if reason_of(v)}
     assert got == expected
     assert got[3] == "bad_utf8" and got[10] == "bad_type" and 13 not in got and 15 not in got
+    assert got[17] == got[18] == got[19] == got[20] == "malformed_json"
 
 
-def test_payload_text_matches_python_decoding(spark, sf001, records):
+def test_payload_text_matches_python_decoding(spark, tables, records):
     expected = [(r.topic, r.partition, r.offset, text_of(r.value)) for r in records]
-    assert_same_rows([tuple(r) for r in topic.topic_payload_text(spark, sf001).collect()], expected)
+    assert_same_rows([tuple(r) for r in topic.topic_payload_text(spark, tables).collect()], expected)
 
 
-def test_console_renderings(spark, sf001, records):
+def test_console_renderings(spark, tables, records):
     values = [(r.partition, r.offset, text_of(r.value) if r.value is not None else "null") for r in invoices_of(records)]
-    assert_same_rows([tuple(r) for r in topic.topic_console_consume(spark, sf001).collect()], values)
+    assert_same_rows([tuple(r) for r in topic.topic_console_consume(spark, tables).collect()], values)
     tellers = [r for r in records if r.topic == log.TELLER_TOPIC]
     keyed = [
         (r.partition, r.offset, (text_of(r.key) if r.key is not None else "null") + ":" + (text_of(r.value) if r.value is not None else "null"))
         for r in tellers
     ]
-    assert_same_rows([tuple(r) for r in topic.keyed_console_consume(spark, sf001).collect()], keyed)
+    assert_same_rows([tuple(r) for r in topic.keyed_console_consume(spark, tables).collect()], keyed)
     counts = {}
     for r in tellers:
         k = text_of(r.key)
         counts[k] = counts.get(k, 0) + 1
-    assert_same_rows([tuple(r) for r in topic.teller_branch_count(spark, sf001).collect()], list(counts.items()))
+    assert_same_rows([tuple(r) for r in topic.teller_branch_count(spark, tables).collect()], list(counts.items()))
 
 
 def parsed_fields(value):
@@ -149,12 +152,12 @@ def message(card, amount):
     return body
 
 
-def test_loyalty_notifications_against_python(spark, sf001, records):
+def test_loyalty_notifications_against_python(spark, tables, records):
     expected = []
     for r in invoices_of(records):
         number, card, amount = parsed_fields(r.value)
         expected.append((r.partition, r.offset, number, message(card, amount)))
-    got = [(r.partition, r.offset, r.key, json.loads(r.value)) for r in topic.loyalty_notifications(spark, sf001).collect()]
+    got = [(r.partition, r.offset, r.key, json.loads(r.value)) for r in topic.loyalty_notifications(spark, tables).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
     assert any(m == {} for *_, m in got)
 
@@ -171,9 +174,9 @@ def latest_python(records):
     return best
 
 
-def test_once_and_balance_against_python(spark, sf001, records):
+def test_once_and_balance_against_python(spark, tables, records):
     best = latest_python(records)
-    got = {r.key: json.loads(r.value) for r in topic.loyalty_notifications_once(spark, sf001).collect()}
+    got = {r.key: json.loads(r.value) for r in topic.loyalty_notifications_once(spark, tables).collect()}
     assert got == {k: message(c, a) for k, (_, c, a) in best.items()}
     totals = {}
     for _, card, amount in best.values():
@@ -182,7 +185,7 @@ def test_once_and_balance_against_python(spark, sf001, records):
         n, t, p = totals.get(card, (0, 0.0, 0.0))
         totals[card] = (n + 1, t + amount, p + amount * 0.2)
     assert_same_rows(
-        [tuple(r) for r in topic.customer_loyalty_balance(spark, sf001).collect()],
+        [tuple(r) for r in topic.customer_loyalty_balance(spark, tables).collect()],
         [(k, *v) for k, v in totals.items()],
     )
 

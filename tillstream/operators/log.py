@@ -14,7 +14,7 @@ from tillstream.functions.json import encode_json, parse_payload, with_computed_
 from tillstream.functions.records import format_keyed_line
 from tillstream.functions.text import is_blank, utf8_is_valid, utf8_text
 from tillstream.operators.invoices import latest_per_key
-from tillstream.schemas import INVOICE_SCHEMA, as_text_schema, with_corrupt_column
+from tillstream.schemas import INVOICE_SCHEMA, with_corrupt_column
 
 INVOICE_TOPIC = "pos-invoices"
 TELLER_TOPIC = "teller-events"
@@ -137,31 +137,44 @@ def loyalty_balance(records: DataFrame, rate: float = LOYALTY_RATE) -> DataFrame
 REJECT_REASONS = ["null_value", "bad_utf8", "malformed_json", "bad_type", "no_invoice_number"]
 
 
+def one_json_object(text) -> Column:
+    """True when the text (white space around it ignored) is exactly one JSON object.
+
+    Spark's JSON reader stops after the first complete value, so text after
+    it would go unnoticed; parsing the text wrapped in brackets as an array
+    fails on such trailing text and counts a second value as a second
+    element.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()))
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.size(wrapped) == 1), F.lit(False))
+
+
 def validate_invoice_records(records: DataFrame, schema: T.StructType = INVOICE_SCHEMA) -> DataFrame:
     """Add ``reason`` (null when the record is clean) and ``invoice`` (the parsed value).
 
-    Two permissive parses of the same text: against an all-text schema,
-    which fails only on JSON syntax, and against the declared schema, which
-    also fails when any declared field, at any depth, holds the wrong kind
-    of value.  The corrupt-record column of each tells which one failed.
+    Two parses of the same text, each evaluated once per record: a syntax
+    check (:func:`one_json_object`), and a permissive parse against the
+    declared schema whose corrupt-record column is filled when any declared
+    field, at any depth, holds the wrong kind of value.
     """
     out = with_computed_once(
         records,
         _text=utf8_text("value"),
         _typed=parse_payload("value", with_corrupt_column(schema)),
-        _syntax=parse_payload("value", with_corrupt_column(as_text_schema(schema))),
+        _object=one_json_object(utf8_text("value")),
     )
     number = F.col("_typed").getField("InvoiceNumber")
     reason = (
         F.when(F.col("value").isNull() | is_blank(F.col("_text")), F.lit("null_value"))
         .when(~utf8_is_valid("value"), F.lit("bad_utf8"))
-        .when(F.col("_syntax").isNull() | F.col("_syntax").getField("_corrupt_record").isNotNull(), F.lit("malformed_json"))
+        .when(~F.col("_object"), F.lit("malformed_json"))
         .when(F.col("_typed").getField("_corrupt_record").isNotNull(), F.lit("bad_type"))
         .when(number.isNull() | (number == F.lit("")), F.lit("no_invoice_number"))
     )
     invoice = F.col("_typed").dropFields("_corrupt_record")
     return out.withColumns({"reason": reason, "invoice": invoice, "payload": F.col("_text")}).drop(
-        "_text", "_typed", "_syntax"
+        "_text", "_typed", "_object"
     )
 
 
