@@ -74,6 +74,11 @@ def test_word_count_carries_counts_over_restart(spark, scratch):
     run(streams.word_count_job(stream_lines(spark, src), snap, chk, streaming.AVAILABLE_NOW))
     got = {r.word: r["count"] for r in spark.read.parquet(snap).collect()}
     assert got == {"a": 3, "b": 2, "": 2}
+    changes, chk2 = f"{scratch}/changes", f"{scratch}/chk2"
+    for _ in range(2):
+        run(streams.word_count_job(stream_lines(spark, src), changes, chk2, streaming.AVAILABLE_NOW, output_mode="update"))
+    got = {r.word: r["count"] for r in streams.read_running_counts(spark, changes, "word", "count").collect()}
+    assert got == {"a": 3, "b": 2, "": 2}
 
 
 def split_archive(spark, sf001, folder):

@@ -157,14 +157,19 @@ def read_running_counts(spark: SparkSession, changelog_dir: str, key: str, name:
 
 def word_count_job(
     lines: DataFrame, snapshot_dir: str, checkpoint: str, trigger: str | None = streaming.EVERY_MINUTE,
-    column: str = "value", sep: str = " ",
+    column: str = "value", sep: str = " ", output_mode: str = "complete",
 ) -> StreamingQuery:
-    """Running count of every token of a line stream; the whole table is republished
-    after each batch (complete output mode into a snapshot table)."""
+    """Running count of every token of a line stream.
+
+    ``complete`` (the default) republishes the whole table after each batch
+    into a snapshot table; ``update`` records only the words a batch changed
+    in a changelog (read it with :func:`read_running_counts`), which suits
+    large vocabularies.
+    """
     counts = wd.token_counts(lines, column, sep)
+    writer = snapshot_writer(snapshot_dir) if output_mode == "complete" else changelog_writer(snapshot_dir)
     return streaming.start(
-        counts, checkpoint, output_mode="complete", trigger=trigger, foreach_batch=snapshot_writer(snapshot_dir),
-        query_name="word-count",
+        counts, checkpoint, output_mode=output_mode, trigger=trigger, foreach_batch=writer, query_name="word-count",
     )
 
 
