@@ -92,6 +92,10 @@ def _make_folder():
 _fold_series = _make_folder()
 
 
+# Every character NFC can change lies at or above U+0300.
+_MAYBE_NFC_SENSITIVE = r"[^\x00-\x{2FF}]"
+
+
 @functools.lru_cache(maxsize=1)
 def nfc_sensitive_class() -> str:
     """Java regex class of the characters that NFC normalisation may change in context.
@@ -100,40 +104,38 @@ def nfc_sensitive_class() -> str:
     class (they may be reordered or composed), characters that are the
     second half of a canonical pair decomposition, the Hangul vowel and
     trailing jamo (composed algorithmically), and characters that NFC maps
-    to something else on their own.  A word with none of them is already in
-    NFC form.
+    to something else on their own.  Combining marks are matched by their
+    category, which the JVM looks up in a table; the few dozen remaining
+    ranges are listed.  A word with none of them is already in NFC form.
     """
     points = set(range(0x1161, 0x1176)) | set(range(0x11A8, 0x11C3))
-    for cp in range(0x80, sys.maxunicode + 1):
+    for cp in range(0x300, sys.maxunicode + 1):
         ch = chr(cp)
         if unicodedata.combining(ch) or unicodedata.normalize("NFC", ch) != ch:
             points.add(cp)
         parts = unicodedata.decomposition(ch).split()
         if len(parts) == 2 and not parts[0].startswith("<"):
             points.add(int(parts[1], 16))
-    ranges, start, prev = [], None, None
-    for cp in sorted(points):
-        if start is None:
-            start = prev = cp
-        elif cp == prev + 1:
-            prev = cp
+    others = sorted(p for p in points if not unicodedata.category(chr(p)).startswith("M"))
+    ranges: list[list[int]] = []
+    for cp in others:
+        if ranges and cp == ranges[-1][1] + 1:
+            ranges[-1][1] = cp
         else:
-            ranges.append((start, prev))
-            start = prev = cp
-    ranges.append((start, prev))
+            ranges.append([cp, cp])
     body = "".join(f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges)
-    return "[" + body + "]"
+    return "[\\p{M}" + body + "]"
 
 
 def fold_words(c) -> Column:
     """NFC-normalise, then lower-case (locale-independent).
 
     Spark has no built-in Unicode normaliser.  Words that NFC leaves
-    unchanged (no character of :func:`nfc_sensitive_class`) are folded by
-    the JVM's ``lower``; only the others go through an Arrow-batched Python
-    helper, and the rest are passed to it as nulls, so their text never
-    leaves the JVM.
+    unchanged (no character of :func:`nfc_sensitive_class`; a cheap test
+    for characters at or above U+0300 runs first) are folded by the JVM's
+    ``lower``; only the others go through an Arrow-batched Python helper,
+    and the rest are passed to it as nulls, so their text never leaves the JVM.
     """
     c = _col(c)
-    needs_nfc = c.rlike(nfc_sensitive_class())
+    needs_nfc = c.rlike(_MAYBE_NFC_SENSITIVE) & c.rlike(nfc_sensitive_class())
     return F.coalesce(_fold_series(F.when(needs_nfc, c)), F.lower(c))
