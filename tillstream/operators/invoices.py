@@ -99,23 +99,21 @@ def current_line_items(current: DataFrame) -> DataFrame:
     return line_positions(current, LINE_ITEM_TABLE_KEEP)
 
 
-def merge_line_items(lines: DataFrame | None, current_before: DataFrame | None, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply landed rows to a line-item table.
+def merge_line_items(lines: DataFrame | None, before: DataFrame | None, merged: DataFrame) -> DataFrame:
+    """The line-item table after the current-invoice table went from ``before`` to ``merged``.
 
-    Returns ``(current, lines)``: the merged current-invoice table and the
-    merged line table.  Invoices whose current version changed have all their
-    lines replaced (new positions inserted, vanished ones deleted); lines of
-    other invoices are kept as they are.
+    Invoices whose current version changed have all their lines replaced
+    (new positions inserted, vanished ones deleted); lines of other invoices
+    are kept as they are.  Without a previous line table, all lines are
+    derived from ``merged``.
     """
-    merged = merge_invoices(current_before, updates)
-    if lines is None or current_before is None:
-        return merged, current_line_items(merged)
-    changed = merged.select("InvoiceNumber", "landed_at", "landing_file").exceptAll(
-        current_before.select("InvoiceNumber", "landed_at", "landing_file")
-    ).select("InvoiceNumber")
+    if lines is None or before is None:
+        return current_line_items(merged)
+    version = ["InvoiceNumber", "landed_at", "landing_file"]
+    changed = merged.select(*version).exceptAll(before.select(*version)).select("InvoiceNumber")
     kept = lines.join(changed, "InvoiceNumber", "left_anti")
     fresh = current_line_items(merged.join(changed, "InvoiceNumber", "left_semi"))
-    return merged, kept.unionByName(fresh)
+    return kept.unionByName(fresh)
 
 
 def array_length(c: Column) -> Column:

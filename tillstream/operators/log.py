@@ -141,13 +141,13 @@ def one_json_object(text) -> Column:
     """True when the text (white space around it ignored) is exactly one JSON object.
 
     Spark's JSON reader stops after the first complete value, so text after
-    it would go unnoticed; parsing the text wrapped in brackets as an array
-    fails on such trailing text and counts a second value as a second
-    element.
+    it would go unnoticed.  Wrapped in brackets, the text must be a valid
+    array of exactly one element; ``json_array_length`` checks that without
+    building any values.
     """
     text = F.col(text) if isinstance(text, str) else text
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()))
-    return F.coalesce(text.rlike(r"^\s*\{") & (F.size(wrapped) == 1), F.lit(False))
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce(text.rlike(r"^\s*\{") & (elements == 1), F.lit(False))
 
 
 def validate_invoice_records(records: DataFrame, schema: T.StructType = INVOICE_SCHEMA) -> DataFrame:
@@ -162,7 +162,7 @@ def validate_invoice_records(records: DataFrame, schema: T.StructType = INVOICE_
         records,
         _text=utf8_text("value"),
         _typed=parse_payload("value", with_corrupt_column(schema)),
-        _object=one_json_object(utf8_text("value")),
+        _object=one_json_object(F.col("value").cast("string")),
     )
     number = F.col("_typed").getField("InvoiceNumber")
     reason = (

@@ -234,9 +234,8 @@ def upsert_line_items(spark: SparkSession, invoices_path: str, lines_path: str,
     """
     before = read_current_version(spark, invoices_path)
     lines = read_current_version(spark, lines_path)
-    merged, new_lines = inv.merge_line_items(lines, before, updates)
-    write_next_version(merged, invoices_path)
-    return write_next_version(new_lines, lines_path)
+    merged = write_next_version(inv.merge_invoices(before, updates), invoices_path)
+    return write_next_version(inv.merge_line_items(lines, before, merged), lines_path)
 
 
 def invoice_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
