@@ -68,3 +68,9 @@ def test_python_folding_runs_after_the_first_aggregation(spark, sf001):
     tree = tree_of(plan_of(lines.word_count_folded(spark, sf001)))
     python_at = next(i for i, line in enumerate(tree) if "ArrowEvalPython" in line)
     assert any("HashAggregate" in line for line in tree[python_at + 1:])
+
+
+def test_loyalty_messages_need_no_shuffle_and_no_python(spark, sf001):
+    records = log.of_topic(read_table(spark, sf001, "topic_log"), log.INVOICE_TOPIC)
+    tree = tree_of(plan_of(log.loyalty_notifications(records)))
+    assert not any("Exchange" in line or "Python" in line for line in tree)
