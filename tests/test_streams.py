@@ -15,6 +15,7 @@ from tillstream.operators import words as wd
 from tillstream.plans import streams, topic
 from tillstream.schemas import INVOICE_FIELDS
 from tillstream.session import read_table
+from tillstream.sinks import publish_to_archive, read_snapshot
 from tillstream.sources import stream_lines, stream_log_archive
 
 
@@ -72,7 +73,7 @@ def test_word_count_carries_counts_over_restart(spark, scratch):
     with open(f"{src}/2.txt", "w") as fh:
         fh.write("b a\n")
     run(streams.word_count_job(stream_lines(spark, src), snap, chk, streaming.AVAILABLE_NOW))
-    got = {r.word: r["count"] for r in spark.read.parquet(snap).collect()}
+    got = {r.word: r["count"] for r in read_snapshot(spark, snap, "word string, count bigint").collect()}
     assert got == {"a": 3, "b": 2, "": 2}
     changes, chk2 = f"{scratch}/changes", f"{scratch}/chk2"
     for _ in range(2):
@@ -127,3 +128,13 @@ def test_latest_subscription_reads_only_new_records(spark, sf001, scratch):
 def test_word_count_batch_equals_stream(spark, sf001):
     lines_df = read_table(spark, sf001, "socket_lines")
     assert rows_of(streams.streaming_word_count(spark, sf001)) == rows_of(wd.token_counts(lines_df))
+
+
+def test_streamed_records_publish_to_an_archive_by_topic(spark, sf001, scratch):
+    arch = f"{scratch}/archive"
+    split_archive(spark, sf001, arch)
+    messages = log.loyalty_notifications(log.of_topic(stream_log_archive(spark, arch), log.INVOICE_TOPIC))
+    run(publish_to_archive(messages, f"{scratch}/published", "notifications", f"{scratch}/chk", streaming.AVAILABLE_NOW))
+    published = spark.read.parquet(f"{scratch}/published")
+    assert published.select("topic").distinct().collect()[0].topic == "notifications"
+    assert published.count() == log.of_topic(read_table(spark, sf001, "topic_log"), log.INVOICE_TOPIC).count()

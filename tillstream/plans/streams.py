@@ -23,7 +23,7 @@ from tillstream.operators import log
 from tillstream.operators import words as wd
 from tillstream.schemas import ENVELOPE_SCHEMA, INVOICE_FIELDS, INVOICE_SCHEMA
 from tillstream.session import broadcast_if_small, new_work_dir, path_exists, table_path
-from tillstream.sinks import changelog_writer, latest_from_changelog, snapshot_writer, write_json_lines
+from tillstream.sinks import changelog_writer, latest_from_changelog, read_snapshot, snapshot_writer, write_json_lines
 from tillstream.sources import read_log_archive, stream_json_files, stream_lines, stream_log_archive
 
 FLAT_FILE_SCHEMA = T.StructType(
@@ -162,7 +162,7 @@ def word_count_job(
     """Running count of every token of a line stream.
 
     ``complete`` (the default) republishes the whole table after each batch
-    into a snapshot table; ``update`` records only the words a batch changed
+    as a new snapshot (read it with :func:`tillstream.sinks.read_snapshot`); ``update`` records only the words a batch changed
     in a changelog (read it with :func:`read_running_counts`), which suits
     large vocabularies.
     """
@@ -229,9 +229,7 @@ def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "word-count")
     lines = stream_lines(spark, folder, fmt="parquet", file_pattern="socket_lines.parquet").select("value")
     _run(word_count_job(lines, f"{work}/counts", f"{work}/checkpoint", streaming.AVAILABLE_NOW))
-    if not path_exists(spark, f"{work}/counts"):
-        return spark.createDataFrame([], "word string, count bigint")
-    return spark.read.schema("word string, count bigint").parquet(f"{work}/counts")
+    return read_snapshot(spark, f"{work}/counts", "word string, count bigint")
 
 
 def topic_latest_subscribe(spark: SparkSession, folder: str) -> DataFrame:

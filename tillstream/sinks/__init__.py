@@ -78,39 +78,71 @@ def publish_to_archive(
     out = as_records(df, topic)
     if out.isStreaming:
         return streaming.start(
-            out, checkpoint, fmt="parquet", path=path, trigger=trigger, query_name=query_name,
-            options={"partitionBy": "topic"},
+            out, checkpoint, fmt="parquet", path=path, trigger=trigger, query_name=query_name, partition_by=["topic"],
         )
     out.write.mode("append").partitionBy("topic").parquet(path)
     return None
 
 
-def snapshot_writer(path: str):
-    """Per-batch function that replaces the table at ``path`` with the batch.
+def _complete(spark, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
 
-    Used with complete output mode: every batch carries the whole result, so
-    a retried batch rewrites the same table (idempotent, though readers may
-    see a partial table during the rewrite).
+def _batch_writer(path: str):
+    """Per-batch function writing each micro-batch to its own ``batch_id=N`` folder.
+
+    A batch whose folder is already complete (a replay after a restart) is
+    skipped: its rows are determined by the batch id, so nothing is written
+    twice.  Only an incomplete folder of the same batch, left by a failed
+    attempt of this writer, is replaced.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        folder = f"{path.rstrip('/')}/batch_id={batch_id}"
+        if not _complete(batch.sparkSession, folder):
+            batch.write.mode("overwrite").parquet(folder)
 
     return write
 
 
+def snapshot_writer(path: str):
+    """Per-batch function publishing the whole current result of each batch.
+
+    Used with complete output mode: every batch carries the whole result and
+    lands in its own folder, so readers (:func:`read_snapshot`) always see a
+    complete table, never one being rewritten.
+    """
+    return _batch_writer(path)
+
+
 def changelog_writer(path: str):
-    """Per-batch function that records the batch's updated rows under its batch id.
+    """Per-batch function recording the batch's updated rows under its batch id.
 
-    Used with update output mode.  Each batch goes to its own folder, which a
-    retry of the same batch overwrites, so the changelog never holds a batch
-    twice.  :func:`latest_from_changelog` folds it into the current table.
+    Used with update output mode; :func:`latest_from_changelog` folds the
+    changelog into the current table.
     """
+    return _batch_writer(path)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
-    return write
+def _batch_ids(spark, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    ids = [int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")]
+    return sorted(i for i in ids if _complete(spark, f"{path.rstrip('/')}/batch_id={i}"))
+
+
+def read_snapshot(spark, path: str, schema) -> DataFrame:
+    """The latest complete snapshot written by :func:`snapshot_writer` (empty if none)."""
+    ids = _batch_ids(spark, path)
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/batch_id={ids[-1]}")
 
 
 def latest_from_changelog(changelog: DataFrame, keys: list[str]) -> DataFrame:

@@ -39,9 +39,12 @@ def start(
     query_name: str | None = None,
     options: dict[str, str] | None = None,
     foreach_batch: Callable[[DataFrame, int], None] | None = None,
+    partition_by: list[str] | None = None,
 ) -> StreamingQuery:
     """Start a streaming query writing to a sink or to a per-batch function."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     if options:
