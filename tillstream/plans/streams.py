@@ -22,8 +22,15 @@ from tillstream.operators import invoices as inv
 from tillstream.operators import log
 from tillstream.operators import words as wd
 from tillstream.schemas import ENVELOPE_SCHEMA, INVOICE_FIELDS, INVOICE_SCHEMA
-from tillstream.session import broadcast_if_small, new_work_dir, path_exists, table_path
-from tillstream.sinks import changelog_writer, latest_from_changelog, read_snapshot, snapshot_writer, write_json_lines
+from tillstream.session import broadcast_if_small, new_work_dir, table_path
+from tillstream.sinks import (
+    changelog_writer,
+    latest_from_changelog,
+    read_changelog,
+    read_snapshot,
+    snapshot_writer,
+    write_json_lines,
+)
 from tillstream.sources import read_log_archive, stream_json_files, stream_lines, stream_log_archive
 
 FLAT_FILE_SCHEMA = T.StructType(
@@ -149,10 +156,8 @@ def branch_keys(records: DataFrame) -> DataFrame:
 
 def read_running_counts(spark: SparkSession, changelog_dir: str, key: str, name: str, key_type: str = "string") -> DataFrame:
     """The current counts from a running-count changelog."""
-    if not path_exists(spark, changelog_dir):
-        return spark.createDataFrame([], f"{key} {key_type}, {name} bigint")
-    changelog = spark.read.schema(f"{key} {key_type}, {name} bigint, batch_id bigint").parquet(changelog_dir)
-    return latest_from_changelog(changelog, [key]).select(key, name)
+    schema = T.StructType.fromDDL(f"{key} {key_type}, {name} bigint")
+    return latest_from_changelog(read_changelog(spark, changelog_dir, schema), [key]).select(key, name)
 
 
 def word_count_job(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import streaming
@@ -145,6 +146,17 @@ def read_snapshot(spark, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/batch_id={ids[-1]}")
 
 
+def read_changelog(spark, path: str, schema) -> DataFrame:
+    """The complete batches of a changelog written by :func:`changelog_writer`,
+    with their ``batch_id`` (empty if there are none)."""
+    ids = _batch_ids(spark, path)
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    if not ids:
+        return spark.createDataFrame([], full)
+    folders = [f"{path.rstrip('/')}/batch_id={i}" for i in ids]
+    return spark.read.schema(full).option("basePath", path).parquet(*folders)
+
+
 def latest_from_changelog(changelog: DataFrame, keys: list[str]) -> DataFrame:
     """Current table from a changelog: each key's row from its latest batch."""
     values = [c for c in changelog.columns if c not in keys and c != "batch_id"]
