@@ -41,3 +41,5 @@ def test_versioned_table_reads_latest_complete_version(spark, scratch):
     sinks.write_next_version(spark.createDataFrame([(2,)], "x int"), path)
     os.makedirs(os.path.join(path, "version=3"))
     assert [r.x for r in sinks.read_current_version(spark, path).collect()] == [2]
+    sinks.write_next_version(spark.createDataFrame([(4,)], "x int"), path)
+    assert [r.x for r in sinks.read_current_version(spark, path).collect()] == [4]

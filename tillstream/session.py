@@ -61,8 +61,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(saved) if n <= max_rows else saved
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system it names."""
+def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    hpath, fs = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` (none if it does not exist)."""
+    hpath, fs = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` finished (its success marker exists)."""
+    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")

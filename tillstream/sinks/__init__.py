@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import streaming
+from tillstream.session import is_complete, subfolders
 
 
 def write_json_lines(
@@ -85,12 +86,6 @@ def publish_to_archive(
     return None
 
 
-def _complete(spark, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def _batch_writer(path: str):
     """Per-batch function writing each micro-batch to its own ``batch_id=N`` folder.
 
@@ -102,7 +97,7 @@ def _batch_writer(path: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path.rstrip('/')}/batch_id={batch_id}"
-        if not _complete(batch.sparkSession, folder):
+        if not is_complete(batch.sparkSession, folder):
             batch.write.mode("overwrite").parquet(folder)
 
     return write
@@ -127,15 +122,14 @@ def changelog_writer(path: str):
     return _batch_writer(path)
 
 
+def _numbered(spark, path: str, prefix: str) -> list[int]:
+    """Numbers of the complete ``<prefix>=N`` folders inside ``path``, ascending."""
+    nums = [int(n.split("=", 1)[1]) for n in subfolders(spark, path) if n.startswith(prefix + "=")]
+    return sorted(i for i in nums if is_complete(spark, f"{path.rstrip('/')}/{prefix}={i}"))
+
+
 def _batch_ids(spark, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
-    ids = [int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")]
-    return sorted(i for i in ids if _complete(spark, f"{path.rstrip('/')}/batch_id={i}"))
+    return _numbered(spark, path, "batch_id")
 
 
 def read_snapshot(spark, path: str, schema) -> DataFrame:
@@ -188,14 +182,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 
 
 def _versions(spark, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and fs.exists(
-        jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{n}/_SUCCESS")))
+    return _numbered(spark, path, "version")
 
 
 def read_current_version(spark, path: str, schema=None) -> DataFrame | None:
@@ -215,6 +202,6 @@ def write_next_version(df: DataFrame, path: str) -> DataFrame:
     a rerun simply writes another version.
     """
     spark = df.sparkSession
-    versions = _versions(spark, path)
-    nxt = (versions[-1] + 1) if versions else 1
+    taken = [int(n.split("=", 1)[1]) for n in subfolders(spark, path) if n.startswith("version=")]
+    nxt = max(taken, default=0) + 1
     return write_table(df, f"{path.rstrip('/')}/version={nxt}")
