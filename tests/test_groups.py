@@ -90,6 +90,12 @@ def test_apply_reset_appends_commits(spark, scratch):
     assert [(r.new_offset, r.records) for r in out.collect()] == [(102, 8)]
     written = spark.read.parquet(f"{scratch}/commits").collect()
     assert [(r.group_id, r.partition, r.committed_offset, r.metadata) for r in written] == [("g", 0, 102, "reset")]
+    delivered = groups.apply_reset(
+        spark, offsets.reset_by_shift(commits, log_df, -2), log_df, f"{scratch}/commits2", f"{scratch}/replayed"
+    )
+    assert [(r.new_offset, r.records) for r in delivered.collect()] == [(102, 8)]
+    replayed = spark.read.parquet(f"{scratch}/replayed")
+    assert sorted(r.offset for r in replayed.collect()) == list(range(102, 110))
 
 
 def test_moves_back_across_range_chunks(spark):

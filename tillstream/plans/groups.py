@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.operators import offsets
 from tillstream.session import broadcast_if_small, new_work_dir, read_table
+from tillstream.sinks import write_table
 
 COMMITS = "offset_commits"
 TOPIC_LOG = "topic_log"
@@ -80,20 +82,37 @@ FROM cur JOIN bounds USING (topic, "partition") WHERE cur.committed < bounds.lo
 """
 
 
-def apply_reset(spark: SparkSession, positions: DataFrame, records: DataFrame, commits_path: str) -> DataFrame:
+def apply_reset(
+    spark: SparkSession, positions: DataFrame, records: DataFrame, commits_path: str, delivery_path: str | None = None
+) -> DataFrame:
     """Record new group positions as commits (appended to the commit table at
     ``commits_path``) and replay the records from them; returns each position
-    with the number of records replayed."""
+    with the number of records replayed.
+
+    With ``delivery_path`` the replayed records (group, topic, partition,
+    offset, key, value, timestamp) are written there for the consumers, and
+    the counts are taken from that stored table.
+    """
     small = broadcast_if_small(positions)
     offsets.as_commits(small).write.mode("append").parquet(commits_path)
-    return offsets.replay_counts(small, records, measured=True)
+    if delivery_path is None:
+        return offsets.replay_counts(small, records, measured=True)
+    replayed = offsets.replay(small, records, measured=True).select(
+        *offsets.POSITION_KEY, "offset", "key", "value", "timestamp"
+    )
+    stored = write_table(replayed, delivery_path)
+    counts = stored.groupBy(*offsets.POSITION_KEY).agg(F.count(F.lit(1)).alias("records"))
+    return small.join(counts, offsets.POSITION_KEY, "left").select(
+        *offsets.POSITION_KEY, "new_offset", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")
+    )
 
 
 def group_reset_earliest(spark: SparkSession, folder: str) -> DataFrame:
     """Reset every group to the earliest offsets, commit that, and count the records it replays."""
     commits, records = _tables(spark, folder)
     work = new_work_dir(spark, "reset-earliest")
-    return apply_reset(spark, offsets.reset_to_earliest(commits, records), records, f"{work}/commits")
+    positions = offsets.reset_to_earliest(commits, records)
+    return apply_reset(spark, positions, records, f"{work}/commits", f"{work}/replayed")
 
 
 GROUP_RESET_EARLIEST_SQL = f"""
@@ -109,7 +128,8 @@ def group_reset_shift(spark: SparkSession, folder: str, shift: int = -2) -> Data
     """Move every group back by two offsets per partition, commit that, and count what it replays."""
     commits, records = _tables(spark, folder)
     work = new_work_dir(spark, "reset-shift")
-    return apply_reset(spark, offsets.reset_by_shift(commits, records, shift), records, f"{work}/commits")
+    positions = offsets.reset_by_shift(commits, records, shift)
+    return apply_reset(spark, positions, records, f"{work}/commits", f"{work}/replayed")
 
 
 GROUP_RESET_SHIFT_SQL = f"""
