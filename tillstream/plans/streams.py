@@ -25,6 +25,7 @@ from tillstream.schemas import ENVELOPE_SCHEMA, INVOICE_FIELDS, INVOICE_SCHEMA
 from tillstream.session import broadcast_if_small, new_work_dir, table_path
 from tillstream.sinks import (
     changelog_writer,
+    publish_to_archive,
     latest_from_changelog,
     read_changelog,
     read_snapshot,
@@ -131,6 +132,16 @@ def loyalty_notifications_job(
     )
 
 
+def publish_loyalty_job(
+    records: DataFrame, archive_dir: str, checkpoint: str, trigger: str | None = streaming.EVERY_MINUTE,
+    topic_name: str = "notifications",
+) -> StreamingQuery:
+    """Publish loyalty messages for new invoice records to the notifications topic
+    (here a topic archive; with Kafka, :func:`tillstream.sinks.publish_to_kafka`)."""
+    messages = log.loyalty_notifications(log.of_topic(records, log.INVOICE_TOPIC))
+    return publish_to_archive(messages, archive_dir, topic_name, checkpoint, trigger, "loyalty-publisher")
+
+
 def running_count_job(
     keys: DataFrame, key: str, name: str, changelog_dir: str, checkpoint: str,
     trigger: str | None = streaming.EVERY_MINUTE,
@@ -210,6 +221,7 @@ def loyalty_notifications_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "loyalty-stream")
     records = _archive_stream(spark, folder, "topic_log", [log.INVOICE_TOPIC])
     _run(loyalty_notifications_job(records, f"{work}/out", f"{work}/checkpoint", streaming.AVAILABLE_NOW))
+    _run(publish_loyalty_job(records, f"{work}/published", f"{work}/checkpoint-publish", streaming.AVAILABLE_NOW))
     return spark.read.schema(NOTIFICATION_OUT_SCHEMA).parquet(f"{work}/out")
 
 
