@@ -43,3 +43,12 @@ def test_versioned_table_reads_latest_complete_version(spark, scratch):
     assert [r.x for r in sinks.read_current_version(spark, path).collect()] == [2]
     sinks.write_next_version(spark.createDataFrame([(4,)], "x int"), path)
     assert [r.x for r in sinks.read_current_version(spark, path).collect()] == [4]
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch):
+    from tillstream.__main__ import main
+
+    out = os.path.join(scratch, "counts")
+    main(["feed.invoice_store_count", sf0001, out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["StoreID", "count"] and written.count() > 0
