@@ -52,3 +52,18 @@ def test_command_line_runs_a_job(spark, sf0001, scratch):
     main(["feed.invoice_store_count", sf0001, out])
     written = spark.read.parquet(out)
     assert written.columns == ["StoreID", "count"] and written.count() > 0
+
+
+def test_batch_writer_never_rewrites_and_skips_replays(spark, scratch):
+    path = os.path.join(scratch, "changes")
+    write = sinks.changelog_writer(path)
+    first = spark.createDataFrame([("a", 1)], "k string, n bigint")
+    os.makedirs(os.path.join(path, "batch_id=0", "attempt=left-by-a-failed-run"))
+    write(first, 0)
+    write(spark.createDataFrame([("a", 99)], "k string, n bigint"), 0)
+    write(spark.createDataFrame([("a", 2), ("b", 1)], "k string, n bigint"), 1)
+    assert len(os.listdir(os.path.join(path, "batch_id=0"))) == 2
+    log = sinks.read_changelog(spark, path, first.schema)
+    assert sorted((r.k, r.n, r.batch_id) for r in log.collect()) == [("a", 1, 0), ("a", 2, 1), ("b", 1, 1)]
+    assert sorted(tuple(r) for r in sinks.latest_from_changelog(log, ["k"]).collect()) == [("a", 2), ("b", 1)]
+    assert sorted(tuple(r) for r in sinks.read_snapshot(spark, path, first.schema).collect()) == [("a", 2), ("b", 1)]

@@ -6,6 +6,8 @@ job definition serves both.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,19 +88,25 @@ def publish_to_archive(
     return None
 
 
+def _complete_attempts(spark, folder: str) -> list[str]:
+    """Complete ``attempt=...`` folders inside one batch folder, in name order."""
+    names = sorted(n for n in subfolders(spark, folder) if n.startswith("attempt="))
+    return [n for n in names if is_complete(spark, f"{folder}/{n}")]
+
+
 def _batch_writer(path: str):
-    """Per-batch function writing each micro-batch to its own ``batch_id=N`` folder.
+    """Per-batch function writing each micro-batch under ``batch_id=N``.
 
-    A batch whose folder is already complete (a replay after a restart) is
-    skipped: its rows are determined by the batch id, so nothing is written
-    twice.  Only an incomplete folder of the same batch, left by a failed
-    attempt of this writer, is replaced.
+    Every attempt writes a fresh ``attempt=<id>`` folder, so nothing is ever
+    overwritten or deleted.  A batch that already has a complete attempt (a
+    replay after a restart) is skipped: its rows are determined by the batch
+    id.  Readers use one complete attempt per batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path.rstrip('/')}/batch_id={batch_id}"
-        if not is_complete(batch.sparkSession, folder):
-            batch.write.mode("overwrite").parquet(folder)
+        if not _complete_attempts(batch.sparkSession, folder):
+            batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
     return write
 
@@ -116,8 +124,8 @@ def snapshot_writer(path: str):
 def changelog_writer(path: str):
     """Per-batch function recording the batch's updated rows under its batch id.
 
-    Used with update output mode; :func:`latest_from_changelog` folds the
-    changelog into the current table.
+    Used with update output mode; :func:`read_changelog` and
+    :func:`latest_from_changelog` fold the changelog into the current table.
     """
     return _batch_writer(path)
 
@@ -128,27 +136,37 @@ def _numbered(spark, path: str, prefix: str) -> list[int]:
     return sorted(i for i in nums if is_complete(spark, f"{path.rstrip('/')}/{prefix}={i}"))
 
 
-def _batch_ids(spark, path: str) -> list[int]:
-    return _numbered(spark, path, "batch_id")
+def _batch_folders(spark, path: str) -> list[tuple[int, str]]:
+    """(batch id, chosen complete attempt folder) of every batch with one, ascending."""
+    out = []
+    for name in subfolders(spark, path):
+        if not name.startswith("batch_id="):
+            continue
+        folder = f"{path.rstrip('/')}/{name}"
+        attempts = _complete_attempts(spark, folder)
+        if attempts:
+            out.append((int(name.split("=", 1)[1]), f"{folder}/{attempts[0]}"))
+    return sorted(out)
 
 
 def read_snapshot(spark, path: str, schema) -> DataFrame:
     """The latest complete snapshot written by :func:`snapshot_writer` (empty if none)."""
-    ids = _batch_ids(spark, path)
-    if not ids:
+    batches = _batch_folders(spark, path)
+    if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/batch_id={ids[-1]}")
+    return spark.read.schema(schema).parquet(batches[-1][1])
 
 
 def read_changelog(spark, path: str, schema) -> DataFrame:
     """The complete batches of a changelog written by :func:`changelog_writer`,
-    with their ``batch_id`` (empty if there are none)."""
-    ids = _batch_ids(spark, path)
+    one attempt each, with their ``batch_id`` (empty if there are none)."""
+    batches = _batch_folders(spark, path)
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not ids:
+    if not batches:
         return spark.createDataFrame([], full)
-    folders = [f"{path.rstrip('/')}/batch_id={i}" for i in ids]
-    return spark.read.schema(full).option("basePath", path).parquet(*folders)
+    with_attempt = T.StructType(full.fields + [T.StructField("attempt", T.StringType())])
+    folders = [folder for _, folder in batches]
+    return spark.read.schema(with_attempt).option("basePath", path).parquet(*folders).drop("attempt")
 
 
 def latest_from_changelog(changelog: DataFrame, keys: list[str]) -> DataFrame:
