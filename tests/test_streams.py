@@ -16,7 +16,7 @@ from tillstream.plans import streams, topic
 from tillstream.schemas import INVOICE_FIELDS
 from tillstream.session import read_table
 from tillstream.sinks import publish_to_archive, read_snapshot
-from tillstream.sources import stream_lines, stream_log_archive
+from tillstream.sources import stream_json_files, stream_lines, stream_log_archive
 
 
 def invoice_doc(n, items):
@@ -138,3 +138,10 @@ def test_streamed_records_publish_to_an_archive_by_topic(spark, sf001, scratch):
     published = spark.read.parquet(f"{scratch}/published")
     assert published.select("topic").distinct().collect()[0].topic == "notifications"
     assert published.count() == log.of_topic(read_table(spark, sf001, "topic_log"), log.INVOICE_TOPIC).count()
+
+
+def test_json_stream_infers_a_schema_when_none_is_given(spark, scratch):
+    drop = f"{scratch}/drop"
+    land_file(drop, "a/x.json", [invoice_doc(1, [ITEM])])
+    stream = stream_json_files(spark, drop, sampling_ratio=0.5)
+    assert stream.isStreaming and "InvoiceLineItems" in stream.columns

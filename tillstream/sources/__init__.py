@@ -57,16 +57,21 @@ def stream_json_files(
     schema: T.StructType | None = None,
     max_files_per_trigger: int | None = None,
     recursive: bool = True,
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Stream JSON-lines files as they land in ``path`` (and, by default, its subfolders).
 
     Each file is taken exactly once: the source records the files it has
     processed in the query's checkpoint.  Without a schema, one is inferred
     from the files already present, by a batch read, before the stream
-    starts.
+    starts; ``sampling_ratio`` below 1 infers it from a share of the rows,
+    which keeps inference cheap over a large landing folder.
     """
     if schema is None:
-        schema = spark.read.option("recursiveFileLookup", str(recursive).lower()).json(path).schema
+        base = spark.read.option("recursiveFileLookup", str(recursive).lower())
+        schema = base.option("samplingRatio", str(sampling_ratio)).json(path).schema
+        if not schema.fields and sampling_ratio < 1.0:
+            schema = base.option("samplingRatio", "1.0").json(path).schema
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", str(recursive).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
