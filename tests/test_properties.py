@@ -50,3 +50,37 @@ def test_token_counts_sum_to_token_total(spark, values):
     counts = {r.word: r["count"] for r in wd.token_counts(df).collect()}
     assert sum(counts.values()) == sum(len(v.split(" ")) for v in values)
     assert counts == {w: sum(v.split(" ").count(w) for v in values) for w in counts}
+
+
+keyed_text = st.text(alphabet=st.sampled_from(list("ab:: \r\tQé")), max_size=12)
+
+
+@SETTINGS
+@given(st.lists(keyed_text, min_size=1, max_size=25))
+def test_keyed_lines_round_trip(spark, values):
+    from tillstream.operators.lines import keyed_messages
+
+    df = spark.createDataFrame(list(enumerate(values)), "line_id long, line string")
+    for r in keyed_messages(df).collect():
+        if ":" in r.line:
+            assert r.key is not None and r.key + ":" + r.value == r.line and ":" not in r.key
+        else:
+            assert r.key is None and r.value == r.line
+
+
+pair_text = st.text(alphabet=st.sampled_from(list("ab -09 ")), max_size=10)
+
+
+@SETTINGS
+@given(st.lists(pair_text, min_size=1, max_size=25))
+def test_pairs_and_rejects_partition_every_line(spark, values):
+    from tillstream.operators.lines import pair_rejects, parse_pairs
+
+    df = spark.createDataFrame(list(enumerate(values)), "line_id long, value string")
+    ok = {r.line_id: (r.name, r.number) for r in parse_pairs(df).collect()}
+    bad = {r.line_id for r in pair_rejects(df).collect()}
+    assert set(ok) | bad == set(range(len(values))) and not set(ok) & bad
+    for i, v in enumerate(values):
+        tokens = v.split(" ")
+        if i in ok:
+            assert ok[i] == (tokens[0], int(tokens[1]))

@@ -145,3 +145,9 @@ def test_json_stream_infers_a_schema_when_none_is_given(spark, scratch):
     land_file(drop, "a/x.json", [invoice_doc(1, [ITEM])])
     stream = stream_json_files(spark, drop, sampling_ratio=0.5)
     assert stream.isStreaming and "InvoiceLineItems" in stream.columns
+
+
+def test_latest_subscription_job_over_a_finished_archive_reads_nothing(spark, sf001):
+    out = streams.topic_latest_subscribe(spark, sf001)
+    assert out.count() == 0
+    assert out.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
