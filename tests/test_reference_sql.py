@@ -40,6 +40,8 @@ CASES = [
     (lines.line_token_split, lines.LINE_TOKEN_SPLIT_SQL),
     (lines.keyed_console_produce, lines.KEYED_CONSOLE_PRODUCE_SQL),
     (lines.keyed_line_rejects, lines.KEYED_LINE_REJECTS_SQL),
+    (lines.pair_lines, lines.PAIR_LINES_SQL),
+    (lines.pair_line_rejects, lines.PAIR_LINE_REJECTS_SQL),
 ]
 
 

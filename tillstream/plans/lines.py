@@ -59,6 +59,25 @@ def pair_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ln.parse_pairs(read_table(spark, folder, PAIR_LINES)).select("line_id", "name", "number", "text")
 
 
+_PAIR_PARTS_SQL = """
+SELECT line_id, value, string_split(value, ' ')[1] AS name, string_split(value, ' ')[2] AS second
+FROM pair_lines
+"""
+
+PAIR_LINES_SQL = f"""
+SELECT line_id, name, TRY_CAST(second AS BIGINT) AS number,
+       '(' || chr(39) || name || chr(39) || ', ' || CAST(TRY_CAST(second AS BIGINT) AS VARCHAR) || ')' AS text
+FROM ({_PAIR_PARTS_SQL})
+WHERE regexp_full_match(second, '-?[0-9]+') AND TRY_CAST(second AS BIGINT) IS NOT NULL
+"""
+
+PAIR_LINE_REJECTS_SQL = f"""
+SELECT line_id, CASE WHEN second IS NULL THEN 'missing_number' ELSE 'bad_number' END AS reason, value
+FROM ({_PAIR_PARTS_SQL})
+WHERE second IS NULL OR NOT regexp_full_match(second, '-?[0-9]+') OR TRY_CAST(second AS BIGINT) IS NULL
+"""
+
+
 def export_pairs(pairs: DataFrame, path: str, num_files: int | None = 1) -> None:
     """Save the pairs' tuple text as text lines; fails if ``path`` exists."""
     write_text(pairs.select("text"), path, num_files)
