@@ -25,6 +25,8 @@ CASES = [
     (topic.topic_retry_duplicates, topic.TOPIC_RETRY_DUPLICATES_SQL),
     (topic.topic_partition_bounds, topic.TOPIC_PARTITION_BOUNDS_SQL),
     (topic.topic_record_count, topic.TOPIC_RECORD_COUNT_SQL),
+    (topic.teller_branch_count, topic.TELLER_BRANCH_COUNT_SQL),
+    (topic.keyed_console_consume, topic.KEYED_CONSOLE_CONSUME_SQL),
     (groups.consumer_group_describe, groups.CONSUMER_GROUP_DESCRIBE_SQL),
     (groups.group_reset_earliest, groups.GROUP_RESET_EARLIEST_SQL),
     (groups.group_reset_shift, groups.GROUP_RESET_SHIFT_SQL),

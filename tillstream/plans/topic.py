@@ -78,6 +78,17 @@ def teller_branch_count(spark: SparkSession, folder: str) -> DataFrame:
     return count_rows_by(keys, ["branch"], "records")
 
 
+TELLER_BRANCH_COUNT_SQL = """
+SELECT decode("key") AS branch, count(*) AS records FROM topic_log WHERE topic = 'teller-events' GROUP BY 1
+"""
+
+
+KEYED_CONSOLE_CONSUME_SQL = """
+SELECT "partition", "offset", coalesce(decode("key"), 'null') || ':' || coalesce(decode("value"), 'null') AS line
+FROM topic_log WHERE topic = 'teller-events'
+"""
+
+
 def publish_keyed(spark: SparkSession, messages: DataFrame, label: str, topic_name: str) -> DataFrame:
     """Store a job's keyed messages as its output table, publish them to ``topic_name``
     (as records in a topic archive), and return the stored table."""
