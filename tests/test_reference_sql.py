@@ -9,6 +9,7 @@ from tillstream.plans import feed, groups, lines, streams, survey, topic
 
 CASES = [
     (feed.invoice_current_upsert, feed.INVOICE_CURRENT_SQL),
+    (feed.line_item_upsert, feed.CURRENT_LINE_ITEMS_SQL),
     (feed.invoice_total_check, feed.INVOICE_TOTAL_CHECK_SQL),
     (feed.late_invoice_arrivals, feed.LATE_INVOICE_ARRIVALS_SQL),
     (feed.landing_file_audit, feed.LANDING_FILE_AUDIT_SQL),

@@ -251,6 +251,16 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
+CURRENT_LINE_ITEMS_SQL = f"""
+SELECT InvoiceNumber, line_no::INTEGER AS line_no, StoreID, CreatedTime, item.ItemCode AS ItemCode,
+       item.ItemDescription AS ItemDescription, item.ItemPrice AS ItemPrice, item.ItemQty AS ItemQty,
+       item.TotalValue AS TotalValue
+FROM (SELECT InvoiceNumber, StoreID, CreatedTime, unnest(InvoiceLineItems) AS item,
+             unnest(generate_series(1, len(InvoiceLineItems))) AS line_no
+      FROM ({INVOICE_CURRENT_SQL}) WHERE len(InvoiceLineItems) > 0)
+"""
+
+
 def line_item_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Flat line items of the current version of each invoice, merged into a keyed line table."""
     work = new_work_dir(spark, "current-line-items")
