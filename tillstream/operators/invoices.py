@@ -62,13 +62,16 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
 
     A single ``max_by`` aggregate: each task keeps one candidate row per key
     before the shuffle, so a key holding a large share of the rows costs one
-    row per task, not a task full of rows.  Rows still tied on ``order`` are
-    ranked by a 64-bit hash of their content, so the same input always keeps
-    the same row, however it is split into batches or tasks.
+    row per task, not a task full of rows.  Among rows still tied on
+    ``order``, the copy with more non-null columns wins (a repeat that lost a
+    field is the worse copy), then a 64-bit hash of the content decides, so
+    the same input always keeps the same row, however it is split into
+    batches or tasks.
     """
     rest = [c for c in df.columns if c not in keys]
     row = F.struct(*rest)
-    best = F.max_by(row, F.struct(*[F.col(c) for c in order], F.xxhash64(*rest))).alias("_best")
+    filled = sum((F.col(c).isNotNull().cast("int") for c in rest), F.lit(0))
+    best = F.max_by(row, F.struct(*[F.col(c) for c in order], filled, F.xxhash64(*rest))).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col("_best").getField(c).alias(c) for c in rest])
 
 
