@@ -82,7 +82,7 @@ def text_statistics(docs: DataFrame, carry: Sequence[str] | None = None) -> Data
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
     )
-    return rows.select("*", F.col("counts.n_words").cast("long"), F.col("counts.n_repeat_words").cast("long")).drop("counts")
+    return rows.select("*", *(F.col(f"counts.{n}").cast("long").alias(n) for n in ("n_words", "n_repeat_words"))).drop("counts")
 
 
 def _sum(columns: list[Column]) -> Column:
