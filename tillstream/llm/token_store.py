@@ -34,7 +34,7 @@ BLOCK_ARROW = pa.schema(
         ("doc_ids", pa.list_(pa.int64())), ("width", pa.int32()), ("ends_low", pa.binary()), ("ends_high", pa.binary()),
         ("ends_marks", pa.binary()), ("ids", pa.binary()),
     ]
-)
+)
 DOC_SCHEMA = "part int, block int, doc_id long, start_in_block long, n_tokens long, ids binary"
 DOC_ARROW = pa.schema(
     [("part", pa.int32()), ("block", pa.int32()), ("doc_id", pa.int64()), ("start_in_block", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())]
@@ -55,7 +55,7 @@ def _blocks(tokenizer: str, end_id: int) -> Callable:
                 "part": part, "block": block, "n_ids": held, "id_bytes": width, "doc_ids": keys, "width": ends.width,
                 "ends_low": ends.low, "ends_high": ends.high, "ends_marks": ends.marks,
                 "ids": np.concatenate(ids).astype(f"<u{width}").tobytes(),
-            }
+            }
             return pa.RecordBatch.from_pylist([row], schema=BLOCK_ARROW)
 
         for batch in batches:

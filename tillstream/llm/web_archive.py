@@ -37,7 +37,7 @@ ENTRY_ARROW = pa.schema(
         ("record_type", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
         ("refers_to", pa.int64()), ("archive", pa.string()), ("record_offset", pa.int64()),
     ]
-)
+)
 
 
 def url_key(url: str) -> str:
@@ -144,7 +144,7 @@ def parse_archive(data: memoryview | bytes, name: str) -> Iterator[tuple]:
         yield (
             url_key(url), head["WARC-Date"], int(page) if page else None, None if url == NO_URL else url, kind, digest,
             int(head["WARC-Payload-Length"]), int(first) if first else None, name, at,
-        )
+        )
         at = end + 4 + length + len(RECORD_END)
 
 
