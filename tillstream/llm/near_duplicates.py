@@ -6,9 +6,11 @@ low bits of each minimum are kept, packed, and counting equal ones estimates a
 candidate pair's similarity, corrected for chance matches.  Pairs that may reach
 the threshold are confirmed on the full sets.
 
-No band bucket is expanded into all its pairs.  Its first and last members are
-compared with all others; after components are formed from these links, only
-members that are still in different components meet.
+No band bucket is expanded into all its pairs.  Two of its members are compared
+with all others: the first, and the one that shares most bands with other texts,
+which in a family of copies is the text nearest to the original.  After
+components are formed from these links, only members that are still in different
+components meet.
 """
 
 from __future__ import annotations
@@ -132,9 +134,9 @@ def _may_link(a: str, b: str) -> Column:
     return (equal >= LEAST_EQUAL) & (100 * small >= PERCENT * large)
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, codes: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the candidate ``pairs`` (``a``, ``b``) that link, confirmed on the full sets."""
-    codes = sets.select("row", "n_shingles", "planes")
+    codes = codes.select("row", "n_shingles", "planes")
     near = pairs.join(codes.alias("x"), F.col("a") == F.col("x.row")).join(codes.alias("y"), F.col("b") == F.col("y.row"))
     near = saved(near.where(_may_link("x", "y")).select("a", "b"), "candidate-pairs")
     involved = near.select(F.explode(F.array("a", "b")).alias("row")).distinct()
@@ -164,25 +166,29 @@ def near_duplicates(docs: DataFrame, *, carry: Sequence[str] | None = None) -> D
     same = ["set_hash", "set_sum", "n_shingles"]
     texts = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("row").alias("first"))
     members = saved(rows.select("row", *same).join(texts, same).select("row", "first"), "equal-sets")
-    distinct = rows.join(members.where("row = first").select("row"), "row", "left_semi")
-    sets = saved(distinct.select("row", "n_shingles", "members", "planes", "bands"), "distinct-sets")
-
-    bands = sets.select("row", F.explode("bands").alias("band"))
-    ends = bands.groupBy("band").agg(F.min("row").alias("low"), F.max("row").alias("high"), F.count("*").alias("n")).where("low < high")
-    ends = saved(ends, "band-ends")
-    shared = saved(bands.join(ends, "band"), "shared-bands")
-    low, high = shared.where("row > low").select(*_pair(F.col("low"), F.col("row"))), shared.where("row < high").select(*_pair(F.col("row"), F.col("high")))
-    links = saved(_links(low.union(high).distinct(), sets), "links")
+    codes = rows.select("row", "n_shingles", "planes", "bands").join(members.where("row = first").select("row"), "row", "left_semi")
+    codes = saved(codes, "codes")
+
+    bands = codes.select("row", F.explode("bands").alias("band"))
+    sizes = bands.groupBy("band").agg(F.min("row").alias("low"), F.count("*").alias("n")).where("n > 1")
+    shared = saved(bands.join(sizes, "band"), "shared-bands")
+    common = shared.groupBy("row").agg(F.sum("n").alias("common"))
+    central = shared.join(common, "row").groupBy("band").agg(F.max(F.struct("common", "row")).alias("most"))
+    shared = saved(shared.join(central.select("band", F.col("most.row").alias("centre")), "band"), "shared-bands")
+    pairs = [shared.where(F.col(one) != F.col("row")).select(*_pair(F.col(one), F.col("row"))) for one in ("low", "centre")]
+    links = saved(_links(pairs[0].union(pairs[1]).distinct(), codes, rows), "links")
     found = connected_components(links)
 
     # Buckets of up to three members are done; of the others, members in different components may still link.
     own = shared.where("n > 3").join(found.withColumnRenamed("node", "row"), "row", "left")
-    own = own.select("band", "row", "low", "high", F.coalesce("component", "row").alias("component"))
+    own = own.select("band", "row", "low", "centre", F.coalesce("component", "row").alias("component"))
     mixed = own.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    rest = own.where("row > low AND row < high").join(mixed, "band", "left_semi").select("band", "row", "component")
-    rest = saved(rest.join(sets.select("row", "n_shingles", "planes"), "row"), "open-bands")
-    open_pairs = rest.alias("x").join(rest.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & _may_link("x", "y"))
-    more = saved(_links(open_pairs.select(*_pair(F.col("x.row"), F.col("y.row"))).distinct(), sets), "links")
+    rest = own.where("row <> low AND row <> centre").join(mixed, "band", "left_semi").select("band", "row", "component")
+    rest = saved(rest.join(codes, "row"), "open-bands")
+    meet = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
+    here = F.col("x.band") == F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0))  # a pair counts in one of its bands
+    open_pairs = rest.alias("x").join(rest.alias("y"), meet & _may_link("x", "y") & here)
+    more = saved(_links(open_pairs.select(*_pair(F.col("x.row"), F.col("y.row"))).distinct(), codes, rows), "links")
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
