@@ -16,7 +16,7 @@ UNIT = re.compile(r" ?\S+|\s+(?!\S)|\s")
 UNSAFE = re.compile("[\x00\x1c-\x1f]")
 # Punctuation that may follow a word and always begins a token of its own.
 PUNCTUATION = ",.;:!?*%$&#|"
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 22
 WORDS_PER_CALL = 64
 
 
@@ -35,7 +35,7 @@ class TextEncoder:
     stands without that space, and after a line break it opens a line.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
