@@ -71,17 +71,24 @@ def fill_windows(lengths: np.ndarray, window: int, shortest: int, last: bool) ->
     def add(doc, start, length, sequence, offset) -> None:
         rows.append(np.stack([doc, start, length, sequence, offset], 1))
 
-    whole = lengths // window
-    n = int(whole.sum())
-    doc = np.repeat(np.arange(len(lengths)), whole)
-    nth = np.arange(n) - np.repeat(np.cumsum(whole) - whole, whole)
-    add(doc, nth * window, np.full(n, window), np.arange(n), np.zeros(n, np.int64))
-    sizes.append(np.full(n, window))
-    made = n
-    some = lengths % window > 0
-    pool = _longest_first((np.flatnonzero(some), (whole * window)[some], (lengths % window)[some]))
+    def cut_whole(pieces: Pieces, size: int) -> Pieces:
+        """Windows filled by a single piece, and what remains of the pieces."""
+        nonlocal made
+        doc, start, length = pieces
+        whole = length // size
+        n = int(whole.sum())
+        piece = np.repeat(np.arange(len(length)), whole)
+        nth = np.arange(n) - np.repeat(np.cumsum(whole) - whole, whole)
+        add(doc[piece], start[piece] + nth * size, np.full(n, size), made + np.arange(n), np.zeros(n, np.int64))
+        sizes.append(np.full(n, size))
+        made += n
+        left = length % size > 0
+        return _longest_first((doc[left], (start + whole * size)[left], (length % size)[left]))
+
+    pool = np.arange(len(lengths)), np.zeros(len(lengths), np.int64), lengths
     size = window
     while size >= shortest:
+        pool = cut_whole(pool, size)
         own = len(pool[2]) if size == shortest else int((pool[2] > size // 2).sum())
         n = min(own, int(pool[2].sum()) // size)
         if n:
