@@ -84,9 +84,9 @@ def test_merging_in_runs_equals_one_run_and_reruns_change_nothing(spark, sf001):
 def test_line_item_merge_replaces_and_deletes_lines(spark):
     first = landed(spark, [(invoice("1", [ITEM, ITEM, ITEM]), "f1", T0), (invoice("2", [ITEM]), "f1", T0)])
     current = inv.merge_invoices(None, first)
-    lines = inv.merge_line_items(None, None, current)
+    lines = inv.merge_line_items(None, first, current)
     correction = landed(spark, [(invoice("1", [("B2", "x", 1.0, 1, 1.0)]), "f2", T0 + dt.timedelta(hours=1))])
-    lines2 = inv.merge_line_items(lines, current, inv.merge_invoices(current, correction))
+    lines2 = inv.merge_line_items(lines, correction, inv.merge_invoices(current, correction))
     got = sorted((r.InvoiceNumber, r.line_no, r.ItemCode) for r in lines2.collect())
     assert got == [("1", 1, "B2"), ("2", 1, "A1")]
     expected = rows_of(inv.current_line_items(inv.merge_invoices(current, correction)))

@@ -5,8 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
-from tillstream.operators import log
-from tillstream.plans import feed, groups, lines, topic
+from tillstream.operators import log, offsets
+from tillstream.plans import feed, lines, topic
 from tillstream.session import read_table
 
 
@@ -59,7 +59,7 @@ def test_payloads_are_parsed_once(spark, sf001):
 
 
 def test_replay_broadcasts_positions_and_leaves_the_log_in_place(spark, sf001):
-    tree = tree_of(plan_of(groups.group_resume_consume(spark, sf001)))
+    tree = tree_of(plan_of(offsets.resume_consume(read_table(spark, sf001, "offset_commits"), read_table(spark, sf001, "topic_log"))[0]))
     assert any("BroadcastHashJoin" in line for line in tree)
     assert all("BroadcastExchange" in line for line in tree if "Exchange" in line)
 

@@ -21,7 +21,7 @@ def parse_json(text, schema: T.StructType, corrupt_column: str | None = None) ->
     null.  With ``corrupt_column`` (which must be a string field of
     ``schema``) a failing record's text is kept in that field.
     """
-    options = {"mode": "PERMISSIVE"}
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
     if corrupt_column:
         options["columnNameOfCorruptRecord"] = corrupt_column
     return F.from_json(_col(text), schema, options)

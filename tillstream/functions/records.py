@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import split_tokens
 
 # A whole number as it may appear in a pair line: optional minus sign, decimal digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -70,8 +70,17 @@ def strip_space(c) -> Column:
 
 
 def word_runs(c) -> Column:
-    """Array of maximal runs of letters, marks and digits; no empty entries."""
-    return F.filter(F.split(_col(c), WORD_SEPARATOR, -1), lambda w: w != F.lit(""))
+    """Array of maximal runs of letters, marks and digits of the normalised text; no empty entries.
+
+    A mark that follows a sign may belong to it (an equals sign and a stroke are
+    one "not equal" sign), so such texts are normalised before they are cut.
+    """
+    c = _col(c)
+    text = F.coalesce(_fold_series(F.when(c.rlike(_MARKED_SIGN), c)), c)
+    return F.filter(F.split(text, WORD_SEPARATOR, -1), lambda w: w != F.lit(""))
+
+
+_MARKED_SIGN = r"[^\p{L}\p{M}\p{Nd}]\p{M}"
 
 
 def _make_folder():

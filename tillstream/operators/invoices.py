@@ -102,18 +102,16 @@ def current_line_items(current: DataFrame) -> DataFrame:
     return line_positions(current, LINE_ITEM_TABLE_KEEP)
 
 
-def merge_line_items(lines: DataFrame | None, before: DataFrame | None, merged: DataFrame) -> DataFrame:
-    """The line-item table after the current-invoice table went from ``before`` to ``merged``.
+def merge_line_items(lines: DataFrame | None, updates: DataFrame, merged: DataFrame) -> DataFrame:
+    """The line-item table after ``updates`` went into the current-invoice table, now ``merged``.
 
-    Invoices whose current version changed have all their lines replaced
-    (new positions inserted, vanished ones deleted); lines of other invoices
-    are kept as they are.  Without a previous line table, all lines are
-    derived from ``merged``.
+    Invoices that the updates name have all their lines replaced (new positions
+    inserted, vanished ones deleted); lines of other invoices are kept as they
+    are.  Without a previous line table, all lines are derived from ``merged``.
     """
-    if lines is None or before is None:
+    if lines is None:
         return current_line_items(merged)
-    version = ["InvoiceNumber", "landed_at", "landing_file"]
-    changed = merged.select(*version).exceptAll(before.select(*version)).select("InvoiceNumber")
+    changed = updates.where("InvoiceNumber IS NOT NULL").select("InvoiceNumber").distinct()
     kept = lines.join(changed, "InvoiceNumber", "left_anti")
     fresh = current_line_items(merged.join(changed, "InvoiceNumber", "left_semi"))
     return kept.unionByName(fresh)

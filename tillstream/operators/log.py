@@ -74,15 +74,32 @@ def retry_duplicates(records: DataFrame) -> DataFrame:
     return groups.where(F.col("copies") >= 2)
 
 
+def one_json_object(text) -> Column:
+    """True when the text (white space around it ignored) is exactly one JSON object.
+
+    Spark's JSON reader stops after the first complete value and takes single
+    quotes.  So the text must hold as the only element of an array, and as the
+    value of a field by strict rules; what follows a complete object breaks one
+    of the two.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _corrupt_record string", strict)
+    whole = field.getField("_corrupt_record").isNull() & field.getField("v").isNotNull()
+    return F.coalesce(text.rlike(r"^\s*\{") & (elements == 1) & whole, F.lit(False))
+
+
 def with_invoice(records: DataFrame, schema: T.StructType = INVOICE_SCHEMA) -> DataFrame:
     """Add ``invoice``: the value parsed as an invoice against ``schema``.
 
-    Parsing is permissive: a malformed or empty value gives null fields, a
-    field of the wrong kind is null while the others survive.  Pass a
-    narrower schema when only a few fields are needed; Spark then skips the
-    rest of each document.
+    A value that is not one whole JSON object gives a null invoice, also if its
+    first fields could be read; a field of the wrong kind is null while the
+    others survive.  Pass a narrower schema when only a few fields are needed;
+    Spark then skips the rest of each document.
     """
-    return with_computed_once(records, invoice=parse_payload("value", schema))
+    whole = one_json_object(utf8_text("value"))
+    return with_computed_once(records, invoice=F.when(whole, parse_payload("value", schema)))
 
 
 def loyalty_value(invoice: Column, rate: float = LOYALTY_RATE) -> Column:
@@ -137,19 +154,6 @@ def loyalty_balance(records: DataFrame, rate: float = LOYALTY_RATE) -> DataFrame
 REJECT_REASONS = ["null_value", "bad_utf8", "malformed_json", "bad_type", "no_invoice_number"]
 
 
-def one_json_object(text) -> Column:
-    """True when the text (white space around it ignored) is exactly one JSON object.
-
-    Spark's JSON reader stops after the first complete value, so text after
-    it would go unnoticed.  Wrapped in brackets, the text must be a valid
-    array of exactly one element; ``json_array_length`` checks that without
-    building any values.
-    """
-    text = F.col(text) if isinstance(text, str) else text
-    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(text.rlike(r"^\s*\{") & (elements == 1), F.lit(False))
-
-
 def validate_invoice_records(records: DataFrame, schema: T.StructType = INVOICE_SCHEMA) -> DataFrame:
     """Add ``reason`` (null when the record is clean) and ``invoice`` (the parsed value).
 
@@ -173,7 +177,7 @@ def validate_invoice_records(records: DataFrame, schema: T.StructType = INVOICE_
         .when(number.isNull() | (number == F.lit("")), F.lit("no_invoice_number"))
     )
     invoice = F.col("_typed").dropFields("_corrupt_record")
-    return out.withColumns({"reason": reason, "invoice": invoice, "payload": F.col("_text")}).drop(
+    return out.withColumns({"reason": reason, "invoice": invoice, "payload": F.when(reason.isNotNull(), F.col("_text"))}).drop(
         "_text", "_typed", "_object"
     )
 

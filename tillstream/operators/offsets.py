@@ -177,6 +177,7 @@ def resume_consume(commits: DataFrame, records: DataFrame) -> tuple[DataFrame, D
     """``(delivered, new_commits)``: records each group reads when it resumes, and the
     positions it commits after reading (the log end of each partition it consumed)."""
     pos = broadcast_if_small(resume_positions(commits, records))
-    delivered = replay(pos, records, "start", measured=True).select(*POSITION_KEY, "offset", utf8_text("value").alias("value"))
+    read = replay(pos, records, "start", measured=True).where(F.col("offset") < F.col("hi"))
+    delivered = read.select(*POSITION_KEY, "offset", utf8_text("value").alias("value"))
     new_commits = as_commits(pos.select(*POSITION_KEY, "hi"), "hi", "")
     return delivered, new_commits

@@ -11,10 +11,14 @@ from tillstream.functions.text import strip_space
 MAX_PLAUSIBLE_AGE = 120
 
 
+# A decimal number; casts alone also take texts such as 30d, 0x1p3 or -Infinity.
+NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def age_number(c) -> Column:
     """Age read as a number with surrounding spaces ignored; null when it is not one."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.trim(c).try_cast("double")
+    text = strip_space(c)
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def under_age(survey: DataFrame, bound: float = 40, column: str = "Age") -> DataFrame:
@@ -24,14 +28,13 @@ def under_age(survey: DataFrame, bound: float = 40, column: str = "Age") -> Data
 
 def count_by_country(survey: DataFrame, max_age: float = 40) -> DataFrame:
     """Respondents younger than ``max_age`` per country, country exactly as written."""
-    kept = under_age(survey, max_age).select("Age", "Gender", "Country", "state")
-    return kept.groupBy("Country").agg(F.count(F.lit(1)).alias("count"))
+    return under_age(survey, max_age).groupBy("Country").agg(F.count("*").alias("count"))
 
 
 def valid_age(c) -> Column:
     """Age is one to three decimal digits (after removing surrounding white space), at most 120."""
     t = strip_space(F.col(c) if isinstance(c, str) else c)
-    return F.coalesce(t.rlike(r"^[0-9]{1,3}$") & (t.try_cast("int") <= MAX_PLAUSIBLE_AGE), F.lit(False))
+    return F.coalesce(t.rlike(r"^[0-9]{1,3}\z") & (t.try_cast("int") <= MAX_PLAUSIBLE_AGE), F.lit(False))
 
 
 def bad_age_rows(survey: DataFrame, column: str = "Age") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,9 +50,11 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "count")
 
 
-# Relative error of the frequent-items sketch is about 3.5 / (tracked items),
-# so this many tracked items keeps it near 1e-4 of the word total.
-FREQUENT_ITEMS_TRACKED = 32768
+# The frequent-items sketch errs by about 3.5 / (tracked items) of the word total.
+# So many tracked items, times the number of words that can reach the reported
+# share, keep the error near a seventh of that share.
+TRACKED_PER_WORD = 25
+MOST_TRACKED = 1_000_000
 # Word-hash buckets sketched separately (and merged in parallel).
 FREQUENT_ITEMS_BUCKETS = 16
 
@@ -59,8 +63,6 @@ def frequent_words(
     lines: DataFrame,
     column: str = "value",
     report_share: float = 0.00075,
-    max_words: int = 2000,
-    tracked: int = FREQUENT_ITEMS_TRACKED,
     buckets: int = FREQUENT_ITEMS_BUCKETS,
 ) -> DataFrame:
     """Estimated frequent folded words and their counts, in bounded memory.
@@ -68,15 +70,18 @@ def frequent_words(
     Words are spread over ``buckets`` by a hash of the word, and each bucket
     gets a mergeable frequent-items sketch (``approx_top_k``) of fixed size:
     every task keeps one sketch per bucket, and the buckets' sketches are
-    merged in parallel, each over its own words only.  A bucket's estimates
-    are within about 3.5/tracked of the bucket's word count, hence of the
-    total.  Words whose estimate reaches ``report_share`` of the total are
-    reported: with the defaults every word of share 0.001 or more, and none
-    below 0.0005.
+    merged in parallel, each over its own words only.  Words whose estimate
+    reaches ``report_share`` of the total are reported: with the default every
+    word of share 0.001 or more, and none below 0.0005.  The sketch is sized so
+    that no such word is cut off; a share too small for any sketch is an error.
     """
+    most_words = math.ceil(2 / report_share)
+    tracked = TRACKED_PER_WORD * math.ceil(1 / report_share)
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"report_share must be at least {TRACKED_PER_WORD / MOST_TRACKED}; count smaller shares exactly")
     words = lines.select(F.explode(word_runs(column)).alias("raw")).select(fold_words("raw").alias("word"))
     sketches = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket")).agg(
-        F.expr(f"approx_top_k(word, {max_words}, {tracked})").alias("top"),
+        F.expr(f"approx_top_k(word, {most_words}, {tracked})").alias("top"),
         F.count(F.lit(1)).alias("n"),
     )
     # One row per bucket: the total over buckets is a window over a handful of rows.

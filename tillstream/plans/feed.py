@@ -9,7 +9,7 @@ from tillstream.functions.json import encode_json_bytes
 from tillstream.operators import invoices as inv
 from tillstream.schemas import INVOICE_FIELDS
 from tillstream.session import new_work_dir, read_table
-from tillstream.sinks import publish_to_archive, read_current_version, write_next_version
+from tillstream.sinks import current_version, publish_to_archive, read_current_version, write_next_version, write_table
 
 # Topic that landed invoices are published to.
 INVOICE_TOPIC = "pos-invoices"
@@ -209,8 +209,10 @@ def approx_distinct_cards(spark: SparkSession, folder: str, lg_k: int = CARD_SKE
     per task, never its rows; null cards are ignored (an all-null store is 0).
     """
     df = _feed(spark, folder)
+    # The sketch passes over empty texts, so it gets a hash of each card.
+    card = F.when(F.col("CustomerCardNo").isNotNull(), F.xxhash64("CustomerCardNo"))
     return df.groupBy("StoreID").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("CustomerCardNo", lg_k)).cast("bigint").alias("est_cards")
+        F.hll_sketch_estimate(F.hll_sketch_agg(card, lg_k)).cast("bigint").alias("est_cards")
     )
 
 
@@ -229,13 +231,16 @@ def upsert_invoices(spark: SparkSession, table_path: str, updates: DataFrame) ->
 def upsert_line_items(spark: SparkSession, invoices_path: str, lines_path: str, updates: DataFrame) -> DataFrame:
     """Merge landed rows into the current-invoice table and its flat line-item table.
 
-    Lines of invoices whose current version changed are replaced (positions
-    that vanished are deleted); other lines are kept.  Returns the new line table.
+    Lines of the invoices that landed are replaced (positions that vanished are
+    deleted); other lines are kept.  A line table has the version number of the
+    invoice table that it follows; where a run failed between the two and left it
+    behind, all lines are derived anew.  Returns the new line table.
     """
-    before = read_current_version(spark, invoices_path)
-    lines = read_current_version(spark, lines_path)
-    merged = write_next_version(inv.merge_invoices(before, updates), invoices_path)
-    return write_next_version(inv.merge_line_items(lines, before, merged), lines_path)
+    in_step = current_version(spark, lines_path) == current_version(spark, invoices_path)
+    lines = read_current_version(spark, lines_path) if in_step else None
+    merged = upsert_invoices(spark, invoices_path, updates)
+    number = current_version(spark, invoices_path)
+    return write_table(inv.merge_line_items(lines, updates, merged), f"{lines_path.rstrip('/')}/version={number}")
 
 
 def invoice_current_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators import offsets
-from tillstream.session import broadcast_if_small, new_work_dir, read_table
+from tillstream.session import broadcast_if_small, new_work_dir, path_exists, read_table
 from tillstream.sinks import write_table
 
 COMMITS = "offset_commits"
@@ -144,12 +144,26 @@ FROM np
 """
 
 
+def consume_round(spark: SparkSession, commits: DataFrame, records: DataFrame, commits_path: str, delivery_path: str) -> DataFrame:
+    """Let every group read on from its committed positions; returns the records delivered.
+
+    Positions are the latest of ``commits`` and of the commit table at
+    ``commits_path``.  The records are written to ``delivery_path`` first and the
+    new positions appended to the commit table after that, so the next round
+    starts where this one ended, and a failed read commits nothing.
+    """
+    if path_exists(spark, f"{commits_path}/_SUCCESS"):
+        commits = commits.unionByName(spark.read.schema(commits.schema).parquet(commits_path))
+    delivered, new_commits = offsets.resume_consume(commits, records)
+    stored = write_table(delivered, delivery_path)
+    new_commits.write.mode("append").parquet(commits_path)
+    return stored
+
+
 def group_resume_consume(spark: SparkSession, folder: str) -> DataFrame:
-    """Records each group reads when it resumes from its committed positions; the
-    positions after reading are committed (appended to a commit table)."""
-    delivered, new_commits = offsets.resume_consume(*_tables(spark, folder))
-    new_commits.write.mode("append").parquet(f"{new_work_dir(spark, 'resume-consume')}/commits")
-    return delivered
+    """Records each group reads when it resumes from its committed positions, which are then moved on."""
+    work = new_work_dir(spark, "resume-consume")
+    return consume_round(spark, *_tables(spark, folder), f"{work}/commits", f"{work}/delivered")
 
 
 def group_reset_commits(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,9 +28,11 @@ from tillstream.sinks import (
     publish_to_archive,
     latest_from_changelog,
     read_changelog,
+    read_current_version,
     read_snapshot,
     snapshot_writer,
     write_json_lines,
+    write_next_version,
 )
 from tillstream.sources import read_log_archive, stream_json_files, stream_lines, stream_log_archive
 
@@ -201,6 +203,21 @@ def latest_subscription(records: DataFrame, start_ends: DataFrame) -> DataFrame:
     return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")
 
 
+def latest_subscription_job(
+    archive: DataFrame, records: DataFrame, output: str, checkpoint: str, trigger: str | None = streaming.EVERY_MINUTE
+) -> StreamingQuery:
+    """Deliver records appended after the subscription was first started to the table at ``output``.
+
+    The log ends of the first start are kept beside the checkpoint, and a restart
+    uses them again, so what arrived while the subscription was down is delivered.
+    """
+    spark, kept = archive.sparkSession, f"{checkpoint.rstrip('/')}-start"
+    ends = read_current_version(spark, kept)
+    if ends is None:
+        ends = write_next_version(log.partition_bounds(archive), kept)
+    return streaming.start(latest_subscription(records, ends), checkpoint, fmt="parquet", path=output, trigger=trigger)
+
+
 # ---------------------------------------------------------------- runs over an archive
 
 
@@ -255,9 +272,9 @@ def topic_latest_subscribe(spark: SparkSession, folder: str) -> DataFrame:
     Run over a finished archive, it starts at the end and reads nothing.
     """
     work = new_work_dir(spark, "latest-subscribe")
-    ends = log.partition_bounds(read_log_archive(spark, table_path(folder, "topic_log")))
-    records = latest_subscription(_archive_stream(spark, folder, "topic_log"), ends)
-    _run(streaming.start(records, f"{work}/checkpoint", fmt="parquet", path=f"{work}/out", trigger=streaming.AVAILABLE_NOW))
+    archive = read_log_archive(spark, table_path(folder, "topic_log"))
+    records = _archive_stream(spark, folder, "topic_log")
+    _run(latest_subscription_job(archive, records, f"{work}/out", f"{work}/checkpoint", streaming.AVAILABLE_NOW))
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{work}/out")
 
 

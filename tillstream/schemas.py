@@ -102,16 +102,6 @@ SURVEY_COLUMNS = [
 SURVEY_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in SURVEY_COLUMNS])
 
 
-def as_text_schema(schema: T.StructType) -> T.StructType:
-    """The same field names with every leaf read as text.
-
-    Spark's JSON reader stores any JSON value in a string field (objects and
-    arrays as their JSON text), so parsing against this schema fails only on
-    JSON syntax, never on a field's kind.
-    """
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-
-
 def with_corrupt_column(schema: T.StructType, name: str = "_corrupt_record") -> T.StructType:
     """Append the column that permissive JSON parsing fills with a failing record's text."""
     return T.StructType(schema.fields + [T.StructField(name, T.StringType())])

@@ -21,13 +21,17 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job state: the session's checkpoint folder.
 
-    When the session has none, a private folder is created and set as the
-    checkpoint folder, so later calls in the same session agree.
+    When a local session has none, a private folder is created and set as the
+    checkpoint folder, so later calls in the same session agree.  On a cluster
+    that is an error: each machine would see a folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tillstream-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

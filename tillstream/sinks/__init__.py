@@ -203,6 +203,11 @@ def _versions(spark, path: str) -> list[int]:
     return _numbered(spark, path, "version")
 
 
+def current_version(spark, path: str) -> int | None:
+    """Number of the latest complete version of a versioned table, or None when it has none."""
+    return max(_versions(spark, path), default=None)
+
+
 def read_current_version(spark, path: str, schema=None) -> DataFrame | None:
     """The latest complete version of a versioned table, or None when it has none."""
     versions = _versions(spark, path)
