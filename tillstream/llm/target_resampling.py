@@ -79,7 +79,9 @@ def resample_to_target(docs: DataFrame, labels: DataFrame, *, carry: Sequence[st
     call good and not toxic.  The number kept is the number of documents whose
     weight reaches the level of nearly all held-out target documents (within
     one in 100,000).  A null or empty text has weight 0.  Without any such label
-    all documents are kept.  Repeated rows are scored one by one.
+    all documents are kept.  Repeated rows are scored one by one.  Without
+    ``carry`` the texts are scored again for the result, so that no copy of them
+    is written.
     """
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
     held_out = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(HELD_OUT)) == 0
@@ -91,14 +93,16 @@ def resample_to_target(docs: DataFrame, labels: DataFrame, *, carry: Sequence[st
         _scorer(weights)(F.coalesce("text", F.lit(""))).alias("log_weight"),
         (-F.log(-F.log(uniform))).alias("noise"),
     )
-    rows = saved(rows.withColumn("noise", F.coalesce("noise", F.lit(0.0))), "scored-documents")
-    tested = rows.select("id", "log_weight").join(broadcast_if_small(good.where(held_out).withColumnRenamed("doc_id", "id")), "id", "left_semi")
+    rows = rows.withColumn("noise", F.coalesce("noise", F.lit(0.0)))
+    scored = saved(rows if carry else rows.drop("doc"), "scored-documents")
+    rows = scored if carry else rows
+    tested = scored.select("id", "log_weight").join(broadcast_if_small(good.where(held_out).withColumnRenamed("doc_id", "id")), "id", "left_semi")
     level = tested.agg(F.percentile_approx("log_weight", 1 - GOOD_KEPT, 100_000)).first()[0]
     if level is None:
         return rows.select("doc", "log_weight", F.lit(True).alias("kept"))
     key = F.col("log_weight") + F.col("noise")
-    left_out = rows.agg(F.avg((F.col("log_weight") < level).cast("double"))).first()[0]
-    cut = rows.agg(F.percentile_approx(key, float(left_out), 100_000)).first()[0]
+    left_out = scored.agg(F.avg((F.col("log_weight") < level).cast("double"))).first()[0]
+    cut = scored.agg(F.percentile_approx(key, float(left_out), 100_000)).first()[0]
     return rows.select("doc", "log_weight", (key >= cut).alias("kept"))
 
 

@@ -108,8 +108,8 @@ def _factor(groups: DataFrame, floors: list[float]) -> DataFrame:
     return groups
 
 
-def outlier_verdicts(stats: DataFrame, cutoff: float = CUTOFF, least_rows: int = LEAST_ROWS) -> DataFrame:
-    """``stats`` with ``base_failed``, ``distance`` and ``kept``.
+def outlier_verdicts(stats: DataFrame, measured: DataFrame, cutoff: float = CUTOFF, least_rows: int = LEAST_ROWS) -> DataFrame:
+    """``stats`` with ``base_failed``, ``distance`` and ``kept``, judged by the groups in ``measured``.
 
     Fewer than 20 words, or over 30% of words in repeated passages, fail a
     document outright.  The others are compared within their language and
@@ -120,7 +120,7 @@ def outlier_verdicts(stats: DataFrame, cutoff: float = CUTOFF, least_rows: int =
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     stats = stats.withColumn("base_failed", failed)
     names, floors = [f"x{i}" for i in range(len(FEATURES))], list(FEATURES.values())
-    passed = stats.where("NOT base_failed").selectExpr("lang", "source", *(f"{e} AS {n}" for e, n in zip(FEATURES, names)))
+    passed = measured.where(~failed).selectExpr("lang", "source", *(f"{e} AS {n}" for e, n in zip(FEATURES, names)))
 
     sizes = passed.groupBy("lang", "source").agg(F.count("*").alias("n")).withColumn("alone", F.col("n") >= least_rows)
     keys = sizes.select("lang", "source", F.struct("lang", F.when(F.col("alone"), F.col("source")).alias("source"), "alone").alias("group"))
@@ -165,9 +165,13 @@ def outlier_verdicts(stats: DataFrame, cutoff: float = CUTOFF, least_rows: int =
 def text_quality(docs: DataFrame, *, carry: Sequence[str] | None = None, **options) -> DataFrame:
     """Statistics and verdict of each document; null and empty texts have no words and fail.
 
-    The texts are read once; the steps work on a written table of their statistics.
+    The steps work on a written table of the statistics.  With ``carry`` it also
+    gives the result, and the texts are read once.  Without, the texts are read
+    and measured again for the verdicts, so that no copy of them is written.
     """
-    return outlier_verdicts(saved(text_statistics(docs, carry), "text-statistics"), **options)
+    stats = text_statistics(docs, carry)
+    measured = saved(stats if carry else stats.drop("doc"), "text-statistics")
+    return outlier_verdicts(measured if carry else stats, measured, **options)
 
 
 def outlier_report(spark: SparkSession, folder: str) -> DataFrame:
