@@ -27,17 +27,19 @@ QUERY_EVERY = 100
 CODES_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 1024
 # Standard deviations of the estimate's error within which the bounds lie.
-ERROR_WIDTH = 4.0
+ERROR_WIDTH = 2.0
 SEED = 11
+# Vectors are rotated into a space so many times larger: longer codes, narrower bounds.
+BITS_PER_VALUE = 8
 NO_ID = -(1 << 63)
 
 CODE_SCHEMA = "block long, n int, rows binary, ids binary, codes binary, radius binary, agreement binary"
 FOUND_SCHEMA = "query_id long, row long, lower double, upper double"
 
 
-def rotation(dims: int) -> np.ndarray:
-    """A random rotation, the same for each call."""
-    q, r = np.linalg.qr(np.random.default_rng(SEED).standard_normal((dims, dims)))
+def rotation(dims: int, bits_per_value: int = BITS_PER_VALUE) -> np.ndarray:
+    """A random rotation into a space of more dimensions, the same for each call; lengths and distances stay."""
+    q, r = np.linalg.qr(np.random.default_rng(SEED).standard_normal((dims * bits_per_value, dims)))
     return q * np.sign(np.diag(r))
 
 
@@ -45,7 +47,7 @@ def encode(vectors: np.ndarray, centre: np.ndarray, turn: np.ndarray) -> tuple[n
     """Packed signs, distance from the centre, and agreement of signs and direction, for each vector."""
     turned = (vectors - centre) @ turn.T
     radius = np.linalg.norm(turned, axis=1)
-    agreement = np.abs(turned).sum(1) / np.where(radius > 0, radius, 1) / np.sqrt(len(centre))
+    agreement = np.abs(turned).sum(1) / np.where(radius > 0, radius, 1) / np.sqrt(len(turn))
     return np.packbits(turned > 0, axis=1), radius, np.where(radius > 0, agreement, 1.0)
 
 
@@ -156,7 +158,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST)
     slots = max(1, codes.count())
     blocks = blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
     met = codes.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int")).join(blocks, "slot").drop("slot", "block", "n")
-    found = saved(met.mapInArrow(_searcher(dims, nearest), FOUND_SCHEMA), "estimates")
+    found = saved(met.mapInArrow(_searcher(dims * BITS_PER_VALUE, nearest), FOUND_SCHEMA), "estimates")
 
     best = Window.partitionBy("query_id").orderBy("upper", "row")
     limits = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= nearest)
