@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tillstream.llm.chat_log import conversation_digests, escape, format_conversations, parse, render, unescape
-from tillstream.llm.near_duplicates import near_duplicates
+from tillstream.llm.near_duplicates import near_duplicates, parity_bits
 from tillstream.llm.rotated_codes import nearest_vectors
 from tillstream.llm.source_mix import mix_sources, mixed_documents
 from tillstream.llm.target_resampling import resample_to_target
@@ -78,6 +78,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_parity_sketch_bounds_the_difference():
+    rng = np.random.default_rng(4)
+    for size, changed in ((200, 5), (200, 23), (900, 90), (5000, 2000)):
+        a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        b = np.r_[a[changed:], rng.integers(0, 1 << 63, changed, dtype=np.uint64)]
+        flipped = int(np.bitwise_count((parity_bits(a) ^ parity_bits(b)).view(np.uint64)).sum())
+        assert flipped <= 2 * changed and (changed > 100 or flipped > 1.6 * changed)
+
+
 def test_mix_reaches_targets_and_limits(spark):
     texts = [" ".join("w" * random.Random(i).randrange(1, 60)) for i in range(900)] + [None, ""]
     rows = mix_sources(docs(spark, texts)).select("doc.source", "size", "source_size", "target", "copies").collect()

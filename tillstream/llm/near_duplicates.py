@@ -3,8 +3,9 @@
 Every document becomes its set of word shingles and 320 minima of hash functions
 over that set.  Forty bands of eight full minima find candidates; only the two
 low bits of each minimum are kept, packed, and counting equal ones estimates a
-candidate pair's similarity, corrected for chance matches.  Pairs that may reach
-the threshold are confirmed on the full sets.
+candidate pair's similarity, corrected for chance matches.  A parity sketch of the sets
+then rules out pairs that differ in too many shingles, without ever losing a
+link.  The few that remain are confirmed on the full sets.
 
 No band bucket is expanded into all its pairs.  Two of its members are compared
 with all others: the first, and the one that shares most bands with other texts,
@@ -34,12 +35,14 @@ MINIMA = BANDS * ROWS
 PLANES = 2
 # Equal two-bit codes of a pair at the threshold: 284 expected, less five standard deviations.
 LEAST_EQUAL = 256
+# Bits of the parity sketch; it tells texts of up to some 1,400 words apart at the threshold.
+PARITY_BITS = 1024
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _random.integers(0, 1 << 63, MINIMA, dtype=np.uint64)
 
-SET_FIELDS = "n_shingles long, set_hash long, set_sum long, members binary, planes array<long>, bands array<long>"
+SET_FIELDS = "n_shingles long, set_hash long, set_sum long, members binary, planes array<long>, parity array<long>, bands array<long>"
 
 
 def shingle_sets(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
@@ -78,6 +81,16 @@ def packed_bits(least: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1, bitorder="little").view("<i8").ravel()
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For each of the slots that the hashes fall into, whether it holds an odd number of them, in 64-bit words.
+
+    A shingle that only one of two sets holds flips one bit, so the sets differ
+    in at least as many shingles as their sketches do in bits.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
 def pack_set(shingles: np.ndarray) -> bytes:
     """Forty bits of each hash, ascending."""
     low = np.unique(shingles & np.uint64((1 << 40) - 1))
@@ -97,15 +110,15 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = []
             for shingles in shingle_sets(own.column("text").to_pylist()):
                 if not len(shingles):
-                    rows.append((0, 0, 0, b"", [], []))
+                    rows.append((0, 0, 0, b"", [], [], []))
                     continue
                 least = minima(shingles)
                 band = np.zeros(BANDS, np.uint64) + salt
                 for column in least.reshape(BANDS, ROWS).T.astype(np.uint64):
                     band = mix(band * np.uint64(31) + column)
                 both = np.array([np.bitwise_xor.reduce(shingles), shingles.sum()]).view(np.int64)
-                rows.append((len(shingles), *both.tolist(), pack_set(shingles), packed_bits(least), band.view(np.int64)))
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                rows.append((len(shingles), *both.tolist(), pack_set(shingles), packed_bits(least), parity_bits(shingles), band.view(np.int64)))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 3]
             found = [pa.array(list(c), t) for c, t in zip(zip(*rows), types)]
             names = [f.split()[0] for f in SET_FIELDS.split(", ")]
             yield pa.RecordBatch.from_arrays([own.column("row"), own.column("doc"), *found], ["row", "doc", *names])
@@ -122,7 +135,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _may_link(a: str, b: str) -> Column:
-    """Enough equal codes, and set sizes near enough, for the threshold."""
+    """Enough equal codes, few enough different shingles, and set sizes near enough for the threshold."""
     equal = F.lit(MINIMA)
     for word in range(MINIMA // 64):
         differ = [F.get(F.col(f"{a}.planes"), F.lit(word + p * (MINIMA // 64))).bitwiseXOR(F.get(F.col(f"{b}.planes"), F.lit(word + p * (MINIMA // 64)))) for p in range(PLANES)]
@@ -131,12 +144,16 @@ def _may_link(a: str, b: str) -> Column:
             any_plane = any_plane.bitwiseOR(more)
         equal = equal - F.bit_count(any_plane)
     small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    return (equal >= LEAST_EQUAL) & (100 * small >= PERCENT * large)
+    differ = F.lit(0)
+    for word in map(F.lit, range(PARITY_BITS // 64)):
+        differ = differ + F.bit_count(F.get(F.col(f"{a}.parity"), word).bitwiseXOR(F.get(F.col(f"{b}.parity"), word)))
+    near = (100 + PERCENT) * differ <= (100 - PERCENT) * (small + large)
+    return (100 * small >= PERCENT * large) & (equal >= LEAST_EQUAL) & near
 
 
 def _links(pairs: DataFrame, codes: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the candidate ``pairs`` (``a``, ``b``) that link, confirmed on the full sets."""
-    codes = codes.select("row", "n_shingles", "planes")
+    codes = codes.select("row", "n_shingles", "planes", "parity")
     near = pairs.join(codes.alias("x"), F.col("a") == F.col("x.row")).join(codes.alias("y"), F.col("b") == F.col("y.row"))
     near = saved(near.where(_may_link("x", "y")).select("a", "b"), "candidate-pairs")
     involved = near.select(F.explode(F.array("a", "b")).alias("row")).distinct()
@@ -166,7 +183,7 @@ def near_duplicates(docs: DataFrame, *, carry: Sequence[str] | None = None) -> D
     same = ["set_hash", "set_sum", "n_shingles"]
     texts = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("row").alias("first"))
     members = saved(rows.select("row", *same).join(texts, same).select("row", "first"), "equal-sets")
-    codes = rows.select("row", "n_shingles", "planes", "bands").join(members.where("row = first").select("row"), "row", "left_semi")
+    codes = rows.select("row", "n_shingles", "planes", "parity", "bands").join(members.where("row = first").select("row"), "row", "left_semi")
     codes = saved(codes, "codes")
 
     bands = codes.select("row", F.explode("bands").alias("band"))
