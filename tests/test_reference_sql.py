@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_matches_sql
-from tillstream.plans import feed, groups, lines, streams, survey, topic
+from tillstream.plans import feed, groups, lines, patterns, streams, survey, topic
 
 CASES = [
     (feed.invoice_current_upsert, feed.INVOICE_CURRENT_SQL),
@@ -23,6 +23,9 @@ CASES = [
     (feed.invoice_delivery_fields, feed.INVOICE_DELIVERY_FIELDS_SQL),
     (feed.invoice_line_positions, feed.INVOICE_LINE_POSITIONS_SQL),
     (feed.flat_line_items, feed.FLAT_LINE_ITEMS_SQL),
+    (patterns.invoice_number_gaps, patterns.INVOICE_NUMBER_GAPS_SQL),
+    (patterns.card_store_hops, patterns.CARD_STORE_HOPS_SQL),
+    (patterns.item_pair_affinity, patterns.ITEM_PAIR_AFFINITY_SQL),
     (topic.topic_retry_duplicates, topic.TOPIC_RETRY_DUPLICATES_SQL),
     (topic.topic_partition_bounds, topic.TOPIC_PARTITION_BOUNDS_SQL),
     (topic.topic_record_count, topic.TOPIC_RECORD_COUNT_SQL),
