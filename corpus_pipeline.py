@@ -30,8 +30,8 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_duplicates(docs).where("kept").select("doc.*")
+    """Keep one document of each group whose texts share 80% of their shingles or more."""
+    return near_duplicates(docs, percent=80).where("kept").select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from tests.conftest import data_root
 from tillstream.llm.chat_log import conversation_digests, escape, format_conversations, parse, render, unescape
 from tillstream.llm.near_duplicates import near_duplicates, parity_bits
@@ -78,6 +79,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs(spark, texts).limit(0)).count() == 0
 
 
+def with_own_ends(seed: int, *lengths: int) -> list[str]:
+    """Texts of the same 95 words, each followed by so many of its own."""
+    rng = random.Random(seed)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    start = words(95)
+    return [" ".join(start + words(n)) for n in lengths]
+
+
+def test_corpus_keeps_one_of_texts_that_are_four_fifths_alike(spark):
+    table = docs(spark, with_own_ends(1, 10, 10) + with_own_ends(2, 13, 13))  # 82% and 78% alike
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, table, "").collect()) == [0, 2, 3]
+    assert near_duplicates(table).where("kept").count() == 4
+
+
 def test_parity_sketch_bounds_the_difference():
     rng = np.random.default_rng(4)
     for size, changed in ((200, 5), (200, 23), (900, 90), (5000, 2000)):

@@ -1,9 +1,10 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Every document becomes its set of word shingles and 320 minima of hash functions
-over that set.  Forty bands of eight full minima find candidates; only the two
-low bits of each minimum are kept, packed, and counting equal ones estimates a
-candidate pair's similarity, corrected for chance matches.  A parity sketch of the sets
+over that set.  Bands of several full minima, forty of eight for a threshold of
+85%, find candidates; only the two low bits of each minimum are kept, packed, and
+counting equal ones estimates a candidate pair's similarity, corrected for chance
+matches.  A parity sketch of the sets
 then rules out pairs that differ in too many shingles, without ever losing a
 link.  The few that remain are confirmed on the full sets.
 
@@ -17,6 +18,7 @@ components meet.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +31,11 @@ from tillstream.llm.tables import saved
 from tillstream.session import broadcast_if_small, read_table
 
 SHINGLE = 5
-PERCENT = 85
-BANDS, ROWS = 40, 8
-MINIMA = BANDS * ROWS
+MINIMA = 320
 PLANES = 2
-# Equal two-bit codes of a pair at the threshold: 284 expected, less five standard deviations.
-LEAST_EQUAL = 256
-# Bits of the parity sketch; it tells texts of up to some 1,400 words apart at the threshold.
+# Share of the pairs at the threshold that may have no band in common.
+MISSED = 1 / 20_000
+# Bits of the parity sketch; it tells texts of up to some 1,400 words apart at a threshold of 85%.
 PARITY_BITS = 1024
 
 _random = np.random.default_rng(20)
@@ -75,6 +75,26 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def band_rows(percent: int) -> int:
+    """The most minima a band can have for pairs that overlap by ``percent`` to share one."""
+    return max((n for n in range(1, 17) if (1 - (percent / 100) ** n) ** (MINIMA // n) <= MISSED), default=1)
+
+
+def band_hashes(least: np.ndarray, rows: int) -> np.ndarray:
+    """One hash for each band of ``rows`` minima."""
+    bands = MINIMA // rows
+    band = np.arange(bands, dtype=np.uint64)
+    for column in least[: bands * rows].reshape(bands, rows).T.astype(np.uint64):
+        band = mix(band * np.uint64(31) + column)
+    return band
+
+
+def least_equal(percent: int) -> int:
+    """Equal two-bit codes expected of a pair at the threshold, less five standard deviations."""
+    equal = percent / 100 + (1 - percent / 100) / 2**PLANES
+    return round(MINIMA * equal - 5 * (MINIMA * equal * (1 - equal)) ** 0.5)
+
+
 def packed_bits(least: np.ndarray) -> np.ndarray:
     """The low bits of the minima: one plane of 64-bit words for each bit."""
     bits = (least[None, :] >> np.arange(PLANES, dtype=np.uint32)[:, None] & 1).astype(np.uint8)
@@ -102,8 +122,7 @@ def unpack_set(data: bytes) -> np.ndarray:
     return np.frombuffer(data, "<u4", n).astype(np.uint64) | np.frombuffer(data, np.uint8, n, 4 * n).astype(np.uint64) << np.uint64(32)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    salt = np.arange(BANDS, dtype=np.uint64)
+def _signatures(batches: Iterator[pa.RecordBatch], band_size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 1024):
             own = batch.slice(at, 1024)
@@ -113,28 +132,25 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows.append((0, 0, 0, b"", [], [], []))
                     continue
                 least = minima(shingles)
-                band = np.zeros(BANDS, np.uint64) + salt
-                for column in least.reshape(BANDS, ROWS).T.astype(np.uint64):
-                    band = mix(band * np.uint64(31) + column)
                 both = np.array([np.bitwise_xor.reduce(shingles), shingles.sum()]).view(np.int64)
-                rows.append((len(shingles), *both.tolist(), pack_set(shingles), packed_bits(least), parity_bits(shingles), band.view(np.int64)))
+                rows.append((len(shingles), *both.tolist(), pack_set(shingles), packed_bits(least), parity_bits(shingles), band_hashes(least, band_size).view(np.int64)))
             types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 3]
             found = [pa.array(list(c), t) for c, t in zip(zip(*rows), types)]
             names = [f.split()[0] for f in SET_FIELDS.split(", ")]
             yield pa.RecordBatch.from_arrays([own.column("row"), own.column("doc"), *found], ["row", "doc", *names])
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = []
         for a, b in zip(batch.column("set_a"), batch.column("set_b")):
             x, y = unpack_set(a.as_py()), unpack_set(b.as_py())
             common = len(np.intersect1d(x, y, assume_unique=True))
-            linked.append(100 * common >= PERCENT * (len(x) + len(y) - common))
+            linked.append(100 * common >= percent * (len(x) + len(y) - common))
         yield batch.select(["a", "b"]).filter(pa.array(linked))
 
 
-def _may_link(a: str, b: str) -> Column:
+def _may_link(a: str, b: str, percent: int) -> Column:
     """Enough equal codes, few enough different shingles, and set sizes near enough for the threshold."""
     equal = F.lit(MINIMA)
     for word in range(MINIMA // 64):
@@ -147,38 +163,38 @@ def _may_link(a: str, b: str) -> Column:
     differ = F.lit(0)
     for word in map(F.lit, range(PARITY_BITS // 64)):
         differ = differ + F.bit_count(F.get(F.col(f"{a}.parity"), word).bitwiseXOR(F.get(F.col(f"{b}.parity"), word)))
-    near = (100 + PERCENT) * differ <= (100 - PERCENT) * (small + large)
-    return (100 * small >= PERCENT * large) & (equal >= LEAST_EQUAL) & near
+    near = (100 + percent) * differ <= (100 - percent) * (small + large)
+    return (100 * small >= percent * large) & (equal >= least_equal(percent)) & near
 
 
-def _links(pairs: DataFrame, codes: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, codes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the candidate ``pairs`` (``a``, ``b``) that link, confirmed on the full sets."""
     codes = codes.select("row", "n_shingles", "planes", "parity")
     near = pairs.join(codes.alias("x"), F.col("a") == F.col("x.row")).join(codes.alias("y"), F.col("b") == F.col("y.row"))
-    near = saved(near.where(_may_link("x", "y")).select("a", "b"), "candidate-pairs")
+    near = saved(near.where(_may_link("x", "y", percent)).select("a", "b"), "candidate-pairs")
     involved = near.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     members = saved(sets.select("row", "members").join(broadcast_if_small(involved), "row", "left_semi"), "compared-sets")
     full = near.join(members.select(F.col("row").alias("a"), F.col("members").alias("set_a")), "a")
     full = full.join(members.select(F.col("row").alias("b"), F.col("members").alias("set_b")), "b")
-    return full.select("a", "b", "set_a", "set_b").mapInArrow(_confirm, "a long, b long")
+    return full.select("a", "b", "set_a", "set_b").mapInArrow(partial(_confirm, percent=percent), "a long, b long")
 
 
 def _pair(x: Column, y: Column) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
-def near_duplicates(docs: DataFrame, *, carry: Sequence[str] | None = None) -> DataFrame:
+def near_duplicates(docs: DataFrame, *, percent: int = 85, carry: Sequence[str] | None = None) -> DataFrame:
     """``doc`` (the input row as a struct, or its ``carry`` columns), ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents link if their sets of lower-cased (A to Z) five-word shingles
-    overlap by 85% of their union; ``component_id`` is the smallest ``doc_id``
+    overlap by ``percent`` of their union; ``component_id`` is the smallest ``doc_id``
     reachable over links, and the document that has it is ``kept``.  Texts
     without words link with nothing.  Of rows that repeat an id, one is kept;
     a null id comes after all others.
     """
     kind = docs.select(F.struct(*(carry or docs.columns)).alias("doc")).schema["doc"].dataType.simpleString()
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(carry or docs.columns)).alias("doc"), F.col("text"))
-    rows = saved(rows.mapInArrow(_signatures, f"row long, doc {kind}, {SET_FIELDS}"), "shingle-sets")
+    rows = saved(rows.mapInArrow(partial(_signatures, band_size=band_rows(percent)), f"row long, doc {kind}, {SET_FIELDS}"), "shingle-sets")
 
     same = ["set_hash", "set_sum", "n_shingles"]
     texts = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("row").alias("first"))
@@ -193,7 +209,7 @@ def near_duplicates(docs: DataFrame, *, carry: Sequence[str] | None = None) -> D
     central = shared.join(common, "row").groupBy("band").agg(F.max(F.struct("common", "row")).alias("most"))
     shared = saved(shared.join(central.select("band", F.col("most.row").alias("centre")), "band"), "shared-bands")
     pairs = [shared.where(F.col(one) != F.col("row")).select(*_pair(F.col(one), F.col("row"))) for one in ("low", "centre")]
-    links = saved(_links(pairs[0].union(pairs[1]).distinct(), codes, rows), "links")
+    links = saved(_links(pairs[0].union(pairs[1]).distinct(), codes, rows, percent), "links")
     found = connected_components(links)
 
     # Buckets of up to three members are done; of the others, members in different components may still link.
@@ -204,8 +220,8 @@ def near_duplicates(docs: DataFrame, *, carry: Sequence[str] | None = None) -> D
     rest = saved(rest.join(codes, "row"), "open-bands")
     meet = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
     here = F.col("x.band") == F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0))  # a pair counts in one of its bands
-    open_pairs = rest.alias("x").join(rest.alias("y"), meet & _may_link("x", "y") & here)
-    more = saved(_links(open_pairs.select(*_pair(F.col("x.row"), F.col("y.row"))).distinct(), codes, rows), "links")
+    open_pairs = rest.alias("x").join(rest.alias("y"), meet & _may_link("x", "y", percent) & here)
+    more = saved(_links(open_pairs.select(*_pair(F.col("x.row"), F.col("y.row"))).distinct(), codes, rows, percent), "links")
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
