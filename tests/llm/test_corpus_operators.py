@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_near_duplicates
 from tests.conftest import data_root
 from tillstream.llm.chat_log import conversation_digests, escape, format_conversations, parse, render, unescape
-from tillstream.llm.near_duplicates import near_duplicates, parity_bits
+from tillstream.llm.near_duplicates import band_hashes, minima, near_duplicates, parity_bits, shingle_sets
 from tillstream.llm.rotated_codes import nearest_vectors
 from tillstream.llm.source_mix import mix_sources, mixed_documents
 from tillstream.llm.target_resampling import resample_to_target
@@ -93,6 +93,14 @@ def test_corpus_keeps_one_of_texts_that_are_four_fifths_alike(spark):
     assert near_duplicates(table).where("kept").count() == 4
 
 
+def test_texts_link_beside_a_central_text_that_links_with_neither(spark):
+    texts = with_own_ends(16, 9, 8, 8)  # the last two are 85% alike, the first is 84% like either
+    first, x, y = (set(band_hashes(minima(s), 8).tolist()) for s in shingle_sets(texts))
+    assert x & y and x & y <= first and first & x - y and first & y - x  # the first is in all bands that the others share
+    rows = near_duplicates(docs(spark, texts)).select("doc.doc_id", "component_id").orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == [0, 1, 1]
+
+
 def test_parity_sketch_bounds_the_difference():
     rng = np.random.default_rng(4)
     for size, changed in ((200, 5), (200, 23), (900, 90), (5000, 2000)):

@@ -212,8 +212,9 @@ def near_duplicates(docs: DataFrame, *, percent: int = 85, carry: Sequence[str]
     links = saved(_links(pairs[0].union(pairs[1]).distinct(), codes, rows, percent), "links")
     found = connected_components(links)
 
-    # Buckets of up to three members are done; of the others, members in different components may still link.
-    own = shared.where("n > 3").join(found.withColumnRenamed("node", "row"), "row", "left")
+    # Buckets of two are done; of larger ones, members in different components may still link.
+    # That holds for three as well, as the first text can also be the central one.
+    own = shared.where("n > 2").join(found.withColumnRenamed("node", "row"), "row", "left")
     own = own.select("band", "row", "low", "centre", F.coalesce("component", "row").alias("component"))
     mixed = own.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
     rest = own.where("row <> low AND row <> centre").join(mixed, "band", "left_semi").select("band", "row", "component")
