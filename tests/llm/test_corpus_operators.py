@@ -55,6 +55,17 @@ def test_text_statistics_and_outliers(spark):
     assert text_quality(docs(spark, usual).limit(0)).count() == 0
 
 
+def test_small_sources_and_rare_languages_are_judged(spark):
+    usual, junk = sentences(170, 40), " ".join(f"w{i}*** #" for i in range(60))  # the junk is made up for the test
+    groups = [("en", "large")] * 150 + [("en", "small")] * 10 + [("rare", "large")] * 9 + [(None, None)]
+    rows = [(i, t, *g, "own", "own") for i, (t, g) in enumerate(zip(usual, groups))]
+    rows += [(1000 + i, junk, *g, "own", "own") for i, g in enumerate(sorted(set(groups), key=str))]
+    for table in (rows, rows[155:]):
+        found = text_quality(spark.createDataFrame(table, DOCS)).select("doc.doc_id", "distance", "kept").collect()
+        assert len(found) == len(table) and all(r.distance is not None for r in found)
+        assert table is not rows or all(r.kept == (r.doc_id < 1000) for r in found)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(3)
     texts = sentences(12, 80) + [None, "", "A b", "a B", "one two three four five"]

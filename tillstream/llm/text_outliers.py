@@ -1,10 +1,11 @@
 """Reject documents whose text statistics are outliers among their language and source.
 
-Each group's centre and covariance come from the minimum covariance determinant:
-the three quarters of its documents that lie closest together, found from
-medians by repeated concentration steps.  Junk in a group hence does not widen
-what counts as usual there.  Everything runs as DataFrame expressions; a step
-moves one row of sums for each group and task.
+Small sources are held against their whole language, rare languages against the
+whole corpus.  Each group's centre and covariance come from the minimum
+covariance determinant: the three quarters of its documents that lie closest
+together, found from medians by repeated concentration steps.  Junk in a group
+hence does not widen what counts as usual there.  Everything runs as DataFrame
+expressions; a step moves one row of sums for each group and task.
 """
 
 from __future__ import annotations
@@ -112,29 +113,40 @@ def outlier_verdicts(stats: DataFrame, measured: DataFrame, cutoff: float = CUTO
     """``stats`` with ``base_failed``, ``distance`` and ``kept``, judged by the groups in ``measured``.
 
     Fewer than 20 words, or over 30% of words in repeated passages, fail a
-    document outright.  The others are compared within their language and
-    source; sources with fewer than ``least_rows`` such documents are taken
-    together by language, and where even those are fewer, all are kept
-    (``distance`` is null).  A null language or source is a group of its own.
+    document outright.  The others are compared with their language and source;
+    where these have fewer than ``least_rows`` such documents, with their whole
+    language, and where even that has fewer, with the whole corpus, whatever its
+    size.  A null language or source is a group of its own.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     stats = stats.withColumn("base_failed", failed)
     names, floors = [f"x{i}" for i in range(len(FEATURES))], list(FEATURES.values())
     passed = measured.where(~failed).selectExpr("lang", "source", *(f"{e} AS {n}" for e, n in zip(FEATURES, names)))
 
-    sizes = passed.groupBy("lang", "source").agg(F.count("*").alias("n")).withColumn("alone", F.col("n") >= least_rows)
-    keys = sizes.select("lang", "source", F.struct("lang", F.when(F.col("alone"), F.col("source")).alias("source"), "alone").alias("group"))
+    # Each document is judged by one group, and counts in every wider group that judges others.
+    sizes = broadcast_if_small(passed.groupBy("lang", "source").agg(F.count("*").alias("n")))
+    languages = sizes.groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("n_lang"), F.min("n").alias("least"))
+    languages = broadcast_if_small(languages)
+    any_rare = F.lit(not languages.where(F.col("n_lang") < least_rows).isEmpty())
+    none = F.lit(None).cast("string")
+    level = lambda lang, source, width: F.struct(lang.alias("lang"), source.alias("source"), F.lit(width).alias("width"))
+    own, language, corpus = level(F.col("lang"), F.col("source"), 0), level(F.col("lang"), none, 1), level(none, none, 2)
+    alone, common = F.col("n") >= least_rows, F.col("n_lang") >= least_rows
+    counts_in = F.array(F.when(alone, own), F.when(common & (F.col("least") < least_rows), language), F.when(any_rare, corpus))
+    keys = sizes.join(languages, F.expr("lang <=> of")).select(
+        "lang", "source", F.when(alone, own).when(common, language).otherwise(corpus).alias("group"), F.array_compact(counts_in).alias("counts_in")
+    )
     keys = broadcast_if_small(keys)
 
-    def grouped(rows: DataFrame) -> DataFrame:
-        return rows.alias("r").join(keys.alias("k"), F.expr("r.lang <=> k.lang AND r.source <=> k.source"), "left").select("r.*", "k.group")
+    def grouped(rows: DataFrame, group: Column) -> DataFrame:
+        return rows.alias("r").join(keys.alias("k"), F.expr("r.lang <=> k.lang AND r.source <=> k.source"), "left").select("r.*", group.alias("group"))
 
     def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
         own = groups.withColumnRenamed("group", "of")
         return rows.join(own, F.expr("group <=> of"), "left").drop("of")
 
-    rows = grouped(passed)
-    middle = rows.groupBy("group").agg(*(F.percentile_approx(n, 0.5).alias(f"m{i}") for i, n in enumerate(names)), F.count("*").alias("n"))
+    rows = grouped(passed, F.explode("k.counts_in"))
+    middle = rows.groupBy("group").agg(*(F.percentile_approx(n, 0.5).alias(f"m{i}") for i, n in enumerate(names)))
     off = [F.abs(F.col(n) - F.col(f"m{i}")) for i, n in enumerate(names)]
     spread = with_groups(rows, middle).groupBy("group").agg(
         *(F.first(f"m{i}").alias(f"m{i}") for i in range(len(names))),
@@ -153,11 +165,9 @@ def outlier_verdicts(stats: DataFrame, measured: DataFrame, cutoff: float = CUTO
         ]
         sums = inner.groupBy("group").agg(*(F.avg(n).alias(f"m{i}") for i, n in enumerate(names)), *moments)
         groups = _factor(sums, floors)
-    sizes = middle.select(F.col("group").alias("of"), "n")
-    groups = groups.join(sizes, F.expr("group <=> of")).where(F.col("n") >= least_rows).drop("of", "n")
 
     features = [F.when(~F.col("base_failed"), F.expr(e)) for e in FEATURES]
-    judged = with_groups(grouped(stats), broadcast_if_small(groups)).withColumn("distance", _distance(features))
+    judged = with_groups(grouped(stats, F.col("k.group")), broadcast_if_small(groups)).withColumn("distance", _distance(features))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))
     return judged.select(*stats.columns, "distance", kept.alias("kept"))
 
