@@ -49,7 +49,9 @@ def test_windows_are_full_and_hold_each_token_once(lengths):
 def test_offsets_select_what_was_coded(steps):
     values = np.cumsum(steps, dtype=np.int64)
     coded = Offsets.encode(values)
-    assert coded.decode().tolist() == values.tolist()
+    assert coded.select_range(0, len(values)).tolist() == values.tolist()
+    for first, count in ((0, 256), (1, 255), (255, 2), (256, 300), (511, 1), (600, 1000)):
+        assert coded.select_range(first, count).tolist() == values[first : first + count].tolist()
     assert [coded.select(i) for i in range(0, len(values), 97)] == values[::97].tolist()
 
 

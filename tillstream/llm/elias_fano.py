@@ -42,17 +42,19 @@ class Offsets:
         return bits.reshape(count, self.width).astype(np.int64) @ (1 << np.arange(self.width))
 
     def select(self, i: int) -> int:
-        """The ``i``-th value, reading only the bits between two marks."""
+        """The ``i``-th value."""
         if not 0 <= i < self.count:
             raise IndexError(i)
+        return int(self.select_range(i, 1)[0])
+
+    def select_range(self, first: int, count: int) -> np.ndarray:
+        """Up to ``count`` values from the ``first``-th on, reading only the bits between the marks around them."""
+        last = min(first + count, self.count)
+        if first >= last:
+            return np.empty(0, np.int64)
         marks = np.frombuffer(self.marks, "<u4")
-        begin = int(marks[i // MARK_EVERY])
-        end = int(marks[i // MARK_EVERY + 1]) if i // MARK_EVERY + 1 < len(marks) else len(self.high) * 8
+        begin = int(marks[first // MARK_EVERY])
+        end = int(marks[-(-last // MARK_EVERY)]) if -(-last // MARK_EVERY) < len(marks) else len(self.high) * 8
         bits = np.unpackbits(np.frombuffer(self.high, np.uint8)[begin // 8 : end // 8 + 1], bitorder="little")[begin % 8 :]
-        one = begin + int(np.flatnonzero(bits)[i % MARK_EVERY])
-        return (one - i << self.width) + int(self._low(i, 1)[0])
-
-    def decode(self) -> np.ndarray:
-        """All values."""
-        ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8), bitorder="little"))
-        return (ones - np.arange(self.count) << self.width) + self._low(0, self.count)
+        ones = begin + np.flatnonzero(bits)[first % MARK_EVERY :][: last - first]
+        return (ones - np.arange(first, last) << self.width) + self._low(first, last - first)

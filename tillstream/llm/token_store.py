@@ -92,11 +92,13 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(len(batch)):
             row = batch.slice(i, 1).to_pylist()[0]
-            ends = block_offsets(row).decode()
-            starts = np.r_[0, ends[:-1]]
+            offsets = block_offsets(row)
             ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}")
-            for at in range(0, len(ends), 4096):
-                a, b = starts[at : at + 4096], ends[at : at + 4096]
+            start = 0
+            for at in range(0, offsets.count, 4096):
+                b = offsets.select_range(at, 4096)
+                a = np.append(start, b[:-1])
+                start = b[-1]
                 n = len(a)
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -25,6 +25,18 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class _Numbers(dict):
+    """Numbers keys from 0 as they are first looked up, and lists the new ones."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        number = self[key] = len(self)
+        self.new.append(key)
+        return number
+
+
 class TextEncoder:
     """Encodes texts as ``tokenizers`` does without special tokens.
 
@@ -51,9 +63,10 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.where: dict[str, int] = {}
+        self.where = _Numbers()
         self.ids = np.empty(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.starts = np.empty(0, np.int64)
+        self.lengths = np.empty(0, np.int64)
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids, one after the other, and how many each has."""
@@ -70,34 +83,38 @@ class TextEncoder:
                 return ids, np.diff(np.r_[cuts, len(ids)])
         return self._plain([" " + w for w in words])
 
-    def _remember(self, keys: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
-        self.where.update(zip(keys, range(len(self.where), len(self.where) + len(keys))))
+    def _remember(self, numbers: list[int], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.starts[numbers] = len(self.ids) + np.cumsum(lengths) - lengths
+        self.lengths[numbers] = lengths
         self.ids = np.concatenate([self.ids, ids])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
 
-    def _learn(self, keys: set[str]) -> None:
-        whole, ended, single = [], [], set()
-        for key in keys:
+    def _learn(self) -> None:
+        """Encode the keys that were numbered since the last call."""
+        where, new = self.where, self.where.new
+        words, others, whole, ended = [], [], [], []
+        for key in new:  # stems and marks of the keys seen here are added to the list
             word = key.rstrip(PUNCTUATION)
             if word != key and word.lower().isalpha():
-                whole.append(key)
-                ended += (word, "\0" + key[len(word) :])
+                whole.append(where[key])
+                ended += where[word], where["\0" + key[len(word) :]]
+            elif key.isalpha():
+                words.append(key)
             else:
-                single.add(key)
-        single.update(ended)
-        single.difference_update(self.where)
-        words = [k for k in single if k.isalpha()]
-        others = [k for k in single if not k.isalpha()]
+                others.append(key)
+        where.new = []
+        more = np.zeros(len(where) - len(self.starts), np.int64)
+        self.starts, self.lengths = np.append(self.starts, more), np.append(self.lengths, more)
         if words:
-            self._remember(words, *self._words(words))
+            self._remember([where[k] for k in words], *self._words(words))
         if others:
-            self._remember(others, *self._plain([k[1:] if k[:1] == "\0" else k if k[:1] == "\n" else " " + k for k in others]))
+            plain = [k[1:] if k[:1] == "\0" else k if k[:1] == "\n" else " " + k for k in others]
+            self._remember([where[k] for k in others], *self._plain(plain))
         if whole:
-            ids, lengths = self._gather(np.fromiter(map(self.where.__getitem__, ended), np.int64, len(ended)))
+            ids, lengths = self._gather(np.array(ended))
             self._remember(whole, ids, lengths.reshape(-1, 2).sum(1))
 
     def _gather(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lengths = self.starts[at + 1] - self.starts[at]
+        lengths = self.lengths[at]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
         return self.ids[np.repeat(self.starts[at] - (ends - lengths), lengths) + np.arange(total)], lengths
@@ -112,13 +129,16 @@ class TextEncoder:
         return [u[1:] if u[0] == " " and len(u) > 1 and not u.isspace() else "\0" + u for u in UNIT.findall(text)]
 
     def _group(self, texts: list[str]) -> Iterator[np.ndarray]:
-        keys = [self._keys(t) for t in texts]
         if len(self.where) > self.max_words:
             self._forget()
-        if new := set().union(*keys).difference(self.where):
-            self._learn(new)
-        for own in keys:
-            yield self._gather(np.fromiter(map(self.where.__getitem__, own), np.int64, len(own)))[0]
+        numbers = []
+        for text in texts:
+            keys = self._keys(text)
+            numbers.append(np.fromiter(map(self.where.__getitem__, keys), np.int64, len(keys)))
+        if self.where.new:
+            self._learn()
+        for own in numbers:
+            yield self._gather(own)[0]
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of one text; a long one is taken in slices cut between words."""
