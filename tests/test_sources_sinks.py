@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from tillstream import sinks, sources
 from tillstream.operators import survey as sv
+from tillstream.sinks import changes as ch
+from tillstream.sinks.keyed import read_keyed, update_keyed
 
 
 def test_kafka_options_start_latest_unless_told():
@@ -30,7 +33,7 @@ def test_changelog_keeps_each_keys_latest_batch(spark):
     changes = spark.createDataFrame(
         [("a", 1, 0), ("b", 2, 0), ("a", 5, 1), ("a", 5, 1), (None, 3, 2)], "k string, n bigint, batch_id bigint"
     )
-    got = sorted((r.k or "", r.n) for r in sinks.latest_from_changelog(changes, ["k"]).collect())
+    got = sorted((r.k or "", r.n) for r in ch.latest_from_changelog(changes, ["k"]).collect())
     assert got == [("", 3), ("a", 5), ("b", 2)]
 
 
@@ -56,14 +59,44 @@ def test_command_line_runs_a_job(spark, sf0001, scratch):
 
 def test_batch_writer_never_rewrites_and_skips_replays(spark, scratch):
     path = os.path.join(scratch, "changes")
-    write = sinks.changelog_writer(path)
+    write = ch.changelog_writer(path, ["k"])
     first = spark.createDataFrame([("a", 1)], "k string, n bigint")
-    os.makedirs(os.path.join(path, "batch_id=0", "attempt=left-by-a-failed-run"))
+    os.makedirs(os.path.join(path, "era=0", "batch_id=0", "attempt=left-by-a-failed-run"))
     write(first, 0)
     write(spark.createDataFrame([("a", 99)], "k string, n bigint"), 0)
     write(spark.createDataFrame([("a", 2), ("b", 1)], "k string, n bigint"), 1)
-    assert len(os.listdir(os.path.join(path, "batch_id=0"))) == 2
-    log = sinks.read_changelog(spark, path, first.schema)
+    assert len(os.listdir(os.path.join(path, "era=0", "batch_id=0"))) == 2
+    log = ch.read_changelog(spark, path, first.schema)
     assert sorted((r.k, r.n, r.batch_id) for r in log.collect()) == [("a", 1, 0), ("a", 2, 1), ("b", 1, 1)]
-    assert sorted(tuple(r) for r in sinks.latest_from_changelog(log, ["k"]).collect()) == [("a", 2), ("b", 1)]
-    assert sorted(tuple(r) for r in sinks.read_snapshot(spark, path, first.schema).collect()) == [("a", 2), ("b", 1)]
+    assert sorted(tuple(r) for r in ch.latest_from_changelog(log, ["k"]).collect()) == [("a", 2), ("b", 1)]
+    assert sorted(tuple(r) for r in ch.read_snapshot(spark, path, first.schema).collect()) == [("a", 2), ("b", 1)]
+
+
+def test_reading_a_changelog_opens_no_more_after_many_batches(spark, scratch):
+    path = os.path.join(scratch, "changes")
+    write = ch.changelog_writer(path, ["k"], era_batches=3)
+    for i in range(11):
+        write(spark.createDataFrame([(f"k{i % 4}", i), (None, -i)], "k string, n int").coalesce(1), i)
+        log = ch.read_changelog(spark, path, "k string, n int")
+        now = {r.k: r.n for r in ch.latest_from_changelog(log, ["k"]).collect()}
+        assert now == {None: -i} | {f"k{j % 4}": j for j in range(i + 1)}
+        assert len({f.rsplit("/attempt", 1)[0] for f in log.inputFiles()}) <= 4
+    shutil.rmtree(os.path.join(path, "era=0"))  # as a retention job would
+    assert ch.latest_from_changelog(ch.read_changelog(spark, path, "k string, n int"), ["k"]).count() == 5
+
+
+def test_an_update_rewrites_only_the_buckets_it_touches(spark, scratch):
+    path, schema = os.path.join(scratch, "table"), "k string, n int"
+    merge = lambda old, new: new.unionByName(old.join(new.select("k"), "k", "left_anti"))
+    rows = lambda pairs: spark.createDataFrame(pairs, schema)
+    table = update_keyed(rows([(f"k{i}", i) for i in range(200)]), path, "k", merge, schema, buckets=8)
+    before = set(table.inputFiles())
+    table = update_keyed(rows([("k5", -5)]), path, "k", merge, schema)
+    assert {r.k: r.n for r in table.collect()} == {f"k{i}": -5 if i == 5 else i for i in range(200)}
+    folders = lambda files: {f.rsplit("/", 1)[0] for f in files}
+    assert len(folders(before)) == 8 and len(folders(table.inputFiles()) - folders(before)) == 1
+    assert len(folders(read_keyed(spark, path, schema, near=rows([("k5", 0)]), key="k").inputFiles())) == 1
+    os.makedirs(os.path.join(path, "version=3"))  # left by a run that failed
+    table = update_keyed(rows([]), path, "k", merge, schema)
+    assert table.count() == 200
+    assert update_keyed(rows([]), os.path.join(scratch, "none"), "k", merge, schema).count() == 0

@@ -15,7 +15,8 @@ from tillstream.operators import words as wd
 from tillstream.plans import streams, topic
 from tillstream.schemas import INVOICE_FIELDS
 from tillstream.session import read_table
-from tillstream.sinks import publish_to_archive, read_snapshot
+from tillstream.sinks import publish_to_archive
+from tillstream.sinks.changes import read_snapshot
 from tillstream.sources import stream_json_files, stream_lines, stream_log_archive
 
 

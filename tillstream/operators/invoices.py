@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstream.functions.text import strip_space
-from tillstream.schemas import INVOICE_FIELDS, LINE_ITEM_SCHEMA
+from tillstream.schemas import INVOICE_FIELDS, INVOICE_SCHEMA, LINE_ITEM_SCHEMA
 
 ITEM_FIELDS = [f.name for f in LINE_ITEM_SCHEMA.fields]
 ADDRESS_LEAVES = ["AddressLine", "City", "State", "PinCode", "ContactNumber"]
@@ -95,6 +96,11 @@ def merge_invoices(current: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 
 LINE_ITEM_TABLE_KEEP = ["InvoiceNumber", "StoreID", "CreatedTime"]
+LINE_TABLE_SCHEMA = T.StructType(
+    [T.StructField("InvoiceNumber", T.StringType()), T.StructField("line_no", T.IntegerType())]
+    + [INVOICE_SCHEMA[c] for c in LINE_ITEM_TABLE_KEEP[1:]]
+    + list(LINE_ITEM_SCHEMA.fields)
+)
 
 
 def current_line_items(current: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.json import encode_json_bytes
 from tillstream.operators import invoices as inv
-from tillstream.schemas import INVOICE_FIELDS
+from tillstream.schemas import INVOICE_FIELDS, LANDED_INVOICE_SCHEMA
 from tillstream.session import new_work_dir, read_table
-from tillstream.sinks import current_version, publish_to_archive, read_current_version, write_next_version, write_table
+from tillstream.sinks import publish_to_archive, write_table
+from tillstream.sinks.keyed import read_keyed, table_version, update_keyed
 
 # Topic that landed invoices are published to.
 INVOICE_TOPIC = "pos-invoices"
@@ -220,27 +221,34 @@ EXACT_DISTINCT_CARDS_SQL = "SELECT StoreID, count(DISTINCT CustomerCardNo) AS es
 
 
 def upsert_invoices(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
-    """Merge landed rows into the keyed current-invoice table at ``table_path``.
+    """Merge landed rows into the keyed current-invoice table at ``table_path``, and return the table.
 
-    Writes the merged table as the table's next version and returns it;
-    applying the same rows again leaves the content unchanged.
+    Only the hash buckets of the invoices that landed are rewritten; applying the
+    same rows again leaves the content unchanged.
     """
-    return write_next_version(inv.merge_invoices(read_current_version(spark, table_path), updates), table_path)
+    return update_keyed(updates.where("InvoiceNumber IS NOT NULL"), table_path, "InvoiceNumber", inv.merge_invoices, LANDED_INVOICE_SCHEMA)
 
 
 def upsert_line_items(spark: SparkSession, invoices_path: str, lines_path: str, updates: DataFrame) -> DataFrame:
     """Merge landed rows into the current-invoice table and its flat line-item table.
 
     Lines of the invoices that landed are replaced (positions that vanished are
-    deleted); other lines are kept.  A line table has the version number of the
-    invoice table that it follows; where a run failed between the two and left it
-    behind, all lines are derived anew.  Returns the new line table.
+    deleted); other lines are kept, and buckets without any such invoice are not
+    touched.  A line table has the version number of the invoice table that it
+    follows; where a run failed between the two and left it behind, all lines are
+    derived anew.  Returns the new line table.
     """
-    in_step = current_version(spark, lines_path) == current_version(spark, invoices_path)
-    lines = read_current_version(spark, lines_path) if in_step else None
-    merged = upsert_invoices(spark, invoices_path, updates)
-    number = current_version(spark, invoices_path)
-    return write_table(inv.merge_line_items(lines, updates, merged), f"{lines_path.rstrip('/')}/version={number}")
+    landed = updates.where("InvoiceNumber IS NOT NULL")
+    in_step = table_version(spark, lines_path) == table_version(spark, invoices_path)
+    invoices = upsert_invoices(spark, invoices_path, updates)
+    if in_step:
+        invoices = read_keyed(spark, invoices_path, LANDED_INVOICE_SCHEMA, near=landed, key="InvoiceNumber")
+
+    def replace(lines: DataFrame, changed: DataFrame) -> DataFrame:
+        return inv.merge_line_items(lines if in_step else None, changed, invoices)
+
+    changed, number = landed if in_step else invoices, table_version(spark, invoices_path)
+    return update_keyed(changed, lines_path, "InvoiceNumber", replace, inv.LINE_TABLE_SCHEMA, version=number)
 
 
 def invoice_current_upsert(spark: SparkSession, folder: str) -> DataFrame:

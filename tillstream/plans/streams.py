@@ -23,17 +23,8 @@ from tillstream.operators import log
 from tillstream.operators import words as wd
 from tillstream.schemas import ENVELOPE_SCHEMA, INVOICE_FIELDS, INVOICE_SCHEMA
 from tillstream.session import broadcast_if_small, new_work_dir, table_path
-from tillstream.sinks import (
-    changelog_writer,
-    publish_to_archive,
-    latest_from_changelog,
-    read_changelog,
-    read_current_version,
-    read_snapshot,
-    snapshot_writer,
-    write_json_lines,
-    write_next_version,
-)
+from tillstream.sinks import publish_to_archive, read_current_version, write_json_lines, write_next_version
+from tillstream.sinks.changes import changelog_writer, latest_from_changelog, read_changelog, read_snapshot, snapshot_writer
 from tillstream.sources import read_log_archive, stream_json_files, stream_lines, stream_log_archive
 
 FLAT_FILE_SCHEMA = T.StructType(
@@ -152,7 +143,7 @@ def running_count_job(
     of every batch in a changelog (update output mode)."""
     counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias(name))
     return streaming.start(
-        counts, checkpoint, output_mode="update", trigger=trigger, foreach_batch=changelog_writer(changelog_dir)
+        counts, checkpoint, output_mode="update", trigger=trigger, foreach_batch=changelog_writer(changelog_dir, [key])
     )
 
 
@@ -180,12 +171,12 @@ def word_count_job(
     """Running count of every token of a line stream.
 
     ``complete`` (the default) republishes the whole table after each batch
-    as a new snapshot (read it with :func:`tillstream.sinks.read_snapshot`); ``update`` records only the words a batch changed
+    as a new snapshot (read it with :func:`tillstream.sinks.changes.read_snapshot`); ``update`` records only the words a batch changed
     in a changelog (read it with :func:`read_running_counts`), which suits
     large vocabularies.
     """
     counts = wd.token_counts(lines, column, sep)
-    writer = snapshot_writer(snapshot_dir) if output_mode == "complete" else changelog_writer(snapshot_dir)
+    writer = snapshot_writer(snapshot_dir) if output_mode == "complete" else changelog_writer(snapshot_dir, ["word"])
     return streaming.start(
         counts, checkpoint, output_mode=output_mode, trigger=trigger, foreach_batch=writer, query_name="word-count",
     )

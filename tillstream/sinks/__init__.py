@@ -1,4 +1,4 @@
-"""Sinks: JSON-lines files, log topics, whole-table snapshots, changelogs and text.
+"""Sinks: JSON-lines files, log topics, whole tables and text; see also the modules of this package.
 
 Writers choose the streaming or batch path from ``df.isStreaming``, so one
 job definition serves both.
@@ -6,15 +6,13 @@ job definition serves both.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import streaming
-from tillstream.session import is_complete, subfolders
+from tillstream.session import is_complete
+from tillstream.sinks.changes import numbered
 
 
 def write_json_lines(
@@ -88,94 +86,6 @@ def publish_to_archive(
     return None
 
 
-def _complete_attempts(spark, folder: str) -> list[str]:
-    """Complete ``attempt=...`` folders inside one batch folder, in name order."""
-    names = sorted(n for n in subfolders(spark, folder) if n.startswith("attempt="))
-    return [n for n in names if is_complete(spark, f"{folder}/{n}")]
-
-
-def _batch_writer(path: str):
-    """Per-batch function writing each micro-batch under ``batch_id=N``.
-
-    Every attempt writes a fresh ``attempt=<id>`` folder, so nothing is ever
-    overwritten or deleted.  A batch that already has a complete attempt (a
-    replay after a restart) is skipped: its rows are determined by the batch
-    id.  Readers use one complete attempt per batch.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{path.rstrip('/')}/batch_id={batch_id}"
-        if not _complete_attempts(batch.sparkSession, folder):
-            batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
-
-    return write
-
-
-def snapshot_writer(path: str):
-    """Per-batch function publishing the whole current result of each batch.
-
-    Used with complete output mode: every batch carries the whole result and
-    lands in its own folder, so readers (:func:`read_snapshot`) always see a
-    complete table, never one being rewritten.
-    """
-    return _batch_writer(path)
-
-
-def changelog_writer(path: str):
-    """Per-batch function recording the batch's updated rows under its batch id.
-
-    Used with update output mode; :func:`read_changelog` and
-    :func:`latest_from_changelog` fold the changelog into the current table.
-    """
-    return _batch_writer(path)
-
-
-def _numbered(spark, path: str, prefix: str) -> list[int]:
-    """Numbers of the complete ``<prefix>=N`` folders inside ``path``, ascending."""
-    nums = [int(n.split("=", 1)[1]) for n in subfolders(spark, path) if n.startswith(prefix + "=")]
-    return sorted(i for i in nums if is_complete(spark, f"{path.rstrip('/')}/{prefix}={i}"))
-
-
-def _batch_folders(spark, path: str) -> list[tuple[int, str]]:
-    """(batch id, chosen complete attempt folder) of every batch with one, ascending."""
-    out = []
-    for name in subfolders(spark, path):
-        if not name.startswith("batch_id="):
-            continue
-        folder = f"{path.rstrip('/')}/{name}"
-        attempts = _complete_attempts(spark, folder)
-        if attempts:
-            out.append((int(name.split("=", 1)[1]), f"{folder}/{attempts[0]}"))
-    return sorted(out)
-
-
-def read_snapshot(spark, path: str, schema) -> DataFrame:
-    """The latest complete snapshot written by :func:`snapshot_writer` (empty if none)."""
-    batches = _batch_folders(spark, path)
-    if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batches[-1][1])
-
-
-def read_changelog(spark, path: str, schema) -> DataFrame:
-    """The complete batches of a changelog written by :func:`changelog_writer`,
-    one attempt each, with their ``batch_id`` (empty if there are none)."""
-    batches = _batch_folders(spark, path)
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not batches:
-        return spark.createDataFrame([], full)
-    with_attempt = T.StructType(full.fields + [T.StructField("attempt", T.StringType())])
-    folders = [folder for _, folder in batches]
-    return spark.read.schema(with_attempt).option("basePath", path).parquet(*folders).drop("attempt")
-
-
-def latest_from_changelog(changelog: DataFrame, keys: list[str]) -> DataFrame:
-    """Current table from a changelog: each key's row from its latest batch."""
-    values = [c for c in changelog.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
-    return changelog.groupBy(*keys).agg(latest).select(*keys, "_row.*")
-
-
 def write_text(df: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write one line per row of a single string column; fails if ``path`` exists.
 
@@ -187,7 +97,6 @@ def write_text(df: DataFrame, path: str, num_files: int | None = None) -> None:
     df.write.mode("errorifexists").text(path)
 
 
-
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as a Parquet table and return the table as written.
 
@@ -199,22 +108,14 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _versions(spark, path: str) -> list[int]:
-    return _numbered(spark, path, "version")
-
-
-def current_version(spark, path: str) -> int | None:
-    """Number of the latest complete version of a versioned table, or None when it has none."""
-    return max(_versions(spark, path), default=None)
-
-
 def read_current_version(spark, path: str, schema=None) -> DataFrame | None:
     """The latest complete version of a versioned table, or None when it has none."""
-    versions = _versions(spark, path)
-    if not versions:
-        return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{path.rstrip('/')}/version={versions[-1]}")
+    for number in reversed(numbered(spark, path, "version")):
+        folder = f"{path.rstrip('/')}/version={number}"
+        if is_complete(spark, folder):
+            return reader.parquet(folder)
+    return None
 
 
 def write_next_version(df: DataFrame, path: str) -> DataFrame:
@@ -224,7 +125,5 @@ def write_next_version(df: DataFrame, path: str) -> DataFrame:
     written last), so a failed run leaves the previous version current, and
     a rerun simply writes another version.
     """
-    spark = df.sparkSession
-    taken = [int(n.split("=", 1)[1]) for n in subfolders(spark, path) if n.startswith("version=")]
-    nxt = max(taken, default=0) + 1
-    return write_table(df, f"{path.rstrip('/')}/version={nxt}")
+    number = max(numbered(df.sparkSession, path, "version"), default=0) + 1
+    return write_table(df, f"{path.rstrip('/')}/version={number}")
