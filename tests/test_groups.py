@@ -31,8 +31,12 @@ def commit_rows(spark, rows):
 def test_shift_clamps_to_log_and_starts_unknown_partitions_at_lo(spark):
     log_df = log_rows(spark, {0: range(100, 110), 1: range(50, 53)})
     commits = commit_rows(spark, [("g", 0, 101, 1), ("g", 0, 109, 2), ("h", 0, 5000, 1)])
-    got = {(r.group_id, r.partition): (r.new_offset, r.records)
-           for r in offsets.replay_counts(offsets.reset_by_shift(commits, log_df, -2), log_df).collect()}
+    positions = offsets.reset_by_shift(commits, log_df, -2)
+    replayed = offsets.shared_replay(positions, log_df)
+    assert sorted((r.partition, r.offset, r.groups) for r in replayed.collect()) == (
+        [(0, o, ["g"]) for o in (107, 108, 109)] + [(1, o, ["g", "h"]) for o in (50, 51, 52)]
+    )
+    got = {(r.group_id, r.partition): (r.new_offset, r.records) for r in offsets.count_shared(positions, replayed).collect()}
     assert got == {("g", 0): (107, 3), ("g", 1): (50, 3), ("h", 0): (110, 0), ("h", 1): (50, 3)}
 
 
@@ -78,15 +82,15 @@ def test_reset_commits_record_new_positions(spark):
     commits = commit_rows(spark, [("g", 0, 104, 1)])
     new = offsets.as_commits(offsets.reset_to_earliest(commits, log_df)).collect()
     assert [(r.group_id, r.partition, r.committed_offset, r.metadata) for r in new] == [("g", 0, 100, "reset")]
-    delivered, positions = offsets.resume_consume(commits, log_df)
-    assert sorted(r.offset for r in delivered.collect()) == list(range(104, 110))
-    assert [(r.partition, r.committed_offset) for r in positions.collect()] == [(0, 110)]
+    positions = offsets.positions_after(offsets.resume_positions(commits, log_df))
+    assert sorted(r.offset for r in offsets.delivered_records(positions, log_df).collect()) == list(range(104, 110))
+    assert [(r.partition, r.committed) for r in positions.collect()] == [(0, 110)]
 
 
 def test_apply_reset_appends_commits(spark, scratch):
     log_df = log_rows(spark, {0: range(100, 110)})
     commits = commit_rows(spark, [("g", 0, 104, 1)])
-    out = groups.apply_reset(spark, offsets.reset_by_shift(commits, log_df, -2), log_df, f"{scratch}/commits")
+    out = groups.apply_reset(spark, offsets.reset_by_shift(commits, log_df, -2), log_df, f"{scratch}/commits", f"{scratch}/first")
     assert [(r.new_offset, r.records) for r in out.collect()] == [(102, 8)]
     written = spark.read.parquet(f"{scratch}/commits").collect()
     assert [(r.group_id, r.partition, r.committed_offset, r.metadata) for r in written] == [("g", 0, 102, "reset")]
@@ -117,3 +121,15 @@ def test_reset_commits_cover_every_group_partition(spark, sf001):
         (r.group_id, r.topic, r.partition, r.new_offset) for r in earliest
     )
     assert {r.metadata for r in rows} == {"reset"}
+
+
+def test_no_group_gets_a_record_twice_as_the_log_grows(spark, scratch):
+    whole, part = log_rows(spark, {0: range(100, 110), 1: range(50, 53)}), log_rows(spark, {0: range(100, 105)})
+    commits = commit_rows(spark, [("ahead", 0, 108, 1), ("behind", 0, 102, 1), ("expired", 0, 3, 1)])
+    rows = groups.consume_rounds(spark, commits, [part, whole, whole], scratch).collect()
+    got = {(r.run, r.group_id, r.partition): (r.start_offset, r.records, r.committed_offset) for r in rows}
+    assert {k: v for k, v in got.items() if k[2] == 0} == {
+        (1, "ahead", 0): (108, 0, 108), (1, "behind", 0): (102, 3, 105), (1, "expired", 0): (105, 0, 105),
+        (2, "ahead", 0): (108, 2, 110), (2, "behind", 0): (105, 5, 110), (2, "expired", 0): (105, 5, 110),
+        (3, "ahead", 0): (110, 0, 110), (3, "behind", 0): (110, 0, 110), (3, "expired", 0): (110, 0, 110),
+    }

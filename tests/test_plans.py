@@ -7,7 +7,7 @@ import io
 
 from tillstream.operators import log, offsets
 from tillstream.plans import feed, lines, topic
-from tillstream.session import read_table
+from tillstream.session import broadcast_if_small, read_table
 
 
 def plan_of(df) -> str:
@@ -59,7 +59,9 @@ def test_payloads_are_parsed_once(spark, sf001):
 
 
 def test_replay_broadcasts_positions_and_leaves_the_log_in_place(spark, sf001):
-    tree = tree_of(plan_of(offsets.resume_consume(read_table(spark, sf001, "offset_commits"), read_table(spark, sf001, "topic_log"))[0]))
+    commits, records = read_table(spark, sf001, "offset_commits"), read_table(spark, sf001, "topic_log")
+    positions = broadcast_if_small(offsets.resume_positions(commits, records))
+    tree = tree_of(plan_of(offsets.delivered_records(positions, records)))
     assert any("BroadcastHashJoin" in line for line in tree)
     assert all("BroadcastExchange" in line for line in tree if "Exchange" in line)
 

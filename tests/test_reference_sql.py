@@ -34,6 +34,7 @@ CASES = [
     (groups.consumer_group_describe, groups.CONSUMER_GROUP_DESCRIBE_SQL),
     (groups.group_reset_earliest, groups.GROUP_RESET_EARLIEST_SQL),
     (groups.group_reset_shift, groups.GROUP_RESET_SHIFT_SQL),
+    (groups.group_consume_rounds, groups.GROUP_CONSUME_ROUNDS_SQL),
     (groups.group_lag_summary, groups.GROUP_LAG_SUMMARY_SQL),
     (groups.group_positions_current, groups.GROUP_POSITIONS_CURRENT_SQL),
     (groups.expired_group_positions, groups.EXPIRED_GROUP_POSITIONS_SQL),

@@ -74,6 +74,9 @@ def retry_duplicates(records: DataFrame) -> DataFrame:
     return groups.where(F.col("copies") >= 2)
 
 
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def one_json_object(text) -> Column:
     """True when the text (white space around it ignored) is exactly one JSON object.
 
@@ -84,8 +87,7 @@ def one_json_object(text) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _corrupt_record string", strict)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _corrupt_record string", _STRICT)
     whole = field.getField("_corrupt_record").isNull() & field.getField("v").isNotNull()
     return F.coalesce(text.rlike(r"^\s*\{") & (elements == 1) & whole, F.lit(False))
 
@@ -98,8 +100,19 @@ def with_invoice(records: DataFrame, schema: T.StructType = INVOICE_SCHEMA) -> D
     others survive.  Pass a narrower schema when only a few fields are needed;
     Spark then skips the rest of each document.
     """
-    whole = one_json_object(utf8_text("value"))
-    return with_computed_once(records, invoice=F.when(whole, parse_payload("value", schema)))
+    text = utf8_text("value")
+    wrapped = T.StructType([T.StructField("v", schema), T.StructField("_corrupt_record", T.StringType())])
+    first = F.struct(
+        F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), wrapped, _STRICT).alias("typed"),
+        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias("elements"),
+    )
+
+    def judged(read: Column) -> Column:
+        # Only a record that fails this parse is read again, to tell a field of the wrong kind from malformed text.
+        clean = (read["elements"] == 1) & read["typed"]["_corrupt_record"].isNull()
+        return F.when(clean, read["typed"]["v"]).when(one_json_object(text), parse_payload("value", schema))
+
+    return with_computed_once(records, invoice=F.get(F.transform(F.array(first), judged), F.lit(0)))
 
 
 def loyalty_value(invoice: Column, rate: float = LOYALTY_RATE) -> Column:

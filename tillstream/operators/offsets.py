@@ -146,9 +146,25 @@ def replay(positions: DataFrame, records: DataFrame, start: str = "new_offset",
     return joined.where(F.col("offset") >= F.col(start))
 
 
-def replay_counts(positions: DataFrame, records: DataFrame, start: str = "new_offset", measured: bool = False) -> DataFrame:
-    """Positions with the number of records replayed from each (0 when none)."""
-    counts = replay(positions, records, start, measured).groupBy(*POSITION_KEY).agg(F.count(F.lit(1)).alias("records"))
+def shared_replay(positions: DataFrame, records: DataFrame, start: str = "new_offset") -> DataFrame:
+    """Every record that some group reads from its position on, once, with the ``groups`` that read it.
+
+    The start offsets are gathered into one row per partition, so what is written
+    for a replay does not grow with the number of groups.
+    """
+    starts = positions.where(F.col(start).isNotNull()).groupBy("topic", "partition").agg(
+        F.min(start).alias("_first"), F.sort_array(F.collect_list(F.struct(F.col(start).alias("start"), "group_id"))).alias("_starts")
+    )
+    joined = records.join(broadcast_if_small(starts), ["topic", "partition"]).where(F.col("offset") >= F.col("_first"))
+    reading = F.filter("_starts", lambda s: s["start"] <= F.col("offset"))
+    return joined.withColumn("groups", F.transform(reading, lambda s: s["group_id"])).drop("_first", "_starts")
+
+
+def count_shared(positions: DataFrame, replayed: DataFrame, start: str = "new_offset") -> DataFrame:
+    """Positions with the number of records of :func:`shared_replay` that each group reads (0 when none)."""
+    by_readers = replayed.groupBy("topic", "partition", "groups").agg(F.count(F.lit(1)).alias("n"))
+    each = by_readers.select("topic", "partition", F.explode("groups").alias("group_id"), "n")
+    counts = each.groupBy(*POSITION_KEY).agg(F.sum("n").alias("records"))
     return positions.join(counts, POSITION_KEY, "left").select(
         *POSITION_KEY, start, F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")
     )
@@ -173,11 +189,12 @@ def resume_positions(commits: DataFrame, records: DataFrame) -> DataFrame:
     return rows.select(*POSITION_KEY, start.alias("start"), F.col("hi"))
 
 
-def resume_consume(commits: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(delivered, new_commits)``: records each group reads when it resumes, and the
-    positions it commits after reading (the log end of each partition it consumed)."""
-    pos = broadcast_if_small(resume_positions(commits, records))
-    read = replay(pos, records, "start", measured=True).where(F.col("offset") < F.col("hi"))
-    delivered = read.select(*POSITION_KEY, "offset", utf8_text("value").alias("value"))
-    new_commits = as_commits(pos.select(*POSITION_KEY, "hi"), "hi", "")
-    return delivered, new_commits
+def delivered_records(positions: DataFrame, records: DataFrame) -> DataFrame:
+    """Records each group reads from ``start`` to the log end ``hi`` of its positions (already measured)."""
+    read = replay(positions, records, "start", measured=True).where(F.col("offset") < F.col("hi"))
+    return read.select(*POSITION_KEY, "offset", utf8_text("value").alias("value"))
+
+
+def positions_after(positions: DataFrame) -> DataFrame:
+    """Positions with ``committed``: the log end, or the start where a group already stood beyond it."""
+    return positions.withColumn("committed", F.greatest("start", "hi"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators import offsets
+from tillstream.operators.log import partition_bounds
 from tillstream.session import broadcast_if_small, new_work_dir, path_exists, read_table
 from tillstream.sinks import write_table
 
@@ -83,28 +86,19 @@ FROM cur JOIN bounds USING (topic, "partition") WHERE cur.committed < bounds.lo
 
 
 def apply_reset(
-    spark: SparkSession, positions: DataFrame, records: DataFrame, commits_path: str, delivery_path: str | None = None
+    spark: SparkSession, positions: DataFrame, records: DataFrame, commits_path: str, delivery_path: str
 ) -> DataFrame:
     """Record new group positions as commits (appended to the commit table at
     ``commits_path``) and replay the records from them; returns each position
     with the number of records replayed.
 
-    With ``delivery_path`` the replayed records (group, topic, partition,
-    offset, key, value, timestamp) are written there for the consumers, and
-    the counts are taken from that stored table.
+    A replayed record is written to ``delivery_path`` once, with the groups that
+    read it, and the counts are taken from that stored table.
     """
     small = broadcast_if_small(positions)
     offsets.as_commits(small).write.mode("append").parquet(commits_path)
-    if delivery_path is None:
-        return offsets.replay_counts(small, records, measured=True)
-    replayed = offsets.replay(small, records, measured=True).select(
-        *offsets.POSITION_KEY, "offset", "key", "value", "timestamp"
-    )
-    stored = write_table(replayed, delivery_path)
-    counts = stored.groupBy(*offsets.POSITION_KEY).agg(F.count(F.lit(1)).alias("records"))
-    return small.join(counts, offsets.POSITION_KEY, "left").select(
-        *offsets.POSITION_KEY, "new_offset", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")
-    )
+    replayed = offsets.shared_replay(small, records).select("topic", "partition", "offset", "key", "value", "timestamp", "groups")
+    return offsets.count_shared(small, write_table(replayed, delivery_path))
 
 
 def group_reset_earliest(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,14 +144,68 @@ def consume_round(spark: SparkSession, commits: DataFrame, records: DataFrame, c
     Positions are the latest of ``commits`` and of the commit table at
     ``commits_path``.  The records are written to ``delivery_path`` first and the
     new positions appended to the commit table after that, so the next round
-    starts where this one ended, and a failed read commits nothing.
+    starts where this one ended, and a failed read commits nothing.  No position
+    moves back, also where a group already stood beyond the end of ``records``.
     """
+    return _consume(spark, commits, records, commits_path, delivery_path)[0]
+
+
+def _consume(
+    spark: SparkSession, commits: DataFrame, records: DataFrame, commits_path: str, delivery_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """The delivered records of a round, and the positions it started from and committed."""
     if path_exists(spark, f"{commits_path}/_SUCCESS"):
         commits = commits.unionByName(spark.read.schema(commits.schema).parquet(commits_path))
-    delivered, new_commits = offsets.resume_consume(commits, records)
-    stored = write_table(delivered, delivery_path)
-    new_commits.write.mode("append").parquet(commits_path)
-    return stored
+    positions = broadcast_if_small(offsets.positions_after(offsets.resume_positions(commits, records)))
+    stored = write_table(offsets.delivered_records(positions, records), delivery_path)
+    offsets.as_commits(positions, "committed", "").write.mode("append").parquet(commits_path)
+    return stored, positions
+
+
+def consume_rounds(spark: SparkSession, commits: DataFrame, logs: list[DataFrame], work: str) -> DataFrame:
+    """Let every group consume a log as it grows: one round for each state of the log in ``logs``.
+
+    Returns, per round, group and partition, where the group started, how many
+    records it was given, and the position it committed.
+    """
+    rounds = []
+    for number, records in enumerate(logs, 1):
+        stored, positions = _consume(spark, commits, records, f"{work}/commits", f"{work}/delivered-{number}")
+        counts = stored.groupBy(*offsets.POSITION_KEY).agg(F.count(F.lit(1)).alias("records"))
+        rounds.append(
+            positions.where("hi IS NOT NULL").join(counts, offsets.POSITION_KEY, "left").select(
+                F.lit(number).alias("run"), *offsets.POSITION_KEY, F.col("start").alias("start_offset"),
+                F.coalesce("records", F.lit(0)).alias("records"), F.col("committed").alias("committed_offset"),
+            )
+        )
+    return reduce(DataFrame.unionByName, rounds)
+
+
+def group_consume_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every group consumes the log in two rounds, the first while only half of each partition is there."""
+    commits, records = _tables(spark, folder)
+    middle = F.col("lo") + F.ceil((F.col("hi") - F.col("lo")) / 2)
+    ends = broadcast_if_small(partition_bounds(records).select("topic", "partition", middle.alias("_middle")))
+    half = records.join(ends, ["topic", "partition"]).where("offset < _middle").drop("_middle")
+    return consume_rounds(spark, commits, [half, records], new_work_dir(spark, "consume-rounds"))
+
+
+GROUP_CONSUME_ROUNDS_SQL = f"""
+WITH {_CURRENT_SQL},
+seen AS (SELECT t.*, t."offset" < lo + ceil((hi - lo) / 2) AS early FROM topic_log t JOIN bounds USING (topic, "partition")),
+ends AS (SELECT topic, "partition", max("offset") FILTER (early) + 1 AS half, max("offset") + 1 AS hi FROM seen GROUP BY ALL),
+first AS (SELECT gp.group_id, gp.topic, gp."partition", half, ends.hi,
+                 CASE WHEN committed >= lo THEN committed ELSE half END AS start_offset
+          FROM gp JOIN ends USING (topic, "partition") LEFT JOIN cur USING (group_id, topic, "partition")),
+runs AS (SELECT 1 AS run, * FROM first
+         UNION ALL BY NAME
+         SELECT 2 AS run, group_id, topic, "partition", half, hi, greatest(start_offset, half) AS start_offset FROM first)
+SELECT run, group_id, topic, "partition", start_offset,
+       (SELECT count(*) FROM seen WHERE seen.topic = runs.topic AND seen."partition" = runs."partition"
+                                    AND seen."offset" >= start_offset AND (early OR run = 2)) AS records,
+       greatest(start_offset, CASE run WHEN 1 THEN half ELSE hi END) AS committed_offset
+FROM runs
+"""
 
 
 def group_resume_consume(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,6 +218,6 @@ def group_reset_commits(spark: SparkSession, folder: str) -> DataFrame:
     """The commit rows a reset to the earliest offsets writes: one per group and
     partition of its topics, with the new offset and metadata ``reset``."""
     commits, records = _tables(spark, folder)
-    path = f"{new_work_dir(spark, 'reset-commits')}/commits"
-    apply_reset(spark, offsets.reset_to_earliest(commits, records), records, path)
-    return spark.read.parquet(path).select("group_id", "topic", "partition", "committed_offset", "metadata")
+    work = new_work_dir(spark, "reset-commits")
+    apply_reset(spark, offsets.reset_to_earliest(commits, records), records, f"{work}/commits", f"{work}/replayed")
+    return spark.read.parquet(f"{work}/commits").select("group_id", "topic", "partition", "committed_offset", "metadata")

@@ -16,10 +16,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import streaming
-from tillstream.functions.json import parse_payload
 from tillstream.functions.text import utf8_text
 from tillstream.operators import invoices as inv
-from tillstream.operators import log
+from tillstream.operators import log, sales
 from tillstream.operators import words as wd
 from tillstream.schemas import ENVELOPE_SCHEMA, INVOICE_FIELDS, INVOICE_SCHEMA
 from tillstream.session import broadcast_if_small, new_work_dir, table_path
@@ -149,8 +148,7 @@ def running_count_job(
 
 def store_keys(records: DataFrame) -> DataFrame:
     """StoreID of each invoice record (null for malformed, null or empty values)."""
-    inv_records = log.of_topic(records, log.INVOICE_TOPIC)
-    return inv_records.select(parse_payload("value", STORE_ONLY_SCHEMA).getField("StoreID").alias("StoreID"))
+    return log.with_invoice(log.of_topic(records, log.INVOICE_TOPIC), STORE_ONLY_SCHEMA).select("invoice.StoreID")
 
 
 def branch_keys(records: DataFrame) -> DataFrame:
@@ -164,6 +162,46 @@ def read_running_counts(spark: SparkSession, changelog_dir: str, key: str, name:
     return latest_from_changelog(read_changelog(spark, changelog_dir, schema), [key]).select(key, name)
 
 
+def sales_changes_job(
+    records: DataFrame, changes_dir: str, checkpoint: str, trigger: str | None = streaming.EVERY_MINUTE
+) -> StreamingQuery:
+    """Append what each batch of invoice records changes in the hourly sales (see :func:`tillstream.operators.sales.sales_changes`)."""
+    return streaming.start(
+        sales.sales_changes(records), checkpoint, fmt="parquet", path=changes_dir, trigger=trigger, query_name="sales-changes"
+    )
+
+
+def hourly_sales_job(
+    changes: DataFrame, changelog_dir: str, checkpoint: str, trigger: str | None = streaming.EVERY_MINUTE
+) -> StreamingQuery:
+    """Add up the changes that :func:`sales_changes_job` writes, and publish the changed hours after each batch."""
+    return streaming.start(
+        sales.hourly_totals(changes), checkpoint, output_mode="update", trigger=trigger,
+        foreach_batch=changelog_writer(changelog_dir, ["StoreID", "hour"]), query_name="hourly-sales",
+    )
+
+
+def read_hourly_sales(spark: SparkSession, changelog_dir: str) -> DataFrame:
+    """Current sales and tax per store and till hour; hours whose invoices all moved away have no row."""
+    totals = latest_from_changelog(read_changelog(spark, changelog_dir, sales.CHANGE_SCHEMA), ["StoreID", "hour"])
+    return totals.where("invoices > 0").withColumn("hour", F.col("hour").cast("timestamp"))
+
+
+def run_hourly_sales(records: DataFrame, work: str) -> None:
+    """Take in what ``records`` (a stream) holds by now, and bring the sales under ``work`` up to date."""
+    spark = records.sparkSession
+    _run(sales_changes_job(records, f"{work}/changes", f"{work}/checkpoint-changes", streaming.AVAILABLE_NOW))
+    changes = spark.readStream.schema(sales.CHANGE_SCHEMA).parquet(f"{work}/changes")
+    _run(hourly_sales_job(changes, f"{work}/sales", f"{work}/checkpoint-sales", streaming.AVAILABLE_NOW))
+
+
+def store_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and tax per store and till hour from the invoice topic stream, each invoice counted once."""
+    work = new_work_dir(spark, "hourly-sales")
+    run_hourly_sales(_archive_stream(spark, folder, "topic_log", [log.INVOICE_TOPIC]), work)
+    return read_hourly_sales(spark, f"{work}/sales")
+
+
 def word_count_job(
     lines: DataFrame, snapshot_dir: str, checkpoint: str, trigger: str | None = streaming.EVERY_MINUTE,
     column: str = "value", sep: str = " ", output_mode: str = "complete",

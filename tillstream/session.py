@@ -77,6 +77,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, in epoch milliseconds; None if it does not exist."""
+    hpath, fs = _file_system(spark, path)
+    return fs.getFileStatus(hpath).getModificationTime() if fs.exists(hpath) else None
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly inside ``path`` (none if it does not exist)."""
     hpath, fs = _file_system(spark, path)

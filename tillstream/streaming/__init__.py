@@ -7,6 +7,7 @@ stopped without repeating or losing output.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -67,3 +68,27 @@ def wait(query: StreamingQuery, timeout_seconds: float | None = None) -> Streami
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
     return query
+
+
+def finish_batch(query: StreamingQuery, poll_seconds: float = 0.1) -> None:
+    """Stop a query once the batch it is working on is committed; an idle query stops at once.
+
+    If another batch begins before the stop takes effect, that batch is run anew
+    when the query starts again, so no row is lost or repeated.
+    """
+    number = lambda: (query.lastProgress or {}).get("batchId")
+    seen = number()
+    while query.isActive and query.status["isTriggerActive"] and number() == seen:
+        time.sleep(poll_seconds)
+    query.stop()
+
+
+def run_until(query: StreamingQuery, stop_requested: Callable[[], bool], poll_seconds: float = 0.5) -> None:
+    """Wait until a query ends by itself, or finish its batch and stop it once asked to; re-raise its failure."""
+    while not query.awaitTermination(poll_seconds):
+        if stop_requested():
+            finish_batch(query)
+            break
+    error = query.exception()
+    if error is not None:
+        raise RuntimeError(f"streaming query failed: {error}")
