@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstream.operators import log
 from tillstream.operators.invoices import count_rows_by
+from tillstream.operators.repair import repair_invoices
+from tillstream.schemas import ENVELOPE_SCHEMA, INVOICE_FIELDS, INVOICE_SCHEMA
 from tillstream.session import broadcast_if_small, new_work_dir, path_exists, read_table
 from tillstream.sinks import publish_to_archive, write_table
 from tillstream.sources import read_log_archive
@@ -123,16 +126,52 @@ def quarantine_invoices(records: DataFrame, path: str) -> tuple[DataFrame, DataF
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     checked.write.partitionBy("outcome").parquet(path)
-    spark = records.sparkSession
-    schema = checked.drop("outcome").schema
+    clean = _with_outcome(records.sparkSession, path, "clean").drop("reason", "payload")
+    return clean, _with_outcome(records.sparkSession, path, "quarantine").select("partition", "offset", "reason", "payload")
 
-    def part(outcome: str) -> DataFrame:
-        where = f"{path}/outcome={outcome}"
-        return spark.read.schema(schema).parquet(where) if path_exists(spark, where) else spark.createDataFrame([], schema)
 
-    clean = part("clean").drop("reason", "payload")
-    rejected = part("quarantine").select("partition", "offset", "reason", "payload")
-    return clean, rejected
+CHECKED_SCHEMA = T.StructType(
+    [ENVELOPE_SCHEMA[c] for c in ("topic", "partition", "offset", "timestamp")]
+    + [T.StructField("reason", T.StringType()), T.StructField("payload", T.StringType())]
+    + INVOICE_SCHEMA.fields
+)
+
+
+def _with_outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    where = f"{path}/outcome={outcome}"
+    return spark.read.schema(CHECKED_SCHEMA).parquet(where) if path_exists(spark, where) else spark.createDataFrame([], CHECKED_SCHEMA)
+
+
+RECORD_KEY = ["topic", "partition", "offset"]
+
+
+def clean_invoices(spark: SparkSession, path: str) -> DataFrame:
+    """The clean invoice table at ``path``, repaired records included."""
+    return _with_outcome(spark, path, "clean").unionByName(_with_outcome(spark, path, "repaired")).drop("reason", "payload")
+
+
+def quarantined_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records that are still in quarantine at ``path``."""
+    repaired = _with_outcome(spark, path, "repaired").select(*RECORD_KEY)
+    return _with_outcome(spark, path, "quarantine").join(repaired, RECORD_KEY, "left_anti").select(*RECORD_KEY, "timestamp", "reason", "payload")
+
+
+def repair_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Move repairable records from the quarantine at ``path`` to its clean table.
+
+    Records repaired before are out of quarantine, so a rerun adds none twice.
+    Returns all repaired records.
+    """
+    found = repair_invoices(quarantined_records(spark, path)).select(*RECORD_KEY, "timestamp", "invoice.*")
+    found.write.mode("append").parquet(f"{path}/outcome=repaired")
+    return _with_outcome(spark, path, "repaired").drop("reason", "payload")
+
+
+def invoice_quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined invoice records that only had names in the wrong case or numbers sent as text, repaired."""
+    path = f"{new_work_dir(spark, 'quarantine-repair')}/invoices"
+    quarantine_invoices(_topic(spark, folder, log.INVOICE_TOPIC), path)
+    return repair_quarantine(spark, path).select("partition", "offset", *INVOICE_FIELDS)
 
 
 def invoice_quarantine(spark: SparkSession, folder: str) -> DataFrame:
