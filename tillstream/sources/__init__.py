@@ -9,12 +9,14 @@ so downstream operators never know which one they got.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream.schemas import ENVELOPE_SCHEMA
+from tillstream.sources.split_csv import csv_records
 
 # RFC 4180 dialect: fields quoted with double quotes, quotes doubled inside them.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+CSV_OPTIONS = {"quote": '"', "escape": '"'}
 
 
 def read_csv(
@@ -22,25 +24,34 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     infer_schema: bool = False,
-    multi_line: bool = True,
     null_value: str | None = None,
 ) -> DataFrame:
     """Read CSV files with a header row.
 
-    Without a schema every column is text, unless ``infer_schema`` asks Spark
-    to scan the data for types.  ``multi_line`` lets quoted fields hold line
-    breaks (each file is then read by one task, so land many files rather
-    than one huge one).  ``null_value`` names a text, such as ``NA``, to
-    read as null.
+    Quoted fields may hold line breaks, and large files are read by many tasks
+    (see :mod:`tillstream.sources.split_csv`).  Without a schema every column is
+    text, unless ``infer_schema`` asks Spark to scan the data for types.
+    ``null_value`` names a text, such as ``NA``, to read as null.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", str(infer_schema).lower())
-    return reader.csv(path)
+    options = CSV_OPTIONS if null_value is None else CSV_OPTIONS | {"nullValue": null_value}
+    records = csv_records(spark, path)
+    if schema is None:
+        names = spark.read.options(**options, header="true", multiLine="true").csv(path).columns
+        types = [T.StringType()] * len(names)
+        if infer_schema:
+            types = _inferred_types(records, options) or types
+        schema = T.StructType([T.StructField(n, t) for n, t in zip(names, types)])
+    # Plain names while parsing, as a header may name a column anything.
+    fields = ", ".join(f"c{i} {f.dataType.simpleString()}" for i, f in enumerate(schema.fields))
+    return records.select(F.from_csv("record", fields, options).alias("row")).select("row.*").toDF(*schema.names)
+
+
+def _inferred_types(records: DataFrame, options: dict[str, str]) -> list[T.DataType]:
+    """The types Spark's CSV reader finds for the columns of text ``records``."""
+    spark = records.sparkSession
+    texts = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.options(**options, inferSchema="true")._jreader
+    return [f.dataType for f in DataFrame(reader.csv(texts), spark).schema.fields]
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -187,8 +198,3 @@ def stream_log_archive(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.parquet(folder)
     return df.where(df.topic.isin(topics)) if topics else df
-
-
-def rows_frame(spark: SparkSession, rows: list, schema: T.StructType | str) -> DataFrame:
-    """Distribute a small list of rows given by the caller."""
-    return spark.createDataFrame(rows, schema)
