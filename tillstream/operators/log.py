@@ -115,6 +115,22 @@ def with_invoice(records: DataFrame, schema: T.StructType = INVOICE_SCHEMA) -> D
     return with_computed_once(records, invoice=F.get(F.transform(F.array(first), judged), F.lit(0)))
 
 
+def evolving_invoices(records: DataFrame) -> DataFrame:
+    """Invoice records with their declared fields, and ``extra``: a JSON object of all other top-level fields.
+
+    Names count in exact case.  A field nobody declared is hence kept from the
+    first record that has it, without a change of schema or a restart, and rows
+    written before stay readable.  ``extra`` is null if there are no such fields;
+    values that are not one whole JSON object give no row.
+    """
+    declared = F.array(*[F.lit(f) for f in INVOICE_SCHEMA.names])
+    fields = F.try_variant_get(F.try_parse_json(utf8_text("value")), "$", "map<string,variant>")
+    others = F.map_filter(fields, lambda name, _: ~F.array_contains(declared, name))
+    rows = with_computed_once(with_invoice(records).where("invoice IS NOT NULL"), _others=others)
+    extra = F.when(F.size("_others") > 0, F.to_json(F.to_variant_object("_others")))
+    return rows.select("partition", "offset", "invoice.*", extra.alias("extra"))
+
+
 def loyalty_value(invoice: Column, rate: float = LOYALTY_RATE) -> Column:
     """JSON of card number, amount and unrounded points; null fields are omitted."""
     amount = invoice.getField("TotalAmount")

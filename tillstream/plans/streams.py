@@ -24,6 +24,7 @@ from tillstream.schemas import ENVELOPE_SCHEMA, INVOICE_FIELDS, INVOICE_SCHEMA
 from tillstream.session import broadcast_if_small, new_work_dir, table_path
 from tillstream.sinks import publish_to_archive, read_current_version, write_json_lines, write_next_version
 from tillstream.sinks.changes import changelog_writer, latest_from_changelog, read_changelog, read_snapshot, snapshot_writer
+from tillstream.sinks.messages import as_messages, send_to_archive
 from tillstream.sources import read_log_archive, stream_json_files, stream_lines, stream_log_archive
 
 FLAT_FILE_SCHEMA = T.StructType(
@@ -124,14 +125,24 @@ def loyalty_notifications_job(
     )
 
 
-def publish_loyalty_job(
+def send_loyalty_job(
     records: DataFrame, archive_dir: str, checkpoint: str, trigger: str | None = streaming.EVERY_MINUTE,
     topic_name: str = "notifications",
 ) -> StreamingQuery:
-    """Publish loyalty messages for new invoice records to the notifications topic
-    (here a topic archive; with Kafka, :func:`tillstream.sinks.publish_to_kafka`)."""
-    messages = log.loyalty_notifications(log.of_topic(records, log.INVOICE_TOPIC))
-    return publish_to_archive(messages, archive_dir, topic_name, checkpoint, trigger, "loyalty-publisher")
+    """Send loyalty messages for new invoice records to an archive of the notifications topic.
+
+    Read them with :func:`tillstream.sinks.messages.each_message_once`.
+    """
+    notifications = log.loyalty_notifications(log.of_topic(records, log.INVOICE_TOPIC))
+    return send_to_archive(as_messages(notifications, log.INVOICE_TOPIC, topic_name), archive_dir, checkpoint, trigger)
+
+
+def ingest_evolving_job(
+    records: DataFrame, table_dir: str, checkpoint: str, trigger: str | None = streaming.EVERY_MINUTE
+) -> StreamingQuery:
+    """Append invoice records to a table that also keeps the fields the declared schema lacks (see :func:`tillstream.operators.log.evolving_invoices`)."""
+    rows = log.evolving_invoices(log.of_topic(records, log.INVOICE_TOPIC))
+    return streaming.start(rows, checkpoint, fmt="parquet", path=table_dir, trigger=trigger, query_name="evolving-ingest")
 
 
 def running_count_job(
@@ -267,10 +278,19 @@ def loyalty_notifications_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "loyalty-stream")
     records = _archive_stream(spark, folder, "topic_log", [log.INVOICE_TOPIC])
     _run(loyalty_notifications_job(records, f"{work}/out", f"{work}/checkpoint", streaming.AVAILABLE_NOW))
-    _run(publish_loyalty_job(records, f"{work}/published", f"{work}/checkpoint-publish", streaming.AVAILABLE_NOW))
+    messages = spark.readStream.schema(NOTIFICATION_OUT_SCHEMA).parquet(f"{work}/out")
+    _run(publish_to_archive(messages, f"{work}/published", "notifications", f"{work}/checkpoint-publish", streaming.AVAILABLE_NOW))
     return spark.read.schema(NOTIFICATION_OUT_SCHEMA).parquet(f"{work}/out")
 
 
+def invoice_evolving_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice records streamed into a table, with all fields that the declared schema lacks."""
+    work = new_work_dir(spark, "evolving-ingest")
+    records = _archive_stream(spark, folder, "topic_log", [log.INVOICE_TOPIC])
+    _run(ingest_evolving_job(records, f"{work}/table", f"{work}/checkpoint", streaming.AVAILABLE_NOW))
+    return spark.read.parquet(f"{work}/table")
+
+
 def store_running_invoice_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of invoice records per store from the topic stream."""
     work = new_work_dir(spark, "store-running-count")
