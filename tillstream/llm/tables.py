@@ -19,14 +19,6 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def free_name(df: DataFrame, wanted: str) -> str:
-    """``wanted``, with underscores appended until no column of ``df`` has that name."""
-    taken = {c.lower() for c in df.columns}
-    while wanted.lower() in taken:
-        wanted += "_"
-    return wanted
-
-
 def partition_of(row: Column) -> Column:
     """Partition number inside a ``monotonically_increasing_id``."""
     return F.shiftright(row, 33)
