@@ -72,6 +72,14 @@ def test_python_folding_runs_after_the_first_aggregation(spark, sf001):
     assert any("HashAggregate" in line for line in tree[python_at + 1:])
 
 
+def test_lines_without_marks_stay_out_of_python(spark, sf001):
+    for job in (lines.word_count_folded, lines.approx_word_frequency):
+        tree = tree_of(plan_of(job(spark, sf001)))
+        plain = tree[next(i for i, line in enumerate(tree) if "Union" in line):]
+        plain = plain[: next(i for i, line in enumerate(plain) if "Scan" in line) + 1]
+        assert len(plain) > 2 and not any("Python" in line for line in plain)
+
+
 def test_loyalty_messages_need_no_shuffle_and_no_python(spark, sf001):
     records = log.of_topic(read_table(spark, sf001, "topic_log"), log.INVOICE_TOPIC)
     tree = tree_of(plan_of(log.loyalty_notifications(records)))

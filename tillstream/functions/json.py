@@ -42,11 +42,6 @@ def encode_json_bytes(struct: Column, keep_nulls: bool = True) -> Column:
     return F.encode(encode_json(struct, keep_nulls), "UTF-8")
 
 
-def build_struct(**fields: Column) -> Column:
-    """A struct of named expressions, in argument order."""
-    return F.struct(*[_col(v).alias(k) for k, v in fields.items()])
-
-
 def with_computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns whose expressions are evaluated exactly once per row.
 

@@ -70,14 +70,18 @@ def strip_space(c) -> Column:
 
 
 def word_runs(c) -> Column:
-    """Array of maximal runs of letters, marks and digits of the normalised text; no empty entries.
+    """Array of maximal runs of letters, marks and digits; no empty entries."""
+    return F.filter(F.split(_col(c), WORD_SEPARATOR, -1), lambda w: w != F.lit(""))
 
-    A mark that follows a sign may belong to it (an equals sign and a stroke are
-    one "not equal" sign), so such texts are normalised before they are cut.
+
+def composed_signs(c) -> Column:
+    """The text, normalised if a mark follows a sign.
+
+    Such a mark may belong to the sign (an equals sign and a stroke are one "not
+    equal" sign), which counts when the text is cut into words.
     """
     c = _col(c)
-    text = F.coalesce(_fold_series(F.when(c.rlike(_MARKED_SIGN), c)), c)
-    return F.filter(F.split(text, WORD_SEPARATOR, -1), lambda w: w != F.lit(""))
+    return F.coalesce(_fold_series(F.when(c.rlike(_MARKED_SIGN), c)), c)
 
 
 _MARKED_SIGN = r"[^\p{L}\p{M}\p{Nd}]\p{M}"
@@ -136,6 +140,12 @@ def nfc_sensitive_class() -> str:
     return "[\\p{M}" + body + "]"
 
 
+def needs_nfc(c) -> Column:
+    """True for text that NFC normalisation may change."""
+    c = _col(c)
+    return c.rlike(_MAYBE_NFC_SENSITIVE) & c.rlike(nfc_sensitive_class())
+
+
 def fold_words(c) -> Column:
     """NFC-normalise, then lower-case (locale-independent).
 
@@ -146,5 +156,4 @@ def fold_words(c) -> Column:
     and the rest are passed to it as nulls, so their text never leaves the JVM.
     """
     c = _col(c)
-    needs_nfc = c.rlike(_MAYBE_NFC_SENSITIVE) & c.rlike(nfc_sensitive_class())
-    return F.coalesce(_fold_series(F.when(needs_nfc, c)), F.lower(c))
+    return F.coalesce(_fold_series(F.when(needs_nfc(c), c)), F.lower(c))

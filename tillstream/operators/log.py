@@ -15,6 +15,7 @@ from tillstream.functions.records import format_keyed_line
 from tillstream.functions.text import is_blank, utf8_is_valid, utf8_text
 from tillstream.operators.invoices import latest_per_key
 from tillstream.schemas import INVOICE_SCHEMA, with_corrupt_column
+from tillstream.session import broadcast_if_small
 
 INVOICE_TOPIC = "pos-invoices"
 TELLER_TOPIC = "teller-events"
@@ -69,9 +70,16 @@ def topic_counts(records: DataFrame) -> DataFrame:
 
 
 def retry_duplicates(records: DataFrame) -> DataFrame:
-    """Groups of records with identical topic, key bytes and value bytes, appended twice or more."""
-    groups = records.groupBy("topic", "key", "value").agg(F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") >= 2)
+    """Groups of records with identical topic, key bytes and value bytes, appended twice or more.
+
+    Hashes are counted first, so that only payloads whose hash repeats are
+    shuffled and compared; the repeated hashes go to the log by a size-checked
+    broadcast.
+    """
+    hashed = records.withColumn("_hash", F.xxhash64("topic", "key", "value"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    groups = hashed.join(broadcast_if_small(repeated), "_hash", "left_semi").groupBy("topic", "key", "value")
+    return groups.agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
 
 
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

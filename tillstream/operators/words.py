@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.text import fold_words, positioned_tokens, split_tokens, word_runs
+from tillstream.functions.text import composed_signs, fold_words, needs_nfc, positioned_tokens, split_tokens, word_runs
 
 
 def line_tokens(lines: DataFrame, column: str = "value", sep: str = " ", key: str = "line_id") -> DataFrame:
@@ -25,6 +25,16 @@ def token_counts(lines: DataFrame, column: str = "value", sep: str = " ") -> Dat
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def raw_words(lines: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The words of the lines as they are written: of those that normalisation leaves alone, and of the others.
+
+    Only the second frame passes through Python.
+    """
+    other = F.coalesce(needs_nfc(column), F.lit(False))
+    plain = lines.where(~other).select(F.explode(word_runs(column)).alias("raw"))
+    return plain, lines.where(other).select(composed_signs(column).alias("text")).select(F.explode(word_runs("text")).alias("raw"))
+
+
 def folded_word_counts(lines: DataFrame, column: str = "value") -> DataFrame:
     """Occurrences of words with case, Unicode form and punctuation ignored.
 
@@ -33,8 +43,8 @@ def folded_word_counts(lines: DataFrame, column: str = "value") -> DataFrame:
     distinct spellings folded and their counts merged, so the normaliser sees
     the vocabulary, not the text.
     """
-    raw = lines.select(F.explode(word_runs(column)).alias("raw"))
-    raw_counts = raw.groupBy("raw").agg(F.count(F.lit(1)).alias("n"))
+    plain, others = raw_words(lines, column)
+    raw_counts = plain.union(others).groupBy("raw").agg(F.count(F.lit(1)).alias("n"))
     folded = raw_counts.select(fold_words("raw").alias("word"), "n")
     return folded.groupBy("word").agg(F.sum("n").cast("bigint").alias("count"))
 
@@ -79,7 +89,8 @@ def frequent_words(
     tracked = TRACKED_PER_WORD * math.ceil(1 / report_share)
     if tracked > MOST_TRACKED:
         raise ValueError(f"report_share must be at least {TRACKED_PER_WORD / MOST_TRACKED}; count smaller shares exactly")
-    words = lines.select(F.explode(word_runs(column)).alias("raw")).select(fold_words("raw").alias("word"))
+    plain, others = raw_words(lines, column)
+    words = plain.select(F.lower("raw").alias("word")).union(others.select(fold_words("raw").alias("word")))
     sketches = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket")).agg(
         F.expr(f"approx_top_k(word, {most_words}, {tracked})").alias("top"),
         F.count(F.lit(1)).alias("n"),
