@@ -163,6 +163,11 @@ def whole_messages(conversations: DataFrame) -> DataFrame:
     return conversations.select("conv_id", F.col("turn").alias("message"), F.col("turn").alias("seq"), F.lit(WHOLE).alias("kind"), "role", "text")
 
 
+def event_digests(events: DataFrame) -> DataFrame:
+    """Fold and format a log of events, read the conversations back, and report each one's turns, loss text and length."""
+    return read_conversations(format_conversations(events))
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Format whole conversations, read them back, and report each one's turns, loss text and length."""
-    return read_conversations(format_conversations(whole_messages(conversations)))
+    """As :func:`event_digests`, for conversations held as whole messages."""
+    return event_digests(whole_messages(conversations))

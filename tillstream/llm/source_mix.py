@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.tables import partition_of, saved
@@ -22,8 +22,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MOST_COPIES = 2.0
-# Random offsets tried for each source; the one whose mix comes nearest to the target is used.
-TRIALS = 16
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most_copies: float = MOST_COPIES) -> DataFrame:
@@ -78,20 +76,10 @@ def mix_sources(docs: DataFrame, *, carry: Sequence[str] | None = None, seed: in
     placed = rows.alias("d").join(runs.alias("r"), same_run)
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     position = F.col("docs_before") + F.col("row") - F.col("first_row")
-    placed = placed.select("doc", "d.source", "size", "source_size", "target", expected.alias("expected"), position.alias("position"))
-
-    def copies(offset: Column) -> Column:
-        return (F.floor(offset + F.col("expected") * (F.col("position") + 1)) - F.floor(offset + F.col("expected") * F.col("position"))).cast("long")
-
-    def offset(trial: Column | int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), F.lit(trial) if isinstance(trial, int) else trial, F.col("source")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-
-    missed = [F.abs(F.sum(copies(offset(t)) * F.col("size")) - F.first("target")) for t in range(TRIALS)]
-    best = placed.groupBy("source").agg(F.array(*missed).alias("missed"))
-    best = best.select("source", (F.array_position("missed", F.array_min("missed")) - 1).cast("int").alias("trial"))
-    best = broadcast_if_small(best)
-    chosen = placed.alias("p").join(best.alias("b"), F.expr("p.source <=> b.source")).select("p.*", "b.trial")
-    return chosen.select("doc", "size", "source_size", "target", copies(offset(F.col("trial"))).alias("copies"))
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.col("d.source")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    crossed = lambda documents: F.floor(offset + expected * documents)
+    copies = (crossed(position + 1) - crossed(position)).cast("long")
+    return placed.select("doc", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
