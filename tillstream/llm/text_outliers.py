@@ -1,11 +1,15 @@
 """Reject documents whose text statistics are outliers among their language and source.
 
-Small sources are held against their whole language, rare languages against the
-whole corpus.  Each group's centre and covariance come from the minimum
-covariance determinant: the three quarters of its documents that lie closest
-together, found from medians by repeated concentration steps.  Junk in a group
-hence does not widen what counts as usual there.  Everything runs as DataFrame
-expressions; a step moves one row of sums for each group and task.
+Each group's centre and covariance come from the minimum covariance determinant:
+the three quarters of its documents that lie closest together.  They are searched
+by concentration steps from the group's medians and from small random samples, and
+the search that ends with the smallest determinant counts.  Junk in a group hence
+does not widen what counts as usual there.
+
+The estimates of a source are blended with those of its language, and these with
+the whole corpus, by the numbers of documents behind them: the fewer a group has,
+the more the wider one counts.  Everything runs as DataFrame expressions; a step
+moves one row of sums for each group and task.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.tables import saved
@@ -35,7 +39,11 @@ SUBSET = 0.75
 # Covariance of all normal rows over that of the nearest three quarters, in five dimensions.
 CONSISTENCY = 1.41
 CONCENTRATION_STEPS = 4
-LEAST_ROWS = 100
+# Searches for a group's closest documents: one from its medians, the others from samples of about so many rows.
+SEARCHES = 3
+SAMPLE_ROWS = 12
+# Documents of a group that weigh as much as the wider group around it.
+BLEND_ROWS = 50
 # Squared Mahalanobis distance; normal rows exceed it once in a billion.
 CUTOFF = 50.0
 
@@ -109,65 +117,78 @@ def _factor(groups: DataFrame, floors: list[float]) -> DataFrame:
     return groups
 
 
-def outlier_verdicts(stats: DataFrame, measured: DataFrame, cutoff: float = CUTOFF, least_rows: int = LEAST_ROWS) -> DataFrame:
+def _estimates(rows: DataFrame, names: list[str], floors: list[float]) -> DataFrame:
+    """Number of rows ``n``, centre ``m0``.. and covariance ``c00``.. of each ``group`` of ``rows``, by minimum covariance determinant."""
+    lower = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+
+    def moments(groups: GroupedData, factor: float) -> DataFrame:
+        """Centre and covariance, with the triangular factor of the latter."""
+        spread = [(factor * F.covar_pop(names[i], names[j]) + (floors[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}") for i, j in lower]
+        return _factor(groups.agg(*(F.avg(n).alias(f"m{i}") for i, n in enumerate(names)), *spread), floors)
+
+    def fitted(rows: DataFrame, fits: DataFrame) -> DataFrame:
+        own = fits.withColumnRenamed("fit", "of")
+        return rows.join(own, F.col("fit") == F.col("of")).drop("of")
+
+    # First guesses: medians and median distances from them, and the moments of samples.
+    middle = rows.groupBy("group").agg(F.count("*").alias("n"), *(F.percentile_approx(n, 0.5).alias(f"m{i}") for i, n in enumerate(names)))
+    middle = broadcast_if_small(middle)
+    centred = rows.join(middle.withColumnRenamed("group", "of"), F.col("group") == F.col("of")).drop("of")
+    fit = lambda number: F.struct("group", F.lit(number).alias("search")).alias("fit")
+    off = [F.greatest(1.4826 * F.percentile_approx(F.abs(F.col(n) - F.col(f"m{i}")), 0.5), F.lit(floors[i])) for i, n in enumerate(names)]
+    medians = centred.groupBy(fit(0)).agg(
+        *(F.first(f"m{i}").alias(f"m{i}") for i in range(len(names))),
+        *(o.alias(f"l{i}{i}") for i, o in enumerate(off)),
+        *(F.lit(0.0).alias(f"l{i}{j}") for i, j in lower if i != j),
+    )
+    guesses = medians
+    for number in range(1, SEARCHES):
+        drawn = F.pmod(F.xxhash64(F.lit(number), *names), F.col("n")) < SAMPLE_ROWS
+        sampled = moments(centred.where(drawn).groupBy(fit(number)), 1.0)
+        guesses = guesses.unionByName(sampled.select(medians.columns))
+
+    searched = rows.select("*", F.explode(F.array(*map(F.lit, range(SEARCHES)))).alias("search"))
+    searched = searched.select(F.struct("group", "search").alias("fit"), *names)
+    for _ in range(CONCENTRATION_STEPS):
+        near = fitted(searched, broadcast_if_small(guesses)).select("fit", *names, _distance([F.col(n) for n in names]).alias("distance"))
+        cuts = broadcast_if_small(near.groupBy("fit").agg(F.percentile_approx("distance", SUBSET).alias("cut")))
+        guesses = moments(fitted(near, cuts).where("distance <= cut").groupBy("fit"), CONSISTENCY)
+    determinant = _sum([F.log(F.col(f"l{i}{i}")) for i in range(len(names))])
+    kept = [f"m{i}" for i in range(len(names))] + [f"c{i}{j}" for i, j in lower]
+    best = guesses.groupBy("fit.group").agg(F.min_by(F.struct(*kept), F.struct(determinant, "fit.search")).alias("best"))
+    return best.join(middle.select(F.col("group").alias("of"), "n"), F.col("group") == F.col("of")).select("group", "n", "best.*")
+
+
+def _blended(groups: DataFrame, wider: DataFrame, same: str = "true") -> DataFrame:
+    """Estimates of ``groups``, each mixed with that of the group around it, which is one wider and the ``same``."""
+    weight = F.col("g.n") / (F.col("g.n") + BLEND_ROWS)
+    mixed = [(weight * F.col(f"g.{c}") + (1 - weight) * F.col(f"w.{c}")).alias(c) for c in groups.columns if c not in ("group", "n")]
+    return groups.alias("g").join(wider.alias("w"), F.expr(f"g.group.width + 1 = w.group.width AND {same}")).select("g.group", "g.n", *mixed)
+
+
+def outlier_verdicts(stats: DataFrame, measured: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """``stats`` with ``base_failed``, ``distance`` and ``kept``, judged by the groups in ``measured``.
 
     Fewer than 20 words, or over 30% of words in repeated passages, fail a
-    document outright.  The others are compared with their language and source;
-    where these have fewer than ``least_rows`` such documents, with their whole
-    language, and where even that has fewer, with the whole corpus, whatever its
-    size.  A null language or source is a group of its own.
+    document outright.  The others are compared with what is usual in their
+    language and source.  A null language or source is a group of its own.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     stats = stats.withColumn("base_failed", failed)
     names, floors = [f"x{i}" for i in range(len(FEATURES))], list(FEATURES.values())
     passed = measured.where(~failed).selectExpr("lang", "source", *(f"{e} AS {n}" for e, n in zip(FEATURES, names)))
 
-    # Each document is judged by one group, and counts in every wider group that judges others.
-    sizes = broadcast_if_small(passed.groupBy("lang", "source").agg(F.count("*").alias("n")))
-    languages = sizes.groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("n_lang"), F.min("n").alias("least"))
-    languages = broadcast_if_small(languages)
-    any_rare = F.lit(not languages.where(F.col("n_lang") < least_rows).isEmpty())
     none = F.lit(None).cast("string")
-    level = lambda lang, source, width: F.struct(lang.alias("lang"), source.alias("source"), F.lit(width).alias("width"))
-    own, language, corpus = level(F.col("lang"), F.col("source"), 0), level(F.col("lang"), none, 1), level(none, none, 2)
-    alone, common = F.col("n") >= least_rows, F.col("n_lang") >= least_rows
-    counts_in = F.array(F.when(alone, own), F.when(common & (F.col("least") < least_rows), language), F.when(any_rare, corpus))
-    keys = sizes.join(languages, F.expr("lang <=> of")).select(
-        "lang", "source", F.when(alone, own).when(common, language).otherwise(corpus).alias("group"), F.array_compact(counts_in).alias("counts_in")
-    )
-    keys = broadcast_if_small(keys)
-
-    def grouped(rows: DataFrame, group: Column) -> DataFrame:
-        return rows.alias("r").join(keys.alias("k"), F.expr("r.lang <=> k.lang AND r.source <=> k.source"), "left").select("r.*", group.alias("group"))
-
-    def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-        own = groups.withColumnRenamed("group", "of")
-        return rows.join(own, F.expr("group <=> of"), "left").drop("of")
-
-    rows = grouped(passed, F.explode("k.counts_in"))
-    middle = rows.groupBy("group").agg(*(F.percentile_approx(n, 0.5).alias(f"m{i}") for i, n in enumerate(names)))
-    off = [F.abs(F.col(n) - F.col(f"m{i}")) for i, n in enumerate(names)]
-    spread = with_groups(rows, middle).groupBy("group").agg(
-        *(F.first(f"m{i}").alias(f"m{i}") for i in range(len(names))),
-        *(F.greatest(1.4826 * F.percentile_approx(d, 0.5), F.lit(floors[i])).alias(f"l{i}{i}") for i, d in enumerate(off)),
-    )
-    groups = spread.select("*", *(F.lit(0.0).alias(f"l{i}{j}") for i in range(len(names)) for j in range(i)))
-    for _ in range(CONCENTRATION_STEPS):
-        groups = broadcast_if_small(groups)
-        near = with_groups(rows, groups).select("group", *names, _distance([F.col(n) for n in names]).alias("distance"))
-        cuts = broadcast_if_small(near.groupBy("group").agg(F.percentile_approx("distance", SUBSET).alias("cut")))
-        inner = with_groups(near, cuts).where("distance <= cut")
-        moments = [
-            (CONSISTENCY * F.covar_pop(names[i], names[j]) + (floors[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}")
-            for i in range(len(names))
-            for j in range(i + 1)
-        ]
-        sums = inner.groupBy("group").agg(*(F.avg(n).alias(f"m{i}") for i, n in enumerate(names)), *moments)
-        groups = _factor(sums, floors)
+    level = lambda width, lang, source: F.struct(F.lit(width).alias("width"), lang.alias("lang"), source.alias("source"))
+    levels = F.array(level(0, F.col("lang"), F.col("source")), level(1, F.col("lang"), none), level(2, none, none))
+    found = _estimates(passed.select(F.explode(levels).alias("group"), *names), names, floors)
+    found = saved(found, "usual-statistics")
+    at = lambda width: found.where(F.col("group.width") == width)
+    languages = _blended(at(1), at(2))
+    groups = _factor(_blended(at(0), languages, "g.group.lang <=> w.group.lang"), floors).withColumnRenamed("group", "of")
 
     features = [F.when(~F.col("base_failed"), F.expr(e)) for e in FEATURES]
-    judged = with_groups(grouped(stats, F.col("k.group")), broadcast_if_small(groups)).withColumn("distance", _distance(features))
+    judged = stats.join(broadcast_if_small(groups), F.expr("lang <=> of.lang AND source <=> of.source"), "left").withColumn("distance", _distance(features))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))
     return judged.select(*stats.columns, "distance", kept.alias("kept"))
 
