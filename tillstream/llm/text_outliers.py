@@ -8,7 +8,7 @@ does not widen what counts as usual there.
 
 The estimates of a source are blended with those of its language, and these with
 the whole corpus, by the numbers of documents behind them: the fewer a group has,
-the more the wider one counts.  Everything runs as DataFrame expressions; a step
+the more the wider one counts.  Wider estimates are pooled from those of sources.  Everything runs as DataFrame expressions; a step
 moves one row of sums for each group and task.
 """
 
@@ -38,7 +38,9 @@ FEATURES = {
 SUBSET = 0.75
 # Covariance of all normal rows over that of the nearest three quarters, in five dimensions.
 CONSISTENCY = 1.41
-CONCENTRATION_STEPS = 4
+# Steps of every search, and further steps of the best one.
+SEARCH_STEPS = 2
+LAST_STEPS = 2
 # Searches for a group's closest documents: one from its medians, the others from samples of about so many rows.
 SEARCHES = 3
 SAMPLE_ROWS = 12
@@ -128,12 +130,12 @@ def _estimates(rows: DataFrame, names: list[str], floors: list[float]) -> DataFr
 
     def fitted(rows: DataFrame, fits: DataFrame) -> DataFrame:
         own = fits.withColumnRenamed("fit", "of")
-        return rows.join(own, F.col("fit") == F.col("of")).drop("of")
+        return rows.join(own, F.col("fit").eqNullSafe(F.col("of"))).drop("of")
 
     # First guesses: medians and median distances from them, and the moments of samples.
     middle = rows.groupBy("group").agg(F.count("*").alias("n"), *(F.percentile_approx(n, 0.5).alias(f"m{i}") for i, n in enumerate(names)))
     middle = broadcast_if_small(middle)
-    centred = rows.join(middle.withColumnRenamed("group", "of"), F.col("group") == F.col("of")).drop("of")
+    centred = rows.join(middle.withColumnRenamed("group", "of"), F.col("group").eqNullSafe(F.col("of"))).drop("of")
     fit = lambda number: F.struct("group", F.lit(number).alias("search")).alias("fit")
     off = [F.greatest(1.4826 * F.percentile_approx(F.abs(F.col(n) - F.col(f"m{i}")), 0.5), F.lit(floors[i])) for i, n in enumerate(names)]
     medians = centred.groupBy(fit(0)).agg(
@@ -149,21 +151,32 @@ def _estimates(rows: DataFrame, names: list[str], floors: list[float]) -> DataFr
 
     searched = rows.select("*", F.explode(F.array(*map(F.lit, range(SEARCHES)))).alias("search"))
     searched = searched.select(F.struct("group", "search").alias("fit"), *names)
-    for _ in range(CONCENTRATION_STEPS):
+    determinant = _sum([F.log(F.col(f"l{i}{i}")) for i in range(len(names))])
+    for step in range(SEARCH_STEPS + LAST_STEPS):
+        if step == SEARCH_STEPS:
+            best = guesses.groupBy("fit.group").agg(F.min_by(F.struct(*guesses.columns), F.struct(determinant, "fit.search")).alias("best"))
+            guesses = best.select("best.*")
         near = fitted(searched, broadcast_if_small(guesses)).select("fit", *names, _distance([F.col(n) for n in names]).alias("distance"))
         cuts = broadcast_if_small(near.groupBy("fit").agg(F.percentile_approx("distance", SUBSET).alias("cut")))
         guesses = moments(fitted(near, cuts).where("distance <= cut").groupBy("fit"), CONSISTENCY)
-    determinant = _sum([F.log(F.col(f"l{i}{i}")) for i in range(len(names))])
-    kept = [f"m{i}" for i in range(len(names))] + [f"c{i}{j}" for i, j in lower]
-    best = guesses.groupBy("fit.group").agg(F.min_by(F.struct(*kept), F.struct(determinant, "fit.search")).alias("best"))
-    return best.join(middle.select(F.col("group").alias("of"), "n"), F.col("group") == F.col("of")).select("group", "n", "best.*")
+    found = guesses.join(middle.select(F.col("group").alias("of"), "n"), F.col("fit.group").eqNullSafe(F.col("of")))
+    return found.select("of.*", "n", *(f"m{i}" for i in range(len(names))), *(f"c{i}{j}" for i, j in lower))
+
+
+def _pooled(groups: GroupedData, size: int) -> DataFrame:
+    """Centre and covariance of several groups taken together, from those of each."""
+    n = F.sum("n")
+    mean = lambda value: F.sum(F.col("n") * value) / n
+    centre = [mean(F.col(f"m{i}")) for i in range(size)]
+    spread = [
+        (mean(F.col(f"c{i}{j}") + F.col(f"m{i}") * F.col(f"m{j}")) - centre[i] * centre[j]).alias(f"c{i}{j}") for i in range(size) for j in range(i + 1)
+    ]
+    return groups.agg(n.alias("n"), *(m.alias(f"m{i}") for i, m in enumerate(centre)), *spread)
 
 
-def _blended(groups: DataFrame, wider: DataFrame, same: str = "true") -> DataFrame:
-    """Estimates of ``groups``, each mixed with that of the group around it, which is one wider and the ``same``."""
-    weight = F.col("g.n") / (F.col("g.n") + BLEND_ROWS)
-    mixed = [(weight * F.col(f"g.{c}") + (1 - weight) * F.col(f"w.{c}")).alias(c) for c in groups.columns if c not in ("group", "n")]
-    return groups.alias("g").join(wider.alias("w"), F.expr(f"g.group.width + 1 = w.group.width AND {same}")).select("g.group", "g.n", *mixed)
+def _blend(own: Column, wider: Column, n: Column) -> Column:
+    weight = n / (n + BLEND_ROWS)
+    return weight * own + (1 - weight) * wider
 
 
 def outlier_verdicts(stats: DataFrame, measured: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
@@ -178,14 +191,14 @@ def outlier_verdicts(stats: DataFrame, measured: DataFrame, cutoff: float = CUTO
     names, floors = [f"x{i}" for i in range(len(FEATURES))], list(FEATURES.values())
     passed = measured.where(~failed).selectExpr("lang", "source", *(f"{e} AS {n}" for e, n in zip(FEATURES, names)))
 
-    none = F.lit(None).cast("string")
-    level = lambda width, lang, source: F.struct(F.lit(width).alias("width"), lang.alias("lang"), source.alias("source"))
-    levels = F.array(level(0, F.col("lang"), F.col("source")), level(1, F.col("lang"), none), level(2, none, none))
-    found = _estimates(passed.select(F.explode(levels).alias("group"), *names), names, floors)
-    found = saved(found, "usual-statistics")
-    at = lambda width: found.where(F.col("group.width") == width)
-    languages = _blended(at(1), at(2))
-    groups = _factor(_blended(at(0), languages, "g.group.lang <=> w.group.lang"), floors).withColumnRenamed("group", "of")
+    sources = saved(_estimates(passed.select(F.struct("lang", "source").alias("group"), *names), names, floors), "usual-statistics")
+    numbers = [c for c in sources.columns if c[0] in "mc"]
+    corpus = _pooled(sources.groupBy(), len(names)).first()
+    languages = _pooled(sources.groupBy("lang"), len(names))
+    languages = languages.select("lang", *(_blend(F.col(c), F.lit(corpus[c]).cast("double"), F.col("n")).alias(c) for c in numbers))
+    groups = sources.alias("s").join(languages.alias("w"), F.expr("s.lang <=> w.lang"))
+    groups = groups.select(F.struct("s.lang", "s.source").alias("of"), *(_blend(F.col(f"s.{c}"), F.col(f"w.{c}"), F.col("s.n")).alias(c) for c in numbers))
+    groups = _factor(groups, floors)
 
     features = [F.when(~F.col("base_failed"), F.expr(e)) for e in FEATURES]
     judged = stats.join(broadcast_if_small(groups), F.expr("lang <=> of.lang AND source <=> of.source"), "left").withColumn("distance", _distance(features))
