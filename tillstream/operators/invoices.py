@@ -8,7 +8,7 @@ before the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -194,3 +194,34 @@ def normalised_method(c: Column) -> Column:
 def count_rows_by(df: DataFrame, keys: list, name: str = "count") -> DataFrame:
     """Rows per key (null keys form their own group) with map-side pre-aggregation."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def returned_items(landed: DataFrame) -> DataFrame:
+    """Every item returned by a customer card, with what the card bought and returned of it until then.
+
+    A negative quantity returns units.  ``covered`` tells whether the card had
+    bought as many units as it returned, this invoice included.  Only the latest
+    landing of an invoice counts; where two tie, the one with the greater fields.
+    Invoices without a card or creation time are left out, and so are lines without
+    code or quantity.  Histories are kept per card and item, so a card
+    used for many purchases is spread over tasks.
+    """
+    latest = F.max(F.struct("landed_at", "landing_file", *INVOICE_FIELDS)).alias("latest")
+    invoices = landed.where("InvoiceNumber IS NOT NULL").groupBy("InvoiceNumber").agg(latest).select("latest.*")
+    items = invoices.where("CustomerCardNo IS NOT NULL AND CreatedTime IS NOT NULL").select(
+        "InvoiceNumber", "CustomerCardNo", "CreatedTime", F.explode("InvoiceLineItems").alias("item")
+    )
+    quantity = F.col("item.ItemQty").cast("bigint")
+    moved = items.where("item.ItemCode IS NOT NULL AND item.ItemQty <> 0").groupBy(
+        "CustomerCardNo", F.col("item.ItemCode").alias("ItemCode"), "CreatedTime", "InvoiceNumber"
+    ).agg(F.sum(F.greatest(quantity, F.lit(0))).alias("bought"), F.sum(F.greatest(-quantity, F.lit(0))).alias("returned"))
+
+    history = Window.partitionBy("CustomerCardNo", "ItemCode").orderBy("CreatedTime", "InvoiceNumber")
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = moved.select(
+        "InvoiceNumber", "ItemCode", "CustomerCardNo", "returned",
+        F.sum("bought").over(so_far).alias("bought_total"),
+        F.sum("returned").over(so_far).alias("returned_total"),
+        F.last(F.when(F.col("bought") > 0, F.col("InvoiceNumber")), ignorenulls=True).over(so_far).alias("last_purchase"),
+    )
+    return found.where("returned > 0").withColumn("covered", F.col("returned_total") <= F.col("bought_total"))

@@ -129,6 +129,11 @@ def line_value_check(spark: SparkSession, folder: str) -> DataFrame:
     return inv.line_value_check(_feed(spark, folder))
 
 
+def returned_item_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Items returned by a customer card, checked against what the card had bought."""
+    return inv.returned_items(_feed(spark, folder))
+
+
 def invoice_delivery_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Nested delivery-address fields of each invoice as top-level columns."""
     return inv.delivery_fields(_feed(spark, folder))

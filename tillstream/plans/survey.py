@@ -76,3 +76,12 @@ def survey_duplicate_submissions(spark: SparkSession, folder: str) -> DataFrame:
 SURVEY_DUPLICATE_SUBMISSIONS_SQL = (
     "SELECT *, count(*) AS copies FROM survey_responses GROUP BY ALL HAVING count(*) >= 2"
 )
+
+
+# The survey's questions; the columns before them describe the respondent.
+QUESTIONS = SURVEY_COLUMNS[SURVEY_COLUMNS.index("self_employed") : SURVEY_COLUMNS.index("obs_consequence") + 1]
+
+
+def survey_answer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly the answers to each two survey questions go together."""
+    return sv.answer_links(_survey(spark, folder), QUESTIONS)
