@@ -12,13 +12,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
-from tests.conftest import data_root
+from tests.conftest import data_root, rows_of
 from tillstream.llm.chat_log import conversation_digests, escape, format_conversations, parse, render, unescape
 from tillstream.llm.near_duplicates import band_hashes, minima, near_duplicates, parity_bits, shingle_sets
 from tillstream.llm.rotated_codes import nearest_vectors
 from tillstream.llm.source_mix import mix_sources, mixed_documents
 from tillstream.llm.target_resampling import resample_to_target
-from tillstream.llm.text_outliers import text_quality
+from tillstream.llm.text_outliers import text_quality, usual_documents
 from tillstream.llm.web_archive import capture_index, merge_runs, write_archives
 from tillstream.session import read_table
 
@@ -66,6 +66,19 @@ def test_small_sources_and_rare_languages_are_judged(spark):
         assert table is not rows or all(r.kept == (r.doc_id < 1000) for r in found)
 
 
+def test_usual_documents_are_those_with_a_good_verdict(spark):
+    texts = sentences(60, 40)
+    junk = [None, "", "a b", "x " * 50, " ".join(f"w{i}*** #" for i in range(60))]  # made up for the test
+    rows = [(i % 50, t, *g, "own", "own") for i, t in enumerate(texts + junk) for g in (("en", "s"), ("en", None), (None, "en"))]
+    rows += rows[:5] + [(None, texts[0], "en", "s", None, None)]
+    table = spark.createDataFrame(rows, DOCS).withColumn("key", F.lit(1)).withColumn("rejected_key", F.lit(2))
+    want = text_quality(table).where("kept").select("doc.*")
+    got = usual_documents(table)
+    assert got.columns == table.columns and len(rows_of(got)) == 186
+    assert rows_of(got) == rows_of(want)
+    assert usual_documents(table.limit(0)).count() == 0
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(3)
     texts = sentences(12, 80) + [None, "", "A b", "a B", "one two three four five"]

@@ -179,8 +179,8 @@ def _blend(own: Column, wider: Column, n: Column) -> Column:
     return weight * own + (1 - weight) * wider
 
 
-def outlier_verdicts(stats: DataFrame, measured: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
-    """``stats`` with ``base_failed``, ``distance`` and ``kept``, judged by the groups in ``measured``.
+def outlier_verdicts(stats: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
+    """``stats`` with ``base_failed``, ``distance`` and ``kept``.
 
     Fewer than 20 words, or over 30% of words in repeated passages, fail a
     document outright.  The others are compared with what is usual in their
@@ -189,7 +189,7 @@ def outlier_verdicts(stats: DataFrame, measured: DataFrame, cutoff: float = CUTO
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     stats = stats.withColumn("base_failed", failed)
     names, floors = [f"x{i}" for i in range(len(FEATURES))], list(FEATURES.values())
-    passed = measured.where(~failed).selectExpr("lang", "source", *(f"{e} AS {n}" for e, n in zip(FEATURES, names)))
+    passed = stats.where(~failed).selectExpr("lang", "source", *(f"{e} AS {n}" for e, n in zip(FEATURES, names)))
 
     sources = saved(_estimates(passed.select(F.struct("lang", "source").alias("group"), *names), names, floors), "usual-statistics")
     numbers = [c for c in sources.columns if c[0] in "mc"]
@@ -209,13 +209,24 @@ def outlier_verdicts(stats: DataFrame, measured: DataFrame, cutoff: float = CUTO
 def text_quality(docs: DataFrame, *, carry: Sequence[str] | None = None, **options) -> DataFrame:
     """Statistics and verdict of each document; null and empty texts have no words and fail.
 
-    The steps work on a written table of the statistics.  With ``carry`` it also
-    gives the result, and the texts are read once.  Without, the texts are read
-    and measured again for the verdicts, so that no copy of them is written.
+    Repeated rows all count, and get the same verdict.  The statistics are written
+    once, together with the input row or its ``carry`` columns.
     """
-    stats = text_statistics(docs, carry)
-    measured = saved(stats if carry else stats.drop("doc"), "text-statistics")
-    return outlier_verdicts(measured if carry else stats, measured, **options)
+    return outlier_verdicts(saved(text_statistics(docs, carry), "text-statistics"), **options)
+
+
+def usual_documents(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that ``text_quality`` keeps, all columns unchanged.
+
+    A verdict depends on text, language and source alone.  Rejected documents are
+    hence known by two 64-bit hashes of these, and dropped by them: texts are
+    measured once and no copy of them is written.  Ids may be null or repeat.
+    """
+    content = [F.col("text"), *(c for name in ("lang", "source") for c in (F.col(name).isNull(), F.col(name).cast("string")))]
+    key = F.struct(*(F.xxhash64(F.lit(seed), *content).alias(f"hash{seed}") for seed in (1, 2)))
+    judged = text_quality(docs.select("text", "lang", "source", key.alias("key")), carry=["key"], **options)
+    rejected = broadcast_if_small(judged.where("NOT kept").select(F.col("doc.key").alias("rejected_key")).distinct())
+    return docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key")).join(rejected, F.col("key") == F.col("rejected_key"), "left_anti").select("doc.*")
 
 
 def outlier_report(spark: SparkSession, folder: str) -> DataFrame:
