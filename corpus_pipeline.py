@@ -13,7 +13,7 @@ from tillstream.llm.near_duplicates import near_duplicates
 from tillstream.llm.source_mix import mixed_documents
 from tillstream.llm.tables import saved
 from tillstream.llm.target_resampling import resample_to_target
-from tillstream.llm.text_outliers import text_quality
+from tillstream.llm.text_outliers import usual_documents
 from tillstream.llm.tier_packing import pack_documents
 from tillstream.llm.tokens import tokenizer_file
 from tillstream.session import read_table
@@ -21,7 +21,7 @@ from tillstream.session import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the base rules or whose text statistics are outliers."""
-    return text_quality(docs).where("kept").select("doc.*")
+    return usual_documents(docs)
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
