@@ -47,3 +47,13 @@ def test_extra_fields_keep_their_names_and_values(spark):
     rows = [(None, v.encode(), log.INVOICE_TOPIC, 0, i, None, 0) for i, v in enumerate(values)]
     got = {r.offset: r.extra and json.loads(r.extra) for r in log.evolving_invoices(spark.createDataFrame(rows, ENVELOPE_SCHEMA)).collect()}
     assert got == {0: {"storeid": None, "new": {"x": [1, None]}, "n": 1.5}, 1: None, 2: None}
+
+
+def test_a_topic_kept_as_a_folder_of_part_files_is_read_whole(spark, scratch):
+    # Made-up records.
+    rows = [(None, b'{"StoreID": "A", "new": 1}', log.INVOICE_TOPIC, 0, i, None, 0) for i in range(6)]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).repartition(3).write.parquet(f"{scratch}/full/topic_log.parquet")
+    spark.createDataFrame([], ENVELOPE_SCHEMA).write.parquet(f"{scratch}/empty/topic_log.parquet")
+    assert sorted(r.offset for r in streams.invoice_evolving_ingest(spark, f"{scratch}/full").collect()) == list(range(6))
+    assert streams.loyalty_notifications_stream(spark, f"{scratch}/full").count() == 6
+    assert streams.invoice_evolving_ingest(spark, f"{scratch}/empty").collect() == []

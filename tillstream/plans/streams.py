@@ -21,7 +21,7 @@ from tillstream.operators import invoices as inv
 from tillstream.operators import log, sales
 from tillstream.operators import words as wd
 from tillstream.schemas import ENVELOPE_SCHEMA, INVOICE_FIELDS, INVOICE_SCHEMA
-from tillstream.session import broadcast_if_small, new_work_dir, table_path
+from tillstream.session import broadcast_if_small, new_work_dir, table_path, table_pattern
 from tillstream.sinks import publish_to_archive, read_current_version, write_json_lines, write_next_version
 from tillstream.sinks.changes import changelog_writer, latest_from_changelog, read_changelog, read_snapshot, snapshot_writer
 from tillstream.sinks.messages import as_messages, send_to_archive
@@ -34,6 +34,14 @@ FLAT_FILE_SCHEMA = T.StructType(
 )
 FLAT_TOPIC_SCHEMA = T.StructType([f for f in FLAT_FILE_SCHEMA.fields if f.name != "StoreID"])
 INGESTED_SCHEMA = T.StructType(INVOICE_SCHEMA.fields + [T.StructField("landing_file", T.StringType())])
+EVOLVING_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        *INVOICE_SCHEMA.fields,
+        T.StructField("extra", T.StringType()),
+    ]
+)
 NOTIFICATION_OUT_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -46,7 +54,7 @@ STORE_ONLY_SCHEMA = T.StructType([INVOICE_SCHEMA["StoreID"]])
 
 
 def _archive_stream(spark: SparkSession, folder: str, name: str, topics: list[str] | None = None) -> DataFrame:
-    return stream_log_archive(spark, folder, f"{name}.parquet", topics)
+    return stream_log_archive(spark, table_pattern(folder, name), topics=topics)
 
 
 # ---------------------------------------------------------------- landed files
@@ -288,7 +296,7 @@ def invoice_evolving_ingest(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "evolving-ingest")
     records = _archive_stream(spark, folder, "topic_log", [log.INVOICE_TOPIC])
     _run(ingest_evolving_job(records, f"{work}/table", f"{work}/checkpoint", streaming.AVAILABLE_NOW))
-    return spark.read.parquet(f"{work}/table")
+    return spark.read.schema(EVOLVING_SCHEMA).parquet(f"{work}/table")
 
 
 def store_running_invoice_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,7 +318,7 @@ def teller_running_count(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running token counts over the stream of received lines."""
     work = new_work_dir(spark, "word-count")
-    lines = stream_lines(spark, folder, fmt="parquet", file_pattern="socket_lines.parquet").select("value")
+    lines = stream_lines(spark, table_pattern(folder, "socket_lines"), fmt="parquet").select("value")
     _run(word_count_job(lines, f"{work}/counts", f"{work}/checkpoint", streaming.AVAILABLE_NOW))
     return read_snapshot(spark, f"{work}/counts", "word string, count bigint")
 
@@ -330,6 +338,6 @@ def topic_latest_subscribe(spark: SparkSession, folder: str) -> DataFrame:
 def received_line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The received lines as a line stream (``value`` only), copied through a file sink."""
     work = new_work_dir(spark, "line-stream")
-    lines = stream_lines(spark, folder, fmt="parquet", file_pattern="socket_lines.parquet").select("value")
+    lines = stream_lines(spark, table_pattern(folder, "socket_lines"), fmt="parquet").select("value")
     _run(streaming.start(lines, f"{work}/checkpoint", fmt="parquet", path=f"{work}/out", trigger=streaming.AVAILABLE_NOW))
     return spark.read.schema("value string").parquet(f"{work}/out")

@@ -48,6 +48,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(folder: str, name: str) -> str:
+    """A pattern for the path of a table, to read it as a stream whether it is one file or a folder of part files.
+
+    File streams take a folder or a pattern, not the plain path of one file.
+    """
+    return f"{folder.rstrip('/')}/{name}.[p]arquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
