@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from tillstream.llm.disclosure import KINDS, disclosures, hide_spans, passes_luhn, personal_data, sanitise
+from tillstream.llm.disclosure import KINDS, disclosures, hide_spans, passes_luhn, personal_data, personal_data_report, sanitise
 
 PATTERNS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -79,3 +79,11 @@ def test_overlapping_spans_and_empty_tables(spark):
     span = lambda a, k, b: {"start": a, "kind": KINDS.index(k), "end": b}
     assert hide_spans("ab cdef gh", [span(0, "generalised", 2), span(3, "card", 6), span(4, "phone", 7)]) == "a. [card] gh"
     assert disclosures(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_the_report_counts_each_kind(spark, scratch):
+    # Made-up addresses and numbers.
+    rows = [(1, "+49 (30) 1234567 or +49 (30) 7654321"), (2, "a@b.example, c@d.example, 1.2.3.4"), (3, "4539 1488 0343 6467"), (4, None), (5, f"{'0' * 5000}.1.1.1")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = personal_data_report(spark, scratch).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(map(tuple, found.collect())) == [(1, 0, 0, 0, 2), (2, 2, 1, 0, 0), (3, 0, 0, 1, 0), (4, 0, 0, 0, 0), (5, 0, 1, 0, 0)]
