@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
 from tests.conftest import data_root, rows_of
+from tillstream.llm import rotated_codes
 from tillstream.llm.chat_log import conversation_digests, escape, format_conversations, parse, render, unescape
 from tillstream.llm.near_duplicates import band_hashes, minima, near_duplicates, parity_bits, shingle_sets
 from tillstream.llm.rotated_codes import nearest_vectors
@@ -179,6 +180,19 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_in_many_groups_are_found_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(rotated_codes, "VECTORS_PER_GROUP", 70)
+    vectors = np.random.default_rng(6).standard_normal((500, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") % 10 == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+    far = np.sqrt(((vectors[::10, None] - vectors[None]) ** 2).sum(2))
+    want = {(10 * q, int(i)) for q, row in enumerate(far) for i in row.argsort()[1:11]}
+    got = found.collect()
+    assert len(got) == 500 and len({(r.query_id, r.vec_id) for r in got} & want) >= 490
+    assert all(abs(r.score - far[r.query_id // 10, r.vec_id]) < 1e-12 for r in got)
+
+
 def test_archives_round_trip(spark, scratch):
     html = ["<a>", None, "", "x\r\n\r\nWARC/1.0\r\n", "<a>", "é" * 3000, "<a>"]
     rows = [(i, None if i == 5 else f"http://www.Site{i % 2}.example/p?q={i}", "2001-01-01T00:00:00Z", h, "own") for i, h in enumerate(html)]

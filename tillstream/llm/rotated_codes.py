@@ -6,8 +6,9 @@ agree with the vector.  From these a query estimates its distance to every
 vector, with a bound on the error.  Vectors whose lower bound beats the k-th
 smallest upper bound are ranked again on the original values.
 
-Codes and queries meet in blocks: the work is queries times rows, at a few
-operations on bits each, and only the vectors chosen for ranking are fetched.
+Vectors are dealt into groups, and queries pass through each group in turn: the
+work is queries times rows, at a few operations on bits each, and a group gives
+back no more than the nearest of its own.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ from tillstream.session import read_table
 NEAREST = 10
 QUERY_EVERY = 100
 CODES_PER_BLOCK = 8192
-QUERIES_PER_BLOCK = 1024
+QUERIES_AT_ONCE = 512
+# Each query is sent to each group of vectors, and a task holds one group at a time.
+VECTORS_PER_GROUP = 1 << 17
+LEAST_GROUPS = 64
 # Standard deviations of the estimate's error within which the bounds lie.
 ERROR_WIDTH = 2.0
 SEED = 11
@@ -33,8 +37,7 @@ SEED = 11
 BITS_PER_VALUE = 8
 NO_ID = -(1 << 63)
 
-CODE_SCHEMA = "block long, n int, rows binary, ids binary, codes binary, radius binary, agreement binary"
-FOUND_SCHEMA = "query_id long, row long, lower double, upper double"
+FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
 
 def rotation(dims: int, bits_per_value: int = BITS_PER_VALUE) -> np.ndarray:
@@ -54,68 +57,80 @@ def encode(vectors: np.ndarray, centre: np.ndarray, turn: np.ndarray) -> tuple[n
 def distance_bounds(codes: np.ndarray, radius: np.ndarray, agreement: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lower and upper bounds of the squared distance of each (centred, rotated) query to each coded vector."""
     dims = queries.shape[1]
-    signs = np.unpackbits(codes, axis=1, count=dims).astype(np.float32) * 2 - 1
-    length = np.linalg.norm(queries, axis=1)[:, None]
-    product = (queries.astype(np.float32) @ signs.T).astype(np.float64) / np.sqrt(dims) / agreement
-    error = ERROR_WIDTH * length * np.sqrt(np.maximum(0, 1 - agreement**2)) / agreement / np.sqrt(max(1, dims - 1)) + 1e-5 * length
-    squares = radius**2 + length**2
-    return squares - 2 * radius * (product + error), squares - 2 * radius * (product - error)
+    length = np.linalg.norm(queries, axis=1).astype(np.float32)[:, None]
+    scale = 2 * radius / agreement
+    signs = np.unpackbits(codes, axis=1, count=dims).astype(np.float32)
+    signs *= 2
+    signs -= 1
+    signs *= (-scale / np.sqrt(dims)).astype(np.float32)[:, None]
+    squares = queries.astype(np.float32) @ signs.T
+    squares += (radius**2).astype(np.float32)
+    squares += length**2
+    error = length * (scale * ERROR_WIDTH * np.sqrt(np.maximum(0, 1 - agreement**2)) / np.sqrt(max(1, dims - 1)) + 2e-5 * radius).astype(np.float32)
+    return squares - error, squares + error
 
 
 def _matrix(column: pa.Array, dims: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dims)
 
 
-def _encoder(centre: np.ndarray) -> Callable:
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = rotation(len(centre))
-        for batch in batches:
-            for at in range(0, len(batch), CODES_PER_BLOCK):
-                own = batch.slice(at, CODES_PER_BLOCK)
-                rows, ids = own.column("row").to_numpy(), own.column("vec_id").fill_null(NO_ID).to_numpy()
-                packed = [rows, ids, *encode(_matrix(own.column("embedding"), len(centre)), centre, turn)]
-                values = [[int(rows[0])], [len(rows)], *([x.tobytes()] for x in packed)]
-                types = [pa.int64(), pa.int32(), *[pa.binary()] * 5]
-                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], [f.split()[0] for f in CODE_SCHEMA.split(", ")])
-
-    return task
-
-
-def _query_blocks(centre: np.ndarray) -> Callable:
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = rotation(len(centre))
-        for batch in batches:
-            for at in range(0, len(batch), QUERIES_PER_BLOCK):
-                own = batch.slice(at, QUERIES_PER_BLOCK)
-                turned = (_matrix(own.column("embedding"), len(centre)) - centre) @ turn.T
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([own.column("query_id").to_numpy().tobytes()]), pa.array([turned.astype(np.float32).tobytes()])], ["query_ids", "queries"]
-                )
-
-    return task
-
+class _Group:
+    """A group of vectors, coded block by block, in which queries look for the nearest."""
+
+    def __init__(self, centre: np.ndarray, nearest: int) -> None:
+        self.centre, self.nearest, self.turn = centre, nearest, rotation(len(centre))
+        self.blocks: list[tuple] = []
+
+    def add(self, ids: pa.Array, vectors: np.ndarray) -> None:
+        for at in range(0, len(ids), CODES_PER_BLOCK):
+            own = vectors[at : at + CODES_PER_BLOCK]
+            self.blocks.append((ids.slice(at, CODES_PER_BLOCK), own, encode(own, self.centre, self.turn)))
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
+        """The nearest vectors of the group to each query, with any that are as near as the last of them."""
+        turned = (queries - self.centre) @ self.turn.T
+        best = np.full((len(queries), self.nearest), np.inf, np.float32)
+        asking, vec_ids, scores = [], [], []
+        for ids, vectors, codes in self.blocks:
+            lower, upper = distance_bounds(*codes, turned)
+            own = np.nonzero(query_ids[:, None] == ids.fill_null(NO_ID).to_numpy())
+            upper[own], lower[own] = np.inf, np.nan
+            best = np.partition(np.hstack([best, upper]), self.nearest - 1, axis=1)[:, : self.nearest]
+            query, vector = np.nonzero(lower <= best.max(1)[:, None])
+            asking.append(query)
+            vec_ids.append(ids.take(pa.array(vector)))
+            scores.append(np.sqrt(np.square(vectors[vector] - queries[query]).cumsum(1)[:, -1]))
+        query, score = np.concatenate(asking), np.concatenate(scores)
+        order = np.lexsort((score, query))
+        first = np.searchsorted(query[order], np.arange(len(queries) + 1))
+        full = np.diff(first) >= self.nearest
+        last = np.full(len(queries), np.inf)
+        last[full] = score[order][first[:-1][full] + self.nearest - 1]
+        near = np.flatnonzero(score <= last[query])
+        columns = [pa.array(query_ids[query[near]]), pa.concat_arrays(vec_ids).take(pa.array(near)), pa.array(score[near])]
+        return pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+
+
+def _searcher(centre: np.ndarray, nearest: int) -> Callable:
+    """Takes rows in order of their group, the vectors of each before the queries."""
 
-def _searcher(dims: int, nearest: int) -> Callable:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, group = None, None
         for batch in batches:
-            for at in range(len(batch)):
-                one = {name: column[at].as_py() for name, column in zip(batch.schema.names, batch.columns)}
-                rows, ids = np.frombuffer(one["rows"], np.int64), np.frombuffer(one["ids"], np.int64)
-                codes = np.frombuffer(one["codes"], np.uint8).reshape(len(rows), -1)
-                radius, agreement = np.frombuffer(one["radius"]), np.frombuffer(one["agreement"])
-                query_ids = np.frombuffer(one["query_ids"], np.int64)
-                queries = np.frombuffer(one["queries"], np.float32).reshape(-1, dims)
-                for q in range(0, len(queries), 128):
-                    lower, upper = distance_bounds(codes, radius, agreement, queries[q : q + 128])
-                    own = query_ids[q : q + 128, None] == ids[None, :]
-                    upper[own], lower[own] = np.inf, np.inf
-                    k = min(nearest, len(rows)) - 1
-                    near = (lower <= np.partition(upper, k, axis=1)[:, k, None]) & ~own
-                    query, vector = np.nonzero(near)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(query_ids[q + query]), pa.array(rows[vector]), pa.array(lower[near]), pa.array(upper[near])],
-                        ["query_id", "row", "lower", "upper"],
-                    )
+            numbers, asks = batch.column("group").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+            edges = np.flatnonzero((numbers[1:] != numbers[:-1]) | (asks[1:] != asks[:-1])) + 1
+            for start, end in zip([0, *edges], [*edges, len(batch)]):
+                if start == end:
+                    continue
+                if numbers[start] != number:
+                    number, group = numbers[start], _Group(centre, nearest)
+                ids = batch.column("vec_id").slice(start, end - start)
+                vectors = _matrix(batch.column("embedding").slice(start, end - start), len(centre))
+                if not asks[start]:
+                    group.add(ids, vectors)
+                elif group.blocks:
+                    for q in range(0, len(ids), QUERIES_AT_ONCE):
+                        yield group.search(ids.slice(q, QUERIES_AT_ONCE).to_numpy(), vectors[q : q + QUERIES_AT_ONCE])
 
     return task
 
@@ -147,26 +162,18 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST)
     copy = Window.partitionBy("embedding").orderBy(F.col("vec_id").asc_nulls_last())
     asked = vectors.where(queries & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("query_id"))
     first = rows.withColumn("copy", F.row_number().over(copy)).where(F.col("copy") <= nearest + 1).drop("copy")
-    table = saved(first.withColumn("row", F.monotonically_increasing_id()), "vectors")
+    table = saved(first, "vectors")
     asking = rows.join(asked.distinct(), F.col("vec_id") == F.col("query_id"), "left_semi").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    asking = saved(asking.withColumnRenamed("vec_id", "query_id"), "queries")
-
-    means = table.agg(*(F.avg(F.get("embedding", F.lit(i))).alias(f"m{i}") for i in range(dims))).first()
-    centre = np.array([m or 0.0 for m in means])
-    codes = saved(table.select("row", "vec_id", "embedding").mapInArrow(_encoder(centre), CODE_SCHEMA), "codes")
-    blocks = asking.mapInArrow(_query_blocks(centre), "query_ids binary, queries binary")
-    slots = max(1, codes.count())
-    blocks = blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    met = codes.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int")).join(blocks, "slot").drop("slot", "block", "n")
-    found = saved(met.mapInArrow(_searcher(dims * BITS_PER_VALUE, nearest), FOUND_SCHEMA), "estimates")
-
-    best = Window.partitionBy("query_id").orderBy("upper", "row")
-    limits = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= nearest)
-    limits = limits.groupBy("query_id").agg(F.max("upper").alias("limit"))
-    chosen = found.join(limits, "query_id").where("lower <= limit").select("query_id", "row")
-    pairs = chosen.join(table, "row").join(asking.withColumnRenamed("embedding", "asked"), "query_id")
-    squares = F.zip_with("asked", "embedding", lambda x, y: (x - y) * (x - y))
-    scored = pairs.select("query_id", "vec_id", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("score"))
+    asking = saved(asking, "queries")
+
+    means = table.agg(F.count("*").alias("n"), *(F.avg(F.get("embedding", F.lit(i))).alias(f"m{i}") for i in range(dims))).first()
+    centre = np.array([m or 0.0 for m in means[1:]])
+    groups = max(-(-means.n // VECTORS_PER_GROUP), min(LEAST_GROUPS, -(-means.n // CODES_PER_BLOCK)), 1)
+    group = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(groups)).cast("int")
+    coded = table.select(group.alias("group"), F.lit(False).alias("asks"), "vec_id", "embedding")
+    asked = asking.select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), F.lit(True), "vec_id", "embedding")
+    met = coded.union(asked).repartitionByRange(groups, "group").sortWithinPartitions("group", "asks")
+    scored = met.mapInArrow(_searcher(centre, nearest), FOUND_SCHEMA)
     order = Window.partitionBy("query_id").orderBy("score", F.col("vec_id").asc_nulls_last())
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
 
