@@ -38,6 +38,20 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def listing_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, for streams of many small files.
+
+    Spark looks up the files of each batch in a task for every file, up to ten
+    thousand of them; here, a few tasks for each core share them.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism)
+    return own
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream import streaming
 from tillstream.operators.log import INVOICE_TOPIC
 from tillstream.plans import streams
-from tillstream.session import modified_at
+from tillstream.session import listing_session, modified_at
 from tillstream.sources import stream_lines, stream_log_archive
 
 
@@ -57,12 +57,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--trigger", default=streaming.EVERY_MINUTE, help="time between batches, or 'available-now' to end when all input is taken")
     parser.add_argument("--files-per-trigger", type=int, help="most files to take in one batch")
     parser.add_argument("--lines-format", default="text", choices=["text", "parquet"], help="how the source of word-count holds its lines")
+    parser.add_argument("--state-partitions", type=int, help="in how many parts running counts are kept (fixed by a job's first start)")
     parser.add_argument("--stop-file", help="file that ends the job when it is written after the start")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tillstream {args.job}").getOrCreate()
+    own = listing_session(spark)
+    if args.state_partitions:
+        own.conf.set("spark.sql.shuffle.partitions", args.state_partitions)
     before = modified_at(spark, args.stop_file) if args.stop_file else None
     stop_requested = lambda: bool(args.stop_file) and modified_at(spark, args.stop_file) != before
-    streaming.run_until(JOBS[args.job](spark, args), stop_requested)
+    streaming.run_until(JOBS[args.job](own, args), stop_requested)
 
 
 if __name__ == "__main__":
