@@ -46,6 +46,8 @@ SEARCHES = 3
 SAMPLE_ROWS = 12
 # Documents of a group that weigh as much as the wider group around it.
 BLEND_ROWS = 50
+# Fewest documents of which the nearest three quarters leave one out; a smaller group is judged by the wider one alone.
+LEAST_ROWS = 4
 # Squared Mahalanobis distance; normal rows exceed it once in a billion.
 CUTOFF = 50.0
 
@@ -175,7 +177,7 @@ def _pooled(groups: GroupedData, size: int) -> DataFrame:
 
 
 def _blend(own: Column, wider: Column, n: Column) -> Column:
-    weight = n / (n + BLEND_ROWS)
+    weight = F.when(n >= LEAST_ROWS, n / (n + BLEND_ROWS)).otherwise(0.0)
     return weight * own + (1 - weight) * wider
 
 
